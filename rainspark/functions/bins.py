@@ -86,16 +86,20 @@ def trapezoid_area(bins: Terms, step: float) -> str:
     return f"{step!r}D * ({_sum(bins)} - ({bins[0]} + {bins[-1]}) / 2D)"
 
 
-def peak_count(bins: Terms) -> str:
-    """How many runs of equal bins have a strictly smaller bin on both sides; never null.
+def outline(bins: Terms) -> str:
+    """The steps between neighbours as text: `u` up, `d` down, `?` unknown and nothing if level.
 
     The row is framed by its least bin, so that an edge bin can be a peak; a row whose first bin
-    is null gets no frame. Each step between neighbours is written as a letter, `u` up, `d` down,
-    `?` unknown and nothing if level, so that every peak reads `ud`.
+    is null gets no frame.
     """
     frame = f"if({bins[0]} is null, null, {bin_min(bins)})"
     letters = (
         f"case when {a} < {b} then 'u' when {a} > {b} then 'd' when {a} = {b} then '' else '?' end"
         for a, b in pairwise([frame, *bins, frame])
     )
-    return f"regexp_count(concat({', '.join(letters)}), 'ud')"
+    return f"concat({', '.join(letters)})"
+
+
+def peak_count(steps: str) -> str:
+    """How many runs of equal bins have a smaller bin on both sides: the `ud`s of an `outline`."""
+    return f"octet_length({steps}) - octet_length(replace({steps}, 'ud', 'u'))"

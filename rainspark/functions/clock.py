@@ -14,8 +14,8 @@ DAY = timedelta(days=1)
 # Options under which Spark writes and reads timestamps as text without losing microseconds.
 EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
-_DATE_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?"
-_OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)"
+# Groups: date and time to the minute, optional seconds, optional offset.
+_DATE_TIME = r"^(\d{4}-\d\d-\d\d[T ]\d\d:\d\d)(:\d\d(?:\.\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?\z"
 
 
 def micros(span: timedelta) -> int:
@@ -60,10 +60,12 @@ def parse_time(text: ColumnOrName, strict: bool = False) -> Column:
     Junk and impossible dates become null, or fail the job if `strict`. Null stays null.
     """
     text = column(text)
-    zoned = F.when(text.rlike(rf"{_DATE_TIME}{_OFFSET}\z"), text).when(
-        text.rlike(rf"{_DATE_TIME}\z"), F.concat(text, F.lit("Z"))
-    )
-    parsed = zoned.try_cast("timestamp")
+
+    def part(group: int, default: str | None = None) -> Column:
+        found = F.regexp_extract(text, _DATE_TIME, group)
+        return F.coalesce(F.nullif(found, F.lit("")), F.lit(default))
+
+    parsed = F.concat(part(1), part(2, ":00"), part(3, "Z")).try_cast("timestamp")
     if not strict:
         return parsed
     refusal = F.raise_error(F.concat(F.lit("unreadable time: "), text))

@@ -24,9 +24,9 @@ _log = logging.getLogger(__name__)
 _FEWEST_ROWS_PER_TASK = 5_000
 _MOST_ROWS_PER_TASK = 2_000_000
 # Under absolute loss MLlib moves a prediction by up to the learning rate per tree, in whatever
-# unit the label has. Labels are therefore fitted in units of this share of their mean size, which
-# is about the error that the first tree leaves.
-_STEP_SHARE_OF_LABEL = 0.2
+# unit the label has, and steps of 0.1 mm/h only add noise to light rain. Labels are therefore
+# fitted in units of this share of their mean size.
+_STEP_SHARE_OF_LABEL = 0.05
 
 
 @dataclass(frozen=True)
@@ -40,7 +40,7 @@ class Boosting:
     subsample: float = 0.78
     min_rows_per_leaf: int = 25
     min_gain: float = 5.37e-05
-    split_candidates: int = 64
+    split_candidates: int = 128
     seed: int = 42
 
     def estimator(self) -> GBTRegressor:
@@ -70,7 +70,6 @@ COMPACT = Boosting(
     learning_rate=0.3,
     subsample=1.0,
     min_rows_per_leaf=5,
-    split_candidates=128,
 )
 
 

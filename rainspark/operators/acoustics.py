@@ -134,7 +134,9 @@ def statistics(family: str, sample: bool = False) -> BinFeatures:
 
 def peaks(family: str) -> BinFeatures:
     """`<family>_peak_count`. Edge bins can be peaks and a plateau counts once."""
-    return BinFeatures(family, {f"{family}_peak_count": bins.peak_count(finite_bins(family))})
+    steps = f"_{family}_outline"
+    outline = {steps: bins.outline(finite_bins(family))}
+    return BinFeatures(family, outline, {f"{family}_peak_count": bins.peak_count(steps)})
 
 
 def active_steps() -> BinFeatures:

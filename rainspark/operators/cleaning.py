@@ -17,6 +17,10 @@ from rainspark.schemas import READING_KEY
 # The bins by which a row shows that it carries a spectrum.
 TELLING_BINS = slice(1, 4)
 
+# Time, nulls last, and row_id as one number. A struct would order rows the same way, but would make
+# Spark sort the wide rows where it can otherwise hash them.
+_TIME_THEN_ROW_ID = f"cast(coalesce(unix_micros(time), {10**18 - 1}) as decimal(18)) * {2**64} + row_id"
+
 
 def drop_missing_spectrum(observations: DataFrame, how: str = "all") -> DataFrame:
     """Drop the rows in which `all`, or `any`, of `fft1`, `fft2` and `fft3` are null or NaN."""
@@ -39,15 +43,14 @@ def collapse_repeats(observations: DataFrame, across_time: bool = True) -> DataF
     With `across_time`, rows that differ only in time are repeats too, as a hung device sends
     them. The earliest stays, null times last, then the least `row_id`. Works on streams too.
     """
-    ids = [name for name in ("row_id",) if name in observations.columns]
     keys = value_columns(observations) + ([] if across_time else ["time"])
-    earliest = F.min(F.struct(F.isnull("time"), "time", *ids))
-    kept = {name: f"_earliest.{name}" for name in ("time", *ids)}
-    return (
-        observations.groupBy(*map(quoted, keys))
-        .agg(earliest.alias("_earliest"), F.count("*").alias("copies"))
-        .select(*(kept.get(name, quoted(name)) for name in observations.columns), "copies")
-    )
+    kept = [F.count("*").alias("copies")]
+    if across_time:
+        kept.append(F.min("time").alias("time"))
+    if "row_id" in observations.columns:
+        kept.append(F.min_by("row_id", F.expr(_TIME_THEN_ROW_ID)).alias("row_id"))
+    groups = observations.groupBy(*map(quoted, keys))
+    return groups.agg(*kept).select(*map(quoted, observations.columns), "copies")
 
 
 def clean_observations(observations: DataFrame, strict: bool = False) -> DataFrame:

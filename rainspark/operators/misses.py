@@ -41,14 +41,16 @@ def missed_rain_faults(missed: DataFrame, sensors: Sequence[str] = MODEL_SENSORS
 
 def null_profile(frame: DataFrame) -> DataFrame:
     """Count the missing values of every column in one pass. NaN and infinities are missing."""
-    values = [
-        finite_term(quoted(name)) if kind in ("double", "float") else quoted(name)
+    values = {
+        quoted(name): finite_term(quoted(name)) if kind in ("double", "float") else quoted(name)
         for name, kind in frame.dtypes
-    ]
-    null_counts = F.expr(f"array({', '.join(f'count_if({value} is null)' for value in values)})")
-    by_column = F.explode(F.map_from_arrays(F.lit(frame.columns), "null_counts"))
-    totals = frame.agg(null_counts.alias("null_counts"), F.count("*").alias("total_rows"))
-    return totals.select(by_column.alias("column_name", "null_count"), "total_rows")
+    }
+    counts = (
+        f"struct(count_if({value} is null) as null_count, count(*) as total_rows) as {name}"
+        for name, value in values.items()
+    )
+    by_column = frame.selectExpr(*counts).unpivot([], list(values), "column_name", "counts")
+    return by_column.select("column_name", "counts.*")
 
 
 def missed_by_version(missed: DataFrame) -> DataFrame:
@@ -93,12 +95,11 @@ def fault_patterns(
 def fault_miss_correlation(patterns: DataFrame) -> DataFrame:
     """From `fault_patterns`: per sensor, the miss rate with and without its failures."""
     tables = (
-        f"""named_struct(
-            'sensor', '{sensor}',
-            'faulty_hours', coalesce(sum(hours) filter (where {sensor}), 0),
-            'faulty_missed', coalesce(sum(missed) filter (where {sensor}), 0),
-            'healthy_hours', coalesce(sum(hours) filter (where not {sensor}), 0),
-            'healthy_missed', coalesce(sum(missed) filter (where not {sensor}), 0))"""
+        f"""struct(
+            coalesce(sum(hours) filter (where {sensor}), 0) as faulty_hours,
+            coalesce(sum(missed) filter (where {sensor}), 0) as faulty_missed,
+            coalesce(sum(hours) filter (where not {sensor}), 0) as healthy_hours,
+            coalesce(sum(missed) filter (where not {sensor}), 0) as healthy_missed) as {sensor}"""
         for sensor in SENSORS
     )
     faulty, healthy = F.col("faulty_hours").cast("double"), F.col("healthy_hours")
@@ -108,8 +109,9 @@ def fault_miss_correlation(patterns: DataFrame) -> DataFrame:
     # Pearson's correlation of two flags is the difference of rates times the ratio of spreads.
     spreads = F.sqrt(F.try_divide(faulty * healthy, missed * (faulty + healthy - missed)))
     return (
-        patterns.selectExpr(f"array({', '.join(tables)}) as tables")
-        .select(F.inline("tables"))
+        patterns.selectExpr(*tables)
+        .unpivot([], list(SENSORS), "sensor", "counts")
+        .select("sensor", "counts.*")
         .withColumns(
             {
                 "faulty_miss_rate": faulty_rate,

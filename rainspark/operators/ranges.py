@@ -36,6 +36,10 @@ def _series_of(key: Column, by: Sequence[str]) -> list[Column]:
     return [key[f"_{i}"] for i in range(len(by))]
 
 
+def _series_hash(series: Sequence[ColumnOrName]) -> Column:
+    return F.xxhash64(F.lit(0), *series)
+
+
 @dataclass(frozen=True)
 class Ranges:
     """Consecutive ranges of an order. Range `i` ends just before the `i`-th cut, counted from 0.
@@ -46,9 +50,11 @@ class Ranges:
     by: Sequence[str]
     cuts: Column
     cut_count: int
+    is_split: Column
+    key_type: str
 
     def index(self, *order: ColumnOrName) -> Column:
-        """The range of a row with these order values, found by bisection."""
+        """The range of a row with these order values, found by bisection; 0 in whole series."""
         if not self.cut_count:
             return F.lit(0)
         strides = [2**bit for bit in reversed(range(self.cut_count.bit_length()))]
@@ -60,11 +66,12 @@ class Ranges:
 
             return F.aggregate(F.lit(strides), F.lit(0), advance)
 
-        return F.transform(F.array(_sort_key(self.by, order)), bisect)[0]
+        key = _sort_key(self.by, order).cast(self.key_type)
+        return F.when(self.is_split, F.transform(F.array(key), bisect)[0]).otherwise(0)
 
     def series_continues_after(self, index: Column) -> Column:
         """Whether the row's series goes on beyond the given range."""
-        continues = index < self.cut_count
+        continues = self.is_split & (index < self.cut_count)
         for name, at_cut in zip(self.by, _series_of(F.get(self.cuts, index), self.by), strict=True):
             continues &= at_cut.eqNullSafe(F.col(name))
         return continues
@@ -84,11 +91,17 @@ def find_ranges(frame: DataFrame, by: Sequence[str], order: Sequence[str]) -> Ra
         keys.sample(fraction=min(1.0, wanted * SAMPLES_PER_RANGE / max(rows, 1)), seed=0)
         .repartition(1)
         .sortWithinPartitions("key")
-        .select(F.to_json("key", EXACT_TIMES), *_series_of(F.col("key"), by))
+        .select(F.to_json("key", EXACT_TIMES), _series_hash(_series_of(F.col("key"), by)))
         .collect()
     )
     quantiles = sample[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]
-    hits = Counter(row[1:] for row in quantiles)
-    cuts = dict.fromkeys(row[0] for row in quantiles if hits[row[1:]] > 1)
-    cut_type = f"array<{keys.schema['key'].dataType.simpleString()}>"
-    return Ranges(by, F.from_json(F.lit(f"[{','.join(cuts)}]"), cut_type, EXACT_TIMES), len(cuts))
+    split = {series for series, hits in Counter(row[1] for row in quantiles).items() if hits > 1}
+    cuts = dict.fromkeys(key for key, series in quantiles if series in split)
+    key_type = keys.schema["key"].dataType.simpleString()
+    return Ranges(
+        by=by,
+        cuts=F.from_json(F.lit(f"[{','.join(cuts)}]"), f"array<{key_type}>", EXACT_TIMES),
+        cut_count=len(cuts),
+        is_split=_series_hash(by).isin(split),
+        key_type=key_type,
+    )

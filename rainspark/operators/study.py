@@ -25,9 +25,14 @@ class Study:
         cls, spark: SparkSession, pulled: Iterable[str], excluded: Iterable[str], period: Period
     ) -> "Study":
         """Describe a small study by plain lists of ids."""
-        left_out = set(excluded)
-        rows = [(device, device in left_out) for device in dict.fromkeys(pulled)]
-        return cls(small_table(spark, rows, "device string, excluded boolean"), period)
+        rows = [(device, False) for device in dict.fromkeys(pulled)]
+        devices = small_table(spark, rows, "device string, excluded boolean")
+        return cls(devices, period).excluding(excluded)
+
+    def excluding(self, devices: Iterable[str]) -> "Study":
+        """The same study with these devices, too, left out of the gauge comparison."""
+        excluded = F.col("excluded") | F.col("device").isin(list(devices))
+        return Study(self.devices.withColumn("excluded", excluded), self.period)
 
     def in_period(self, readings: DataFrame) -> DataFrame:
         """The rows whose `time` lies in the period."""

@@ -14,19 +14,23 @@ SLOPE_ROWS = 4
 SLOPE_SUFFIX = "_roc"
 
 
-def _slope(recent: str, rows: int) -> Column:
-    """Fit a line through the non-null elements of an array against their positions."""
+def _fit_inputs(recent: str, rows: int) -> Column:
+    """Of an array's non-null elements: their number, position sums and least value."""
 
-    def total(term: str) -> str:
-        parts = (f"if({recent}[{x}] is null, 0D, {term.format(x=x)})" for x in range(rows))
-        return f"({' + '.join(parts)})"
+    def total(power: int) -> str:
+        return " + ".join(f"if({recent}[{x}] is null, 0D, {x**power}D)" for x in range(rows))
 
-    # Heights above the least value keep the slope of a constant series at exactly 0.
-    y = f"({recent}[{{x}}] - array_min({recent}))"
-    points, sum_x = total("1D"), total("{x}D")
-    covariance = f"{points} * {total('{x}D * ' + y)} - {sum_x} * {total(y)}"
-    variance = f"{points} * {total('{x}D * {x}D')} - pow({sum_x}, 2D)"
-    return F.expr(f"try_divide({covariance}, {variance})")
+    sums = f"{total(0)} as n, {total(1)} as x, {total(2)} as xx"
+    return F.expr(f"struct({sums}, array_min({recent}) as low)")
+
+
+def _slope(recent: str, fit: str, rows: int) -> Column:
+    """The least-squares slope. Heights above the least value keep a level series at exactly 0."""
+    rises = (
+        f"coalesce(({x}D * {fit}.n - {fit}.x) * ({recent}[{x}] - {fit}.low), 0D)"
+        for x in range(rows)
+    )
+    return F.expr(f"try_divide({' + '.join(rises)}, {fit}.n * {fit}.xx - {fit}.x * {fit}.x)")
 
 
 def add_rolling_slopes(
@@ -51,13 +55,14 @@ def add_rolling_slopes(
     recent = {f"_recent{name}": name for name in values}
     in_series = F.expr(" and ".join(["true", *(f"{quoted(key)} is not null" for key in by)]))
     slopes = {
-        name + SLOPE_SUFFIX: F.when(in_series, _slope(array, rows))
+        name + SLOPE_SUFFIX: F.when(in_series, _slope(array, f"_fit{array}", rows))
         for name, array in zip(columns, recent, strict=True)
     }
     looked_back = {**recent, **(also_recent or {})}
     return (
         with_recent_values(frame.withColumns(values), looked_back, rows, by, order)
+        .withColumns({f"_fit{array}": _fit_inputs(array, rows) for array in recent})
         .withColumns(slopes)
         .withColumns({name: finite(name) for name in slopes})
-        .drop(*values, *recent)
+        .drop(*values, *recent, *(f"_fit{array}" for array in recent))
     )

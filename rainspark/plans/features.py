@@ -161,19 +161,18 @@ def model_inputs(
 
 def feature_gaps(observations: DataFrame, features: Sequence[str] = SCORING_FEATURES) -> DataFrame:
     """Count per feature the rows that lack it, and those that lack nothing else."""
-    only_gap = F.col("gaps") == 1
+    gaps = " + ".join(f"int({name} is null)" for name in features)
     counts = (
-        F.struct(
-            F.lit(name).alias("feature"),
-            F.count("*").alias("total_rows"),
-            F.count_if(F.isnull(name)).alias("null_rows"),
-            F.count_if(F.isnull(name) & only_gap).alias("only_null_rows"),
-        )
+        f"""struct(
+            count(*) as total_rows,
+            count_if({name} is null) as null_rows,
+            count_if({name} is null and gaps = 1) as only_null_rows) as {name}"""
         for name in features
     )
     return (
         add_features(observations, features)
-        .withColumn("gaps", sum(F.isnull(name).cast("int") for name in features))
-        .agg(F.array(*counts).alias("counts"))
-        .select(F.inline("counts"))
+        .selectExpr(*features, f"{gaps} as gaps")
+        .selectExpr(*counts)
+        .unpivot([], list(features), "feature", "counts")
+        .select("feature", "counts.*")
     )

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rainspark.models.boosted import PRODUCTION, Boosting, RainModel
 from rainspark.models.labels import TRAIN, rows_of, split_examples
@@ -24,6 +25,12 @@ class Trained:
         """The examples with `precip`, the model's prediction."""
         return self.model.predict(self.examples)
 
+    def errors(self) -> DataFrame:
+        """The number of rows and the mean absolute error of each split."""
+        error = F.avg(F.abs(F.col("precip") - F.col("label")))
+        splits = self.predictions().groupBy("split")
+        return splits.agg(F.count("*").alias("rows"), error.alias("mae"))
+
 
 def prepare_examples(
     observations: DataFrame, labels: DataFrame, features: Sequence[str] = TRAINING_FEATURES

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from rainspark.operators.joins import look_up
 from rainspark.sources.storage import literal_path
-from rainspark.sources.store import BatchTable, Days, days_of
+from rainspark.sources.store import BatchTable, days_of
 
 FILES_PER_BATCH = 1_000
 ARRIVED_IN = "arrived_in"
@@ -89,8 +89,14 @@ class StreamJob(ABC):
         self.start(*streams).awaitTermination()
         return self.result()
 
+    def compact(self) -> None:
+        """Fold the batches of each of the job's tables into one. Call it between runs."""
+        for table in vars(self).values():
+            if isinstance(table, BatchTable):
+                table.compact()
 
-class MessageLog:
+
+class MessageLog(BatchTable):
     """Every distinct message of a stream, divided by day, with the micro-batch it `ARRIVED_IN`.
 
     Jobs that need a late row's neighbours read them from here, a few days at a time. State per
@@ -98,19 +104,15 @@ class MessageLog:
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
-        self._table = BatchTable(spark, path, day_of="time")
+        super().__init__(spark, path, day_of="time")
         self._key = list(key)
 
     def add(self, batch: DataFrame, number: int) -> DataFrame:
         """Store the messages that were not seen before, and return just those."""
-        if not self._table.holds(number):
+        if not self.holds(number):
             unseen = batch.dropDuplicates(self._key)
-            if self._table.exists():
-                seen = self._table.read(days_of(batch)).select(*self._key)
+            if self.exists():
+                seen = self.read(days_of(batch)).select(*self._key)
                 unseen = look_up(unseen, seen, self._key, "left_anti")
-            self._table.append(unseen.withColumn(ARRIVED_IN, F.lit(number).cast("long")), number)
-        return self._table.read_newest().where(F.col(ARRIVED_IN) == number)
-
-    def read(self, days: Days) -> DataFrame:
-        """The messages of these days."""
-        return self._table.read(days)
+            self.append(unseen.withColumn(ARRIVED_IN, F.lit(number).cast("long")), number)
+        return self.read_newest().where(F.col(ARRIVED_IN) == number)

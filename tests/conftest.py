@@ -1,11 +1,13 @@
 """The session and the folders of tables that the tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
+from rainspark.plans.training import Trained
+from rainspark.queries.models import store_model
 from rainspark.session import build_session
 from tests.rough import write_rough_copy
 
@@ -45,3 +47,22 @@ def rough_fleet(fleet: str, tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = str(tmp_path_factory.mktemp("rough"))
     write_rough_copy(fleet, folder)
     return folder
+
+
+@pytest.fixture(scope="session")
+def trained(spark: SparkSession, fleet: str) -> Trained:
+    return store_model(spark, fleet)
+
+
+@pytest.fixture
+def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
+    """Change session settings for one test."""
+    before = {}
+
+    def change(name: str, value: str) -> None:
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)

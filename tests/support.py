@@ -1,6 +1,7 @@
 """Build small tables, run DuckDB over a folder of tables, and compare results."""
 
 import math
+import os
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -36,6 +37,15 @@ def table(spark: SparkSession, name: str, *rows: dict) -> DataFrame:
     return small_table(spark, ([row.get(n) for n in schema.names] for row in rows), schema.toDDL())
 
 
+def write_files(folder: Path, texts: dict[str, str], modified: float | None = None) -> None:
+    for name, text in texts.items():
+        path = folder / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(text.encode())
+        if modified is not None:
+            os.utime(path, (modified, modified))
+
+
 def records(frame: DataFrame, *order: str) -> list[dict]:
     """The rows as dictionaries, with timestamps that know their zone."""
     return (frame.orderBy(*order) if order else frame).toArrow().to_pylist()
