@@ -72,7 +72,8 @@ def _ingest(spark: SparkSession, arguments: Arguments) -> None:
 def _features(spark: SparkSession, arguments: Arguments) -> None:
     """Add drop, sound, weather and trend features to every observation."""
     chosen = features.choose_features(arguments.on, arguments.off)
-    derived = features.add_features(_observations(spark, arguments), chosen, not arguments.one_series)
+    observations = _observations(spark, arguments)
+    derived = features.add_features(observations, chosen, by_device=not arguments.one_series)
     write_table(derived, arguments.output, arguments.format)
 
 
@@ -174,7 +175,7 @@ def build_parser() -> argparse.ArgumentParser:
             job.add_argument(path, help=_PATHS[path])
         job.add_argument("--format", choices=FORMATS, default="parquet", help="of files in and out")
         if "observations" in paths:
-            job.add_argument("--mixed-fleet", action="store_true", help="accept both hardware kinds")
+            job.add_argument("--mixed-fleet", action="store_true", help="accept both generations")
         return job.add_argument
 
     add = command(_ingest, "folder", "store")

@@ -1,7 +1,6 @@
 """The rainfall model: gradient-boosted regression trees, fitted and applied with MLlib."""
 
 import logging
-import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -100,8 +99,11 @@ class RainModel:
 
         cores = spark.sparkContext.defaultParallelism
         tasks = max(1, min(cores, rows // _FEWEST_ROWS_PER_TASK), rows // _MOST_ROWS_PER_TASK)
-        placed = examples.repartition(tasks, *examples.columns).sortWithinPartitions(*examples.columns)
-        assembler = VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="keep")
+        content = examples.columns
+        placed = examples.repartition(tasks, *content).sortWithinPartitions(*content)
+        assembler = VectorAssembler(
+            inputCols=list(features), outputCol="_features", handleInvalid="keep"
+        )
         trees = settings.estimator().fit(materialize(_scaled(assembler, placed, unit)))
         rescale = SQLTransformer(statement=f"SELECT *, _scaled * {unit!r}D AS _rain FROM __THIS__")
         return cls(spark, PipelineModel([assembler, trees, rescale]))
@@ -131,7 +133,7 @@ class RainModel:
 
     def importances(self) -> DataFrame:
         """Each feature's share of the error reduction of all splits, ranked from the greatest."""
-        shares = (float(s) if math.isfinite(s) else 0.0 for s in self._trees.featureImportances.toArray())
+        shares = self._trees.featureImportances.toArray().tolist()
         ranked = sorted(zip(self.features, shares, strict=True), key=lambda row: (-row[1], row[0]))
         return small_table(
             self._spark,

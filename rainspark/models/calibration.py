@@ -64,7 +64,7 @@ def least_absolute_line(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> tu
 
 
 def _refit(cells: pd.DataFrame) -> pd.DataFrame:
-    """Judge the lines tried so far on one release's cells, and propose the next."""
+    """Score the lines tried so far on one release's cells, and propose the next."""
     x, y, pairs = (cells[name].to_numpy() for name in ("x", "y", "pairs"))
     first = cells.iloc[0]
     tried = list(zip(first.intercepts, first.slopes, strict=True))

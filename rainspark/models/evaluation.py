@@ -18,7 +18,8 @@ from rainspark.operators.windows import with_running
 from rainspark.session import small_table, stage
 
 _CURVE = (
-    "trees int, train_rows bigint, test_rows bigint, train_mae double, test_mae double, best boolean"
+    "trees int, train_rows bigint, test_rows bigint, train_mae double, test_mae double, "
+    "best boolean"
 )
 _FOLDS = (
     "max_depth int, fold int, train_rows bigint, test_rows bigint, baseline_mae double, "
@@ -85,7 +86,8 @@ def _training_medians(folded: DataFrame, train_rows: dict[int, int]) -> dict[int
         .groupBy("held_out", "total", "label")
         .count()
     )
-    ranked = with_running(stage(counts, "labels"), F.sum, {"through": "count"}, ["held_out"], ["label"])
+    counts = stage(counts, "labels")
+    ranked = with_running(counts, F.sum, {"through": "count"}, by=["held_out"], order=["label"])
     middle = ranked.where("2 * through >= total and 2 * (through - count) <= total")
     return dict(middle.groupBy("held_out").agg(F.avg("label")).collect())
 

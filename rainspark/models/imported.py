@@ -64,13 +64,13 @@ class ImportedModel:
         self._content = spark.sparkContext.broadcast(bytes(found.content))
 
     def predict(self, inputs: DataFrame, output: str = "precip") -> DataFrame:
-        """Add the prediction, or null for a row that lacks a feature. A worker loads the model once."""
+        """Add the prediction, null where a feature is missing. A worker loads the model once."""
         require_columns(inputs, self.features, "this model")
         open_model, content = self._open, self._content
 
         def load() -> Predictor:
             model = open_model(content.value)
-            return lambda rows: np.asarray(model(np.nan_to_num(rows)), np.float64).reshape(len(rows))
+            return lambda rows: np.ravel(model(np.nan_to_num(rows))).astype(np.float64)
 
         apply = predict_batch_udf(
             load,

@@ -23,7 +23,7 @@ _RESULT = "bin int, n bigint, default_weight double, weight double, rmse double"
 
 
 def _task_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    matrices = (np.column_stack([column.to_numpy() for column in batch.columns]) for batch in batches)
+    matrices = (np.column_stack(batch.columns) for batch in batches)
     products = np.ravel(sum((matrix.T @ matrix for matrix in matrices), 0.0))
     yield pa.record_batch({"cell": np.arange(products.size), "product": products})
 

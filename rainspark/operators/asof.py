@@ -46,7 +46,7 @@ def with_latest_matches(
     ranges = find_ranges(timeline, by, [on, _IS_LEFT, _SALT])
     timeline = timeline.withColumn(RANGE, ranges.index(on, _IS_LEFT, _SALT))
     if ranges.cut_count:
-        copies = [_carry_over(rows, name, ranges, on, tolerance) for name, rows in candidates.items()]
+        copies = (_carry_over(candidates[name], name, ranges, on, tolerance) for name in rights)
         timeline = unite([timeline, *copies])
 
     so_far = (

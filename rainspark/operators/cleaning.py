@@ -19,7 +19,7 @@ TELLING_BINS = slice(1, 4)
 
 # Time, nulls last, and row_id as one number. A struct would order rows the same way, but would make
 # Spark sort the wide rows where it can otherwise hash them.
-_TIME_THEN_ROW_ID = f"cast(coalesce(unix_micros(time), {10**18 - 1}) as decimal(18)) * {2**64} + row_id"
+_TIME_THEN_ROW_ID = f"coalesce(unix_micros(time), {10**18 - 1})::decimal(18) * {2**64} + row_id"
 
 
 def drop_missing_spectrum(observations: DataFrame, how: str = "all") -> DataFrame:

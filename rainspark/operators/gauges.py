@@ -88,7 +88,8 @@ def _varies(name: str) -> Column:
 def correlation(first: str, second: str) -> Column:
     """Pearson's correlation as an aggregate that is null, not an error, unless both sides vary."""
     spread = F.stddev_pop(first) * F.stddev_pop(second)
-    return F.when(_varies(first) & _varies(second), F.try_divide(F.covar_pop(first, second), spread))
+    both_vary = _varies(first) & _varies(second)
+    return F.when(both_vary, F.try_divide(F.covar_pop(first, second), spread))
 
 
 def gauge_correlation(pairs: DataFrame) -> DataFrame:
@@ -98,7 +99,8 @@ def gauge_correlation(pairs: DataFrame) -> DataFrame:
     """
     sides = ["precip", "ref_precip"]
     pairs = stage(pairs.select("device", *sides), "pairs")
-    counts = pairs.unpivot("device", sides, "side", "value").groupBy("device", "side", "value").count()
+    values = pairs.unpivot("device", sides, "side", "value")
+    counts = values.groupBy("device", "side", "value").count()
     ranks = with_running(
         stage(counts, "values"), F.sum, {"through": "count"}, ["device", "side"], ["value"]
     )

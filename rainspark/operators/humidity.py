@@ -39,7 +39,7 @@ def _unit_given(greatest: Column, declared: str) -> Column:
         unit = unit.when(greatest <= FRACTION_LIMIT, UNITLESS)
         unit = unit.when((greatest > AMBIGUOUS_LIMIT) & (greatest <= PERCENT_LIMIT), PERCENT)
     else:
-        raise ValueError(f"unknown humidity unit {declared!r}; use {UNITLESS}, {PERCENT} or {DETECT}")
+        raise ValueError(f"unknown humidity unit {declared!r}; use {(UNITLESS, PERCENT, DETECT)}")
     return unit.otherwise(INVALID)
 
 

@@ -125,11 +125,12 @@ def fault_miss_correlation(patterns: DataFrame) -> DataFrame:
 def missed_rain_acoustics(
     hourly_weather: DataFrame, gauge_hourly: DataFrame, observations: DataFrame
 ) -> DataFrame:
-    """Tell for each missed hour whether there is `no_data`, or the device was `silent` or `heard`."""
+    """Give each missed hour a verdict: `no_data` came, or the device was `silent` or `heard`."""
+    has_drops = F.col("dsd_max") > 0
     listened = (
         acoustics.add_bin_features(observations, acoustics.maximum("dsd"))
         .groupBy("device", utc_hour().alias("date"))
-        .agg(F.count("*").alias("observations"), F.count_if(F.col("dsd_max") > 0).alias("with_drops"))
+        .agg(F.count("*").alias("observations"), F.count_if(has_drops).alias("with_drops"))
     )
     verdict = (
         F.when(F.col("observations") == 0, "no_data")

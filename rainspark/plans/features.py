@@ -3,7 +3,6 @@
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rainspark.functions.values import all_finite, finite
 from rainspark.operators import acoustics, humidity

@@ -15,7 +15,7 @@ from rainspark.sources.tables import write_table
 
 @dataclass(frozen=True)
 class MergedDelivery:
-    """The stored batch, one row per timed weather line, and the lines that have no readable time."""
+    """The stored batch, one row per timed weather line, and the lines without a readable time."""
 
     batch: DataFrame
     quarantine: DataFrame

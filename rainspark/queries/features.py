@@ -56,7 +56,8 @@ def bin_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Maximum, mean, minimum and spread of the drop histogram and of the spectrum."""
     families = ("dsd", "fft")
     names = [f"{family}_{name}" for family in families for name in ("max", "mean", "min", "std")]
-    return _bin_features(spark, folder, *map(acoustics.statistics, families)).select("row_id", *names)
+    described = _bin_features(spark, folder, *map(acoustics.statistics, families))
+    return described.select("row_id", *names)
 
 
 def band_integrals(spark: SparkSession, folder: str) -> DataFrame:

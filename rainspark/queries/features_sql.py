@@ -44,7 +44,8 @@ def _statistics(family: str, deviation: str) -> str:
 def _peaks(family: str) -> str:
     return f"""(
     select row_id,
-        len([i for i in range(2, len(runs)) if runs[i] > runs[i - 1] and runs[i] > runs[i + 1]])::int
+        len([i for i in range(2, len(runs))
+            if runs[i] > runs[i - 1] and runs[i] > runs[i + 1]])::int
             as {family}_peak_count
     from (
         select row_id,
@@ -76,7 +77,8 @@ def _slopes(series: str, rows: str) -> str:
 PACK_BINS = f"select row_id, device, time, {PACKED} from merged_history"
 
 WEIGHTED_DSD = f"""
-select row_id, {", ".join(f"dsd[{i + 1}] * {energy(str(i))} as dsd{i}_weighted" for i in range(32))},
+select row_id,
+    {", ".join(f"dsd[{i + 1}] * {energy(str(i))} as dsd{i}_weighted" for i in range(32))},
     {weighted_sum("dsd")} as weighted_dsd_sum
 from {_OBSERVED}
 """
@@ -219,7 +221,7 @@ FEATURE_GAPS = f"""
 select feature, count(features) as total_rows,
     count(features) filter (features[place] is null) as null_rows,
     count(features) filter (features[place] is null and list_count(features) = 15) as only_null_rows
-from (select unnest(regexp_extract_all('{_SIXTEEN}', '\\w+')) as feature, unnest(range(1, 17)) as place)
+from unnest(regexp_extract_all('{_SIXTEEN}', '\\w+')) with ordinality names(feature, place)
     left join (select [{_SIXTEEN}] as features from {_ALL_FEATURES}) on true
 group by feature
 """

@@ -62,7 +62,8 @@ def stream_missed_rain(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_score_rainfall(spark: SparkSession, folder: str) -> DataFrame:
     """Predict rain with a stored model as merged observations arrive, their humidity in percent."""
-    job = RainfallScores(spark, scratch_path(spark, "score-stream"), store_model(spark, folder).path)
+    model_path = store_model(spark, folder).path
+    job = RainfallScores(spark, scratch_path(spark, "score-stream"), model_path)
     return job.catch_up(*table_streams(spark, folder, "merged_history")).select(
         "row_id", "device", "time", "weighted_dsd_sum", "rh_roc", "internal_rh_ratio_roc", "precip"
     )

@@ -1,4 +1,4 @@
-"""Queries that judge the devices' hourly rain by the gauges, and explain missed rain."""
+"""Queries that check the devices' hourly rain against the gauges, and explain missed rain."""
 
 from functools import partial
 

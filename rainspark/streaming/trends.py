@@ -108,10 +108,11 @@ class RainfallScores(_SlopeStream):
         """Derive the row features on arrival, so that the log holds no bins."""
         features = self._model.features
         rows = without_null_keys(observations, ["device"]).withColumn("rh", self._rh)
-        return add_row_features(rows, features).select(self._id, *READING_KEY, *row_columns(features))
+        derived = add_row_features(rows, features)
+        return derived.select(self._id, *READING_KEY, *row_columns(features))
 
     def write(self, batch: DataFrame, number: int) -> None:
-        """Store the revised predictions, and withdraw those that a late row left without a slope."""
+        """Store the revised predictions; withdraw those that a late row left without a slope."""
         predicted = self._model.predict(self.revised_rows(batch, number))
         scored = predicted.select(self._id, *READING_KEY, *self._model.features, "precip")
         self.table.append(scored.withColumn(DELETED, F.isnull("precip")), number)

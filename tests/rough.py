@@ -27,13 +27,14 @@ def _damaged(table: str, field: T.StructField) -> str:
     if isinstance(field.dataType, T.DoubleType):
         lot = _lot(table, field.name, 2000 if field.name in ALL_BINS else 120)
         odd = ("null", "'nan'", "'inf'", "'-inf'", "0", "-2.5")
-        return f"case {lot} {' '.join(f'when {i} then {v}::double' for i, v in enumerate(odd))} else {name} end"
+        cases = " ".join(f"when {i} then {value}::double" for i, value in enumerate(odd))
+        return f"case {lot} {cases} else {name} end"
     if table in _KEYS_STAY or field.name not in ("device", "time"):
         return name
     crowd, alone = _lot(table, "crowd", 100), _lot(table, field.name, 50)
     if field.name == "device":
-        return f"case when {alone} = 0 then null when {crowd} < 30 then '{HOT_DEVICE}' else device end"
-    return f"case when {alone} = 0 then null when {crowd} < 12 then {CROWDED_INSTANT} else time end"
+        return f"if({alone} = 0, null, if({crowd} < 30, '{HOT_DEVICE}', device))"
+    return f"if({alone} = 0, null, if({crowd} < 12, {CROWDED_INSTANT}, time))"
 
 
 def write_rough_copy(source: str, target: str) -> None:
@@ -42,8 +43,9 @@ def write_rough_copy(source: str, target: str) -> None:
             rows = f"from '{source}/{table}.parquet'"
             if table not in _WHOLE:
                 columns = [f'{_damaged(table, field)} as "{field.name}"' for field in schema]
-                copies = "1" if table == "hourly_weather" else f"if({_lot(table, 'copy', 150)} = 0, 25, 1)"
+                most = 1 if table == "hourly_weather" else 25
+                copies = f"unnest(range(if({_lot(table, 'copy', 150)} = 0, {most}, 1)))"
                 if table == "merged_history":
                     columns[0] = "row_id + 10000000 * repeat as row_id"
-                rows = f"select {', '.join(columns)} from (select *, unnest(range({copies})) as repeat {rows})"
+                rows = f"select {', '.join(columns)} from (select *, {copies} as repeat {rows})"
             database.execute(f"copy ({rows}) to '{target}/{table}.parquet'")

@@ -27,7 +27,7 @@ def test_energy_scale(spark):
     edges = [LOWER_ENERGIES[i] for i in (0, 1, 2, 31)]
     assert edges == pytest.approx([0.6, 0.816667, 1.0615, 72.601608], abs=1e-6)
     energies = [(e,) for e in (-2.0, 0.0, 0.6, 1.0, 10.0, 100.0, INF, NAN)]
-    found = small_table(spark, energies, "energy double").select(energy_to_bin("energy").alias("bin"))
+    found = small_table(spark, energies, "energy double").withColumn("bin", energy_to_bin("energy"))
     assert values(found, "bin") == [None, -4, 0, 1, 15, 33, None, None]
 
 
@@ -45,7 +45,8 @@ def test_drop_energy_skips_missing_bins(spark):
 def test_weights_are_a_parameter(spark):
     frame = table(spark, "dsd_raw", spread(dsd=[1.0, 2.0]))
     (row,) = records(acoustics.add_weighted_dsd(frame, [1e-5, 10, *[0] * 30]))
-    assert (row["dsd1_weighted"], row["dsd2_weighted"], row["weighted_dsd_sum"]) == (20, None, 20.00001)
+    assert (row["dsd1_weighted"], row["dsd2_weighted"]) == (20, None)
+    assert row["weighted_dsd_sum"] == 20.00001
     with pytest.raises(ValueError, match="expected 32 weights"):
         acoustics.add_weighted_dsd(frame, [1.0])
 
@@ -99,7 +100,8 @@ def test_ratio_of_bins_4_and_7(spark):
 
 def test_ratio_of_the_rain_band_ignores_a_corrupt_last_bin(spark):
     pure = [float(i == 6) for i in range(38)]
-    rows = ([1.0] * 38, [float(i) for i in range(38)], pure, [*pure[:-1], -1.72], [0.0] * 8, [1.0] * 8)
+    rising = [float(i) for i in range(38)]
+    rows = ([1.0] * 38, rising, pure, [*pure[:-1], -1.72], [0.0] * 8, [1.0] * 8)
     assert features(spark, acoustics.spectral_ratios(["integral_ratio"]), *rows) == close(
         (0.058824,), (0.018349,), (1e6,), (1e6,), (0.0,), (None,)
     )

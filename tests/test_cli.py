@@ -12,7 +12,8 @@ def run(*arguments):
 
 def test_ingest_then_features(spark, tiny_fleet, tmp_path, capsys):
     # The chunk, with its junk line, is made up for the test.
-    write_files(tmp_path / "july", {"a_calibrated.csv": "time,device\n2023-07-01 00:00:00,a\njunk,a\n"})
+    chunk = "time,device\n2023-07-01 00:00:00,a\njunk,a\n"
+    write_files(tmp_path / "july", {"a_calibrated.csv": chunk})
     earlier = f"{tiny_fleet}/merged_history.parquet"
     run("ingest", tmp_path / "july", tmp_path / "store", "--start-from", earlier)
     assert "merged 1 readings, quarantined 1 lines" in capsys.readouterr().out
@@ -43,7 +44,8 @@ def test_validate_delivers_all_views(spark, tiny_fleet, tmp_path):
 
 
 def test_a_stream_catches_up(spark, tiny_fleet, tmp_path):
-    run("stream", tiny_fleet, tmp_path / "store", "events", "--compact", "--output", tmp_path / "out")
+    afterwards = ("--compact", "--output", tmp_path / "out")
+    run("stream", tiny_fleet, tmp_path / "store", "events", *afterwards)
     assert spark.read.parquet(str(tmp_path / "out")).count() > 0
     with pytest.raises(SystemExit):
         run("stream", tiny_fleet, tmp_path / "store", "score")

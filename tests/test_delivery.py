@@ -20,7 +20,7 @@ CHUNKS = {
         ",a,3\n"
         "2023-01-05T05:50:00+05:30,a,4,5f,4,4,surplus"
     ),
-    "b_internal_calibrated.v2.csv": "tair,note,device,time\r\n5,\"x, y\",b,2023-01-05 00:05:00Z\r\n",
+    "b_internal_calibrated.v2.csv": 'tair,note,device,time\r\n5,"x, y",b,2023-01-05 00:05:00Z\r\n',
     "a_dsd_raw_1.csv": (
         "device,fft2,time,dsd0\n"
         "a,7,2023-01-05 00:04:00,\n"
@@ -108,12 +108,13 @@ def test_ingest_merges_quarantines_and_can_run_again(spark, folder, tmp_path):
     assert values(again.quarantine, "time", "time") == [None, "no clock", "time"]
     assert_same_rows(again.history, first)
     assert values(again.history, "tair", "tair") == [None, 1, 4]
-    assert [(row["position"], row["device"]) for row in records(again.preview)] == [(1, "a"), (2, "b")]
+    assert values(again.preview, "device", "position") == ["a", "b"]
 
 
 def test_an_empty_delivery_gives_an_empty_batch(spark, tmp_path):
     (tmp_path / "quiet").mkdir()
-    assert ingest.merge_delivery(spark, str(tmp_path / "quiet"), str(tmp_path / "out")).batch.isEmpty()
+    merged = ingest.merge_delivery(spark, str(tmp_path / "quiet"), str(tmp_path / "out"))
+    assert merged.batch.isEmpty()
 
 
 def test_watching_stores_each_line_once_through_a_stop(spark, delivery, tmp_path, monkeypatch):

@@ -55,7 +55,8 @@ def test_one_odd_device_is_reported_and_fails_nothing(spark):
 
 def test_exactly_one_internal_column_is_needed(spark):
     older = history(spark, {"rh": 80.0, "rh_u21": 40.0}, {"rh": 80.0, "rh_u21": 0.0})
-    newer, both = older.withColumnRenamed("rh_u21", "spec_rh_1"), older.withColumn("spec_rh_1", F.lit(9.0))
+    newer = older.withColumnRenamed("rh_u21", "spec_rh_1")
+    both = older.withColumn("spec_rh_1", F.lit(9.0))
     for frame in (older, newer, humidity.unify_internal_rh(both)):
         assert values(humidity.add_internal_rh_features(frame), "internal_rh_ratio") == [2, None]
     for frame, problem in ((both, "both"), (older.drop("rh_u21"), "neither")):

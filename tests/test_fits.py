@@ -14,7 +14,7 @@ from rainspark.queries.common_sql import finite_bins
 from rainspark.queries.models_sql import ATTACH_LABELS
 from rainspark.queries.validation_sql import GAUGE_PAIRS, WET_HOURS
 from rainspark.session import small_table
-from tests.support import NAN, records, run_sql, table, values
+from tests.support import NAN, run_sql, table, values
 
 
 def least_absolute_error(x, y):
@@ -97,7 +97,8 @@ def test_weights_with_empty_twin_and_harmful_bins(spark):
     labels = np.array([2.0, 4, -1])
     weights = non_negative_least_squares(drops.T @ drops, drops.T @ labels)
     assert (weights[0] + weights[2], weights[1], weights[3]) == pytest.approx((2, 0, 0))
-    assert fit_dsd_weights(table(spark, "merged_history", {}), table(spark, "rain_labels")).isEmpty()
+    no_labels = table(spark, "rain_labels")
+    assert fit_dsd_weights(table(spark, "merged_history", {}), no_labels).isEmpty()
 
 
 def test_plausible_rain_never_falls_as_humidity_rises(spark):

@@ -29,9 +29,11 @@ def test_one_telling_bin_is_enough_unless_strict(spark):
 def test_repeats_collapse_to_the_earliest_and_cleaning_again_changes_nothing(spark):
     same = {"fft1": 1.0, "fft2": 0.0, "fft3": 3.0}
     times = (None, at(9), at(2), at(2))
-    frame = history(spark, *(same | {"time": time} for time in times), same | {"tair": NAN, "fft2": -0.0})
+    written_otherwise = same | {"tair": NAN, "fft2": -0.0}
+    frame = history(spark, *(same | {"time": time} for time in times), written_otherwise)
     clean = clean_observations(frame)
-    assert [(row["row_id"], row["time"], row["copies"]) for row in records(clean)] == [(2, at(2), 5)]
+    (kept,) = records(clean)
+    assert (kept["row_id"], kept["time"], kept["copies"]) == (2, at(2), 5)
     assert_same_rows(clean_observations(clean.drop("copies")).drop("copies"), clean.drop("copies"))
     strict = records(clean_observations(frame, strict=True), "row_id")
     assert [(row["row_id"], row["copies"]) for row in strict] == [(0, 2), (1, 1), (2, 2)]
@@ -45,14 +47,16 @@ def test_appending_twice_adds_nothing_and_null_keys_are_equal(spark, tmp_path):
         store.start_from(earlier)
         store.append(new)
     stored = records(store.read(), "row_id")
-    assert [(row["row_id"], row["msg_id"]) for row in stored] == [(None, 3), (None, 3), (0, None), (1, None)]
+    ids = [(row["row_id"], row["msg_id"]) for row in stored]
+    assert ids == [(None, 3), (None, 3), (0, None), (1, None)]
 
 
 def test_the_newest_message_replaces_the_whole_row(spark, tmp_path):
     store = CurrentHistory(spark, str(tmp_path))
     keys = [("a", at()), ("b", at()), ("b", at()), (None, at())]
     store.start_from(history(spark, *({"device": d, "time": t, "tair": 9.0} for d, t in keys)))
-    new = batch(spark, (5, "a", at(), 1.0), (6, "a", at(), None), (7, "c", at(), 3.0), (8, "c", None, 4.0))
+    corrected = ((5, "a", at(), 1.0), (6, "a", at(), None))
+    new = batch(spark, *corrected, (7, "c", at(), 3.0), (8, "c", None, 4.0))
     for delivered in (new, new, batch(spark, (4, "a", at(), 0.0), (9, "c", at(), 5.0))):
         store.upsert(delivered)
     current = store.read().select("device", "row_id", "msg_id", "origin", "tair")

@@ -52,7 +52,8 @@ def test_device_counts_per_day_and_week(spark, rough_fleet):
         assert row["readings"] == sum(reading["day"] == row["day"] for reading in readings)
         for suffix, days in (("", 1), ("_7d", 7)):
             recent = [r for r in readings if row["day"] - timedelta(days) < r["day"] <= row["day"]]
-            for name, rows in (("devices", recent), ("failing_devices", [r for r in recent if r["failing"]])):
+            faulty = [reading for reading in recent if reading["failing"]]
+            for name, rows in (("devices", recent), ("failing_devices", faulty)):
                 exact = len({reading["device"] for reading in rows})
                 assert row[name + suffix] == pytest.approx(exact, rel=0.05)
 

@@ -20,14 +20,15 @@ from rainspark.session import small_table
 from rainspark.sources.tables import load_table
 from tests.support import NAN, assert_same_rows, run_sql, table, values
 
-WEATHER_FEATURES = {"rh_roc", "internal_rh_ratio_roc", "internal_rh_ratio", "dew_temp_difference", "swdw"}
+WEATHER_FEATURES = TRAINING_FEATURES[TRAINING_FEATURES.index("rh_roc") :]
 
 
 def error_against_the_median(predictions):
     rows = predictions.select("split", "label", "precip").toPandas()
     train, test = rows[rows.split == "train"], rows[rows.split == "test"]
     assert len(train) >= 500
-    return (test.precip - test.label).abs().mean() / (train.label.median() - test.label).abs().mean()
+    baseline = (train.label.median() - test.label).abs().mean()
+    return (test.precip - test.label).abs().mean() / baseline
 
 
 def rank_correlation(hourly):
@@ -83,7 +84,7 @@ def test_what_if_moves_only_what_it_overrides(trained):
     assert_same_rows(halved.select("row_id", "precip"), direct.select("row_id", "precip"))
 
 
-def test_hourly_rain_follows_the_gauges_and_a_rerun_stores_the_same(spark, fleet, trained, tmp_path):
+def test_hourly_rain_follows_the_gauges_and_a_rerun_agrees(spark, fleet, trained, tmp_path):
     gauges = load_table(spark, fleet, "gauge_hourly")
     hourly = scoring.hourly_rain(trained.predictions(), gauges)
     compared = scoring.compare_with_backend(hourly, load_table(spark, fleet, "hourly_weather"))
@@ -97,7 +98,8 @@ def test_hourly_rain_follows_the_gauges_and_a_rerun_stores_the_same(spark, fleet
 
 def test_saving_replaces_a_model_but_never_with_an_untrained_one(spark, tmp_path):
     path, features = str(tmp_path / "model"), ["swdw"]
-    observations, labels = table(spark, "merged_history", {"swdw": 1.0}), table(spark, "rain_labels")
+    observations = table(spark, "merged_history", {"swdw": 1.0})
+    labels = table(spark, "rain_labels")
     untrained = training.train_rain_model(observations, labels, path, features)
     assert values(untrained.predictions(), "precip") == [0]
     assert values(untrained.model.importances(), "importance") == [0]
@@ -107,7 +109,8 @@ def test_saving_replaces_a_model_but_never_with_an_untrained_one(spark, tmp_path
     with pytest.raises(ValueError, match="no training rows"):
         training.train_rain_model(observations, labels, path, features)
     asked = small_table(spark, [(3.0,), (50.0,), (None,), (NAN,)], "tair double")
-    assert values(RainModel.load(spark, path).predict(asked), "precip") == pytest.approx([0, 1, None, None])
+    predicted = values(RainModel.load(spark, path).predict(asked), "precip")
+    assert predicted == pytest.approx([0, 1, None, None])
 
 
 def test_the_curve_ends_with_the_last_tree_of_a_stall():
@@ -124,7 +127,8 @@ def test_the_curve_shows_the_errors_of_the_production_settings(trained):
     assert curve.best.tolist() == (curve.index == curve.test_mae.idxmin()).tolist()
 
     train = trained.examples.where("split = 'train'").orderBy("swdw")
-    shorter = replace(trained, model=RainModel.fit(train, TRAINING_FEATURES, replace(settings, trees=3)))
+    three_trees = RainModel.fit(train, TRAINING_FEATURES, replace(settings, trees=3))
+    shorter = replace(trained, model=three_trees)
     assert error_against_the_median(shorter.predictions()) < 0.5
     for split, rows, error in shorter.errors().where("mae is not null").collect():
         assert (curve[f"{split}_rows"][2], curve[f"{split}_mae"][2]) == (rows, pytest.approx(error))
@@ -133,7 +137,8 @@ def test_the_curve_shows_the_errors_of_the_production_settings(trained):
 
 def test_cross_validation_holds_out_whole_devices(trained):
     settings = replace(COMPACT, trees=2)
-    found = evaluation.cross_validate_by_device(trained.examples, TRAINING_FEATURES, settings).toPandas()
+    trials = evaluation.cross_validate_by_device(trained.examples, TRAINING_FEATURES, settings)
+    found = trials.toPandas()
     rows = trained.examples.select("device", "label").dropna().toPandas()
     folds = rows.device.map({device: i % 3 for i, device in enumerate(sorted(set(rows.device)))})
     assert len(found) == 6
@@ -147,7 +152,7 @@ def test_cross_validation_holds_out_whole_devices(trained):
 
 def test_a_pickled_model_gets_its_features_in_order(spark, tmp_path):
     path = tmp_path / "outside.pkl"
-    # Any object with `predict` stands in for an estimator: this one returns its last column less its first.
+    # A made-up estimator, which predicts its second feature less its first.
     path.write_bytes(pickle.dumps(SimpleNamespace(predict=np.diff)))
     rows = ({"row_id": 1, "tair": 3.0, "tdew": 1.0, "swdw": 10.0}, {"row_id": 2, "tair": 3.0})
     history = table(spark, "merged_history", *rows)

@@ -34,7 +34,7 @@ def test_a_hot_key_is_split_when_joined_to_a_summary(spark, configure, plan_of):
     configure("spark.sql.shuffle.partitions", "20")
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
-    rows = spark.range(60_000).selectExpr("xxhash64(id) as payload", "nullif(id * (id % 2), 1) as key")
+    rows = spark.range(60_000).selectExpr("xxhash64(id) as load", "nullif(id * (id % 2), 1) as key")
     summary = spark.range(500).selectExpr("nullif(id, 1) as key").groupBy("key").agg(F.count("*"))
     joined = look_up(rows, summary, ["key"])
     assert joined.toArrow().num_rows == 60_000

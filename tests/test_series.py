@@ -117,7 +117,8 @@ def test_slopes_equal_a_line_fit(spark, range_size, keyed, span):
         for i, row in enumerate(series)
     } | {row[0]: None for row in rows if keyed and row[1] is None}
     by = ["device"] if keyed else []
-    sloped = add_rolling_slopes(small_table(spark, rows, SERIES), ["value"], by, ["time", "id"], span)
+    frame = small_table(spark, rows, SERIES)
+    sloped = add_rolling_slopes(frame, ["value"], by, ["time", "id"], span)
     found = records(sloped)
     assert len(found) == len(rows)
     assert {row["id"]: row["value_roc"] for row in found} == pytest.approx(expected, abs=1e-9)
@@ -138,7 +139,8 @@ def test_gaps_keep_their_place_and_a_level_series_has_no_slope(spark):
 def test_running_sums_carry_across_ranges(spark, range_size, keyed):
     rows = lopsided_rows(4)
     frame = small_table(spark, rows, SERIES).withColumn("amount", F.col("id") % 7)
-    summed = with_running(frame, F.sum, {"total": "amount"}, ["device"] if keyed else [], ["time", "id"])
+    by = ["device"] if keyed else []
+    summed = with_running(frame, F.sum, {"total": "amount"}, by, ["time", "id"])
     assert sorted((row["id"], row["total"]) for row in records(summed)) == sorted(
         (row[0], total)
         for series in series_of(rows, keyed)

@@ -63,7 +63,7 @@ class Landing:
                 self.catch_up()
 
     def replay(self, source):
-        """Deliver the tables in shuffled parts, with a stop in the second and a compaction after."""
+        """Deliver the tables in shuffled parts; the second meets a stop and a compaction."""
         tables = {name: pq.read_table(f"{source}/{name}.parquet") for name in self.names}
         for part, (low, high) in enumerate([(0, 0.5), (0.5, 0.98), (0.98, 1)]):
             for name, rows in tables.items():

@@ -12,7 +12,7 @@ from tests.support import INF, NAN, at, records, spread, table, values, write_fi
 
 
 def test_listing_takes_a_plain_prefix_and_includes_empty_files(spark, tmp_path):
-    sizes = {"in/a b.csv": 2, "in/_done": 0, "in/x/y/z/deep.txt": 1, "in_tmp/c+%.csv": 3, "out/d": 1}
+    sizes = {"in/a b.csv": 2, "in/_done": 0, "in/x/y/z/deep.txt": 1, "in_tmp/c+%": 3, "out/d": 1}
     write_files(tmp_path, {name: "x" * size for name, size in sizes.items()})
     assert dict(list_files(spark, str(tmp_path)).collect()) == sizes
     assert set(values(list_files(spark, str(tmp_path), "in"), "path")) == set(sizes) - {"out/d"}
@@ -22,7 +22,7 @@ def test_listing_takes_a_plain_prefix_and_includes_empty_files(spark, tmp_path):
 def test_columns_bind_by_name_and_unknown_ones_pass_as_text(spark, tmp_path):
     files = {
         "a+b 100%.csv": "time,tair,rh\n2023-01-04 17:00:00-07:00,1,2\n",
-        "sub=1/é#[1].csv": '\N{BYTE ORDER MARK}rh,"tair",time,note\r\n4,3,junk,"a ""b"", c"\r\n\r\n',
+        "sub=1/é#[1].csv": '\ufeffrh,"tair",time,note\r\n4,3,junk,"a ""b"", c"\r\n\r\n',
         "empty.csv": "",
     }
     write_files(tmp_path, files)
@@ -55,7 +55,8 @@ def test_a_large_file_is_read_in_splits(spark, configure, tmp_path):
 def test_parquet_times_without_a_zone_are_utc(spark, tmp_path):
     texts = small_table(spark, [("2023-01-05 00:00:00",)], "time string")
     write_table(texts.selectExpr("time", "cast(time as timestamp_ntz) as ref_time"), str(tmp_path))
-    assert records(read_table(spark, str(tmp_path), "parquet")) == [{"time": at(), "ref_time": at()}]
+    found = records(read_table(spark, str(tmp_path), "parquet"))
+    assert found == [{"time": at(), "ref_time": at()}]
 
 
 def test_unknown_formats_and_missing_paths_are_refused(spark, tmp_path):
@@ -87,14 +88,15 @@ def test_exports_lose_nothing_and_replace_their_target(spark, tmp_path, format):
     history = table(spark, "merged_history", *rows)
     export_history(history, str(tmp_path), format)
     copy = records(export_history(history, str(tmp_path), format), "row_id")
-    assert [(row["device"], row["time"]) for row in copy] == [(r["device"], r["time"]) for r in rows]
+    assert [(r["device"], r["time"]) for r in copy] == [(r["device"], r["time"]) for r in rows]
     for row in copy:
         assert (row["tair"], row["rh"], row["swdw"], row["slp"]) == (0.1 + 0.2, None, -INF, 5e-324)
         assert row["fft"] == [1e300] + [None] * 37
 
 
 def test_positions_run_on_across_the_sorted_files(spark, configure, tmp_path):
-    rows = spark.range(3000).selectExpr("id as row_id", "timestamp_seconds(nullif(id % 3, 0)) as time")
+    three_instants = "timestamp_seconds(nullif(id % 3, 0)) as time"
+    rows = spark.range(3000).selectExpr("id as row_id", three_instants)
     configure("spark.sql.files.maxRecordsPerFile", "400")
     ordered = records(export_in_time_order(rows, str(tmp_path)), "position")
     assert [row["position"] for row in ordered] == list(range(1, 3001))

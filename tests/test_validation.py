@@ -51,7 +51,8 @@ def test_the_snapshot_is_reused_until_a_refresh_succeeds(spark, tables, tmp_path
 
     assert snapshot(tables.get, "a") == {"a"}
     assert snapshot(unreachable, "b") == {"a"}
-    broken = tables | {"sites": tables["sites"].repartition(2).where("assert_true(rand() > 1) is null")}
+    failing_sites = tables["sites"].repartition(2).where("assert_true(rand() > 1) is null")
+    broken = tables | {"sites": failing_sites}
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
         snapshot(broken.get, "b", refresh=True)
     assert snapshot(unreachable, "b") == {"a"}
