@@ -14,7 +14,7 @@ from rainspark.operators.study import Study
 from rainspark.plans import features, ingest, scoring, training, validation
 from rainspark.queries.alignment import load_feeds
 from rainspark.queries.streams import table_streams
-from rainspark.session import build_session
+from rainspark.session import build_session, scratch_scope
 from rainspark.sources.store import BatchTable
 from rainspark.sources.tables import FORMATS, load_table, read_table, write_table
 from rainspark.streaming.aggregates import CleanHistory, MissedRainAlerts, SensorFailures
@@ -128,8 +128,8 @@ def _health(spark: SparkSession, arguments: Arguments) -> None:
 def _validate(spark: SparkSession, arguments: Arguments) -> None:
     """Compare the study's devices with their gauges and deliver the missed-rain diagnostics."""
     tables, study = partial(load_table, spark, arguments.tables), _study(spark, arguments)
-    result = validation.validate_against_gauges(tables, study, arguments.store, arguments.refresh)
-    for name, rows in result.tables().items():
+    views = validation.validate_against_gauges(tables, study, arguments.store, arguments.refresh)
+    for name, rows in views.items():
         write_table(rows, f"{arguments.output}/{name}", arguments.format)
 
 
@@ -226,4 +226,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = parser.parse_args(argv)
     if arguments.run is _stream and arguments.job == "score" and not arguments.model:
         parser.error("the job 'score' needs --model")
-    arguments.run(SparkSession.getActiveSession() or build_session("rainspark"), arguments)
+    spark = SparkSession.getActiveSession() or build_session("rainspark")
+    with scratch_scope(spark):
+        arguments.run(spark, arguments)

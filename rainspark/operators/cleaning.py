@@ -53,6 +53,25 @@ def collapse_repeats(observations: DataFrame, across_time: bool = True) -> DataF
     return groups.agg(*kept).select(*map(quoted, observations.columns), "copies")
 
 
+def hung_readings(observations: DataFrame) -> DataFrame:
+    """Find where a device sent the very same values, a spectrum included, at different times.
+
+    Real rain never sounds exactly the same twice. These are the rows that `clean_observations`
+    collapses beyond true copies, and they point to devices that need a restart.
+    """
+    heard = pack_bins(drop_missing_spectrum(without_null_keys(observations, READING_KEY)))
+    return (
+        heard.groupBy(*map(quoted, value_columns(heard)))
+        .agg(
+            F.min("time").alias("first_time"),
+            F.max("time").alias("last_time"),
+            F.count("*").alias("readings"),
+        )
+        .where("first_time < last_time")
+        .select("device", "first_time", "last_time", "readings")
+    )
+
+
 def clean_observations(observations: DataFrame, strict: bool = False) -> DataFrame:
     """Drop rows without a spectrum and collapse repeats; the result is packed and has `copies`.
 

@@ -1,11 +1,12 @@
 """Set the rain that devices report against the gauges beside them."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rainspark.functions.clock import utc_day
+from rainspark.functions.clock import utc_day, utc_hour
 from rainspark.functions.values import device_type, finite
 from rainspark.operators.joins import look_up
 from rainspark.operators.windows import with_running
@@ -18,13 +19,14 @@ NO_READING = 1000
 
 def valid_gauges(gauge_hourly: DataFrame) -> DataFrame:
     """The gauge rows with a reading, negative ones included, without the sheet's stale `precip`."""
-    return gauge_hourly.where(F.col("ref_precip") < NO_READING).select(
+    measured = F.col("ref_precip")
+    return gauge_hourly.where((measured > -math.inf) & (measured < NO_READING)).select(
         "device",
         F.col("time").alias("date"),
         F.col("site_id").alias("location_name_s"),
-        finite("ref_precip").alias("ref_precip"),
+        measured,
         finite("avg_dsd_sum").alias("avg_dsd_sum"),
-    ).where(F.isnotnull("ref_precip"))
+    )
 
 
 def gauge_per_hour(gauge_hourly: DataFrame, combine: Callable[[str], Column] = F.avg) -> DataFrame:
@@ -52,7 +54,7 @@ def compare_with_gauges(report: DataFrame, gauge_hourly: DataFrame) -> DataFrame
     `under` and `over` are both 0 on a tie and where the device published nothing.
     """
     reported, measured = F.col("precip"), F.col("ref_precip")
-    return report.join(valid_gauges(gauge_hourly), HOUR_KEY).select(
+    return look_up(report, valid_gauges(gauge_hourly), HOUR_KEY, "inner").select(
         *report.columns,
         "location_name_s",
         "ref_precip",
@@ -135,3 +137,25 @@ def daily_rain_totals(hourly_weather: DataFrame, gauge_hourly: DataFrame) -> Dat
         .agg(F.count("*").alias("hours"), *(F.sum(side).alias(side) for side in sides))
         .withColumns({f"cum_{side}": F.sum(side).over(so_far) for side in sides})
     )
+
+
+def audit_gauge_sheet(gauge_hourly: DataFrame, hourly_weather: DataFrame) -> DataFrame:
+    """Count each site's gauge rows by the first reason that keeps them out of `gauge_pairs`.
+
+    The comparisons drop such rows silently. A `misspelt_device` would match if its id were in
+    upper case and without blanks; rows without a problem are `usable`.
+    """
+    hours = published_rain(hourly_weather).selectExpr(*HOUR_KEY, "precip is not null as published")
+    tidy_hours = hours.selectExpr("device as tidy_device", "date", "true as fixable")
+    sheet = gauge_hourly.selectExpr("*", "time as date", "upper(trim(device)) as tidy_device")
+    finding = (
+        F.when(F.isnull("device") | F.isnull("time"), "no_key")
+        .when(~(finite("ref_precip") < NO_READING).eqNullSafe(True), "no_reading")
+        .when(F.col("published"), "usable")
+        .when(~F.col("published"), "no_device_rain")
+        .when(F.col("fixable"), "misspelt_device")
+        .when(F.col("time") != utc_hour(), "off_the_hour")
+        .otherwise("no_device_hour")
+    )
+    matched = look_up(look_up(sheet, hours, HOUR_KEY), tidy_hours, ["tidy_device", "date"])
+    return matched.groupBy("site_id", finding.alias("finding")).agg(F.count("*").alias("entries"))

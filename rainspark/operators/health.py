@@ -1,9 +1,11 @@
-"""Device health by the hour: failed sensor readings, battery state and restarts."""
+"""Device health: failed sensor readings, battery state, restarts and silences."""
 
-from pyspark.sql import Column, DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rainspark.functions.clock import utc_hour
+from rainspark.functions.clock import seconds_between, shifted, slot_number, utc_hour
 from rainspark.functions.values import finite
 from rainspark.operators.joins import look_up, without_null_keys
 from rainspark.operators.windows import with_running
@@ -14,6 +16,8 @@ from rainspark.session import stage
 FAILED_READING = -1000
 # The restart causes that the report counts.
 RESET_CODES = (0, 1, 2, 5, 6, 8, 9, 12, 13, 14)
+# Readings come every five minutes, so this allows for two lost ones in a row.
+LONGEST_USUAL_GAP = timedelta(minutes=15)
 
 FAILURE_COUNTS = {
     "p": "p_ct",
@@ -136,3 +140,20 @@ def sensor_outages(raw_readings: DataFrame) -> DataFrame:
         )
         .select("device", "sensor", "started", "ended", "failed_times", "recovered")
     )
+
+
+def reporting_gaps(readings: DataFrame, longer_than: timedelta = LONGEST_USUAL_GAP) -> DataFrame:
+    """The silences between two consecutive readings of a device that exceed `longer_than`.
+
+    Readings are first condensed by slots of that length, in which no such gap fits, so the
+    calendar bounds each device's window.
+    """
+    last_seen = F.lag("last").over(Window.partitionBy("device").orderBy("slot"))
+    return (
+        without_null_keys(readings, READING_KEY)
+        .groupBy("device", slot_number("time", longer_than).alias("slot"))
+        .agg(F.min("time").alias("resumed"), F.max("time").alias("last"))
+        .select("device", last_seen.alias("last_seen"), "resumed")
+        .where(F.col("resumed") > shifted("last_seen", longer_than))
+        .withColumn("silent_minutes", seconds_between("last_seen", "resumed") / 60)
+    )

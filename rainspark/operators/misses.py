@@ -11,6 +11,7 @@ from rainspark.functions.values import quoted
 from rainspark.operators import acoustics
 from rainspark.operators.gauges import HOUR_KEY, gauge_per_hour, published_rain
 from rainspark.operators.health import FAILURE_COUNTS, REPORT_COLUMNS, failed
+from rainspark.operators.joins import look_up
 from rainspark.schemas import SENSORS
 
 # The sensors whose readings the backend's rain model relies on.
@@ -94,13 +95,14 @@ def fault_patterns(
 
 def fault_miss_correlation(patterns: DataFrame) -> DataFrame:
     """From `fault_patterns`: per sensor, the miss rate with and without its failures."""
-    tables = (
-        f"""struct(
-            coalesce(sum(hours) filter (where {sensor}), 0) as faulty_hours,
-            coalesce(sum(missed) filter (where {sensor}), 0) as faulty_missed,
-            coalesce(sum(hours) filter (where not {sensor}), 0) as healthy_hours,
-            coalesce(sum(missed) filter (where not {sensor}), 0) as healthy_missed) as {sensor}"""
-        for sensor in SENSORS
+    # A pattern without hours gives every sensor its row even when it never rained.
+    no_hours = patterns.sparkSession.range(1).selectExpr(
+        *(f"false as {sensor}" for sensor in SENSORS), "0L as hours", "0L as missed"
+    )
+    counts = (
+        F.expr(f"sum(if({condition}, {count}, 0)) as {state}_{count}")
+        for state, condition in (("faulty", "failing"), ("healthy", "not failing"))
+        for count in ("hours", "missed")
     )
     faulty, healthy = F.col("faulty_hours").cast("double"), F.col("healthy_hours")
     missed = (F.col("faulty_missed") + F.col("healthy_missed")).cast("double")
@@ -109,9 +111,10 @@ def fault_miss_correlation(patterns: DataFrame) -> DataFrame:
     # Pearson's correlation of two flags is the difference of rates times the ratio of spreads.
     spreads = F.sqrt(F.try_divide(faulty * healthy, missed * (faulty + healthy - missed)))
     return (
-        patterns.selectExpr(*tables)
-        .unpivot([], list(SENSORS), "sensor", "counts")
-        .select("sensor", "counts.*")
+        patterns.unionByName(no_hours)
+        .unpivot(["hours", "missed"], list(SENSORS), "sensor", "failing")
+        .groupBy("sensor")
+        .agg(*counts)
         .withColumns(
             {
                 "faulty_miss_rate": faulty_rate,
@@ -144,3 +147,21 @@ def missed_rain_acoustics(
         .fillna(0, ["observations", "with_drops"])
         .withColumn("verdict", verdict)
     )
+
+
+def missed_rain_by_neighbours(hourly_weather: DataFrame, device_health: DataFrame) -> DataFrame:
+    """The hours in which a device saw no rain while most other devices at its site saw some.
+
+    This finds missed rain where there is no gauge. A device stands where its health messages of
+    that hour place it. Each hour is set against its site's totals, so devices are never paired.
+    """
+    places = device_health.select("device", utc_hour().alias("date"), "location").distinct()
+    hours = published_rain(hourly_weather).where(F.isnotnull("precip")).join(places, HOUR_KEY)
+    sites = hours.groupBy("location", "date").agg(
+        (F.count("*") - 1).alias("neighbours"),
+        F.count_if(F.col("precip") > 0).alias("wet_neighbours"),
+        F.try_divide(F.sum("precip"), F.count("*") - 1).alias("neighbour_precip"),
+    )
+    dry = hours.where("precip = 0").select(*HOUR_KEY, "location")
+    mostly_wet = sites.where("2 * wet_neighbours > neighbours")
+    return look_up(dry, mostly_wet, ["location", "date"], "inner")

@@ -16,7 +16,7 @@ from rainspark.operators.humidity import unify_internal_rh
 from rainspark.operators.joins import without_null_keys
 from rainspark.plans.features import SCORING_FEATURES, key_columns, model_inputs
 from rainspark.schemas import READING_KEY
-from rainspark.sources.store import BatchTable
+from rainspark.sources.store import publish
 
 
 @dataclass(frozen=True)
@@ -120,16 +120,9 @@ def feeds_to_hourly_rain(
     The stages are kept under `store` as `merged`, `predictions` and `hourly`. Each is replaced
     whole and read by the next, so running again after a stop stores the same rows.
     """
-    spark = calibrated.sparkSession
-    model = RainModel.load(spark, model_path)
-
-    def keep(name: str, rows: DataFrame) -> DataFrame:
-        table = BatchTable(spark, f"{store}/{name}")
-        table.replace(rows)
-        return table.read()
-
+    model = RainModel.load(calibrated.sparkSession, model_path)
     readings = without_null_keys(calibrated, READING_KEY).distinct()
-    merged = keep("merged", merge_feeds(readings, dsd_raw, internal))
+    merged = publish(merge_feeds(readings, dsd_raw, internal), f"{store}/merged")
     inputs = model_inputs(unify_internal_rh(drop_missing_spectrum(merged)), model.features)
-    predictions = keep("predictions", model.predict(inputs))
-    return keep("hourly", hourly_rain(predictions, gauge_hourly))
+    predictions = publish(model.predict(inputs), f"{store}/predictions")
+    return publish(hourly_rain(predictions, gauge_hourly), f"{store}/hourly")

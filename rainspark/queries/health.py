@@ -62,6 +62,11 @@ def sensor_outages(spark: SparkSession, folder: str) -> DataFrame:
     return health.sensor_outages(load_table(spark, folder, "raw_readings"))
 
 
+def reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Each device's silences of more than a quarter of an hour."""
+    return health.reporting_gaps(load_table(spark, folder, "raw_readings"))
+
+
 def approx_reporting_devices(spark: SparkSession, folder: str) -> DataFrame:
     """About how many devices report and how many fail, per day and trailing week."""
     return profiles.reporting_devices(load_table(spark, folder, "raw_readings"))

@@ -80,3 +80,10 @@ select device, sensor, min(time) as started, max(time) as ended, count(*) as fai
 from runs where failed
 group by device, sensor, run
 """
+
+REPORTING_GAPS = f"""
+select device, lag(time) over (partition by device order by time) as last_seen, time as resumed,
+    (epoch_us(time) - epoch_us(last_seen)) / 60e6 as silent_minutes
+from raw_readings where {KEYED}
+qualify silent_minutes > 15
+"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rainspark.operators.cleaning import clean_observations, earliest
+from rainspark.operators import cleaning
 from rainspark.plans.history import CurrentHistory, History, export_history, export_in_time_order
 from rainspark.queries.alignment import merge_feeds
 from rainspark.session import scratch_path, stage
@@ -38,17 +38,22 @@ def upsert_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_history(spark: SparkSession, folder: str) -> DataFrame:
     """Drop observations without a spectrum, and collapse those that repeat all values."""
-    return clean_observations(load_history(spark, folder)).drop("copies")
+    return cleaning.clean_observations(load_history(spark, folder)).drop("copies")
 
 
 def clean_history_strict(spark: SparkSession, folder: str) -> DataFrame:
     """Demand all three telling spectrum bins, and collapse only copies of the same time."""
-    return clean_observations(load_history(spark, folder), strict=True)
+    return cleaning.clean_observations(load_history(spark, folder), strict=True)
 
 
 def earliest_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Preview the five earliest observations of the cleaned history."""
-    return earliest(clean_history(spark, folder))
+    return cleaning.earliest(clean_history(spark, folder))
+
+
+def hung_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Where a hung device sent the same weather and sound again at later times."""
+    return cleaning.hung_readings(load_history(spark, folder))
 
 
 def sort_by_time(spark: SparkSession, folder: str) -> DataFrame:

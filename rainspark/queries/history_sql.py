@@ -61,6 +61,14 @@ from ({CLEAN_HISTORY})
 qualify position <= 5
 """
 
+HUNG_READINGS = f"""
+select device, min(time) as first_time, max(time) as last_time, count(*) as readings
+from ({PACKED_HISTORY})
+where {KEYED} and list_count(fft[2:4]) > 0
+group by {_VALUES}
+having count(distinct time) > 1
+"""
+
 SORT_BY_TIME = f"""
 select row_number() over ({_IN_TIME_ORDER}) as position, row_id, device, time from merged_history
 """

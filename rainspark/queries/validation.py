@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rainspark.models import calibration, odds
 from rainspark.operators import gauges, misses, profiles
-from rainspark.plans.validation import Validation, health_report, validate_against_gauges
+from rainspark.plans.validation import health_report, validate_against_gauges
 from rainspark.queries.health import load_study
 from rainspark.queries.history import load_history
 from rainspark.session import scratch_path
@@ -15,7 +15,8 @@ from rainspark.sources.tables import load_table
 
 def _compared(spark: SparkSession, folder: str) -> DataFrame:
     tables, study = partial(load_table, spark, folder), load_study(spark, folder)
-    return Validation.of(health_report(tables, study), study, tables("gauge_hourly")).compared
+    report = study.compared(health_report(tables, study))
+    return gauges.compare_with_gauges(report, tables("gauge_hourly"))
 
 
 def _hours_and_gauges(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -34,7 +35,7 @@ def _fault_patterns(spark: SparkSession, folder: str) -> DataFrame:
 def gauge_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Run the validation job; returns every hour of the study beside its gauge, error labelled."""
     tables, store = partial(load_table, spark, folder), scratch_path(spark, "validation")
-    return validate_against_gauges(tables, load_study(spark, folder), store).compared
+    return validate_against_gauges(tables, load_study(spark, folder), store)["compared"]
 
 
 def under_reported(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,6 +69,13 @@ def missed_rain_acoustics(spark: SparkSession, folder: str) -> DataFrame:
     return misses.missed_rain_acoustics(*_hours_and_gauges(spark, folder), observations)
 
 
+def missed_rain_by_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The hours in which a device stayed dry while most others at its site saw rain."""
+    return misses.missed_rain_by_neighbours(
+        load_table(spark, folder, "hourly_weather"), load_table(spark, folder, "device_health")
+    )
+
+
 def fault_miss_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor, whether rain is missed more often while it fails."""
     return misses.fault_miss_correlation(_fault_patterns(spark, folder))
@@ -88,6 +96,12 @@ def approx_error_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.error_quantiles(_pairs(spark, folder))
 
 
+def gauge_sheet_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per site of the hand-kept gauge sheet, how many rows are usable and why the rest are not."""
+    hours, sheet = _hours_and_gauges(spark, folder)
+    return gauges.audit_gauge_sheet(sheet, hours)
+
+
 def gauge_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """How closely each device follows its gauge."""
     return gauges.gauge_correlation(_pairs(spark, folder))

@@ -131,3 +131,34 @@ from (
     group by all)
 window so_far as (partition by device order by day)
 """
+
+GAUGE_SHEET_AUDIT = f"""
+select site_id,
+    case when g.device is null or g.time is null then 'no_key'
+        when ({_VALID}) is not true then 'no_reading'
+        when isfinite(w.precip) then 'usable'
+        when w.device is not null then 'no_device_rain'
+        when tidy.device is not null then 'misspelt_device'
+        when g.time != {utc_hour("g.time")} then 'off_the_hour'
+        else 'no_device_hour' end as finding,
+    count(*) as entries
+from gauge_hourly g
+    left join hourly_weather w on w.device = g.device and w.time = g.time
+    left join hourly_weather tidy on tidy.device = upper(trim(g.device)) and tidy.time = g.time
+group by all
+"""
+
+MISSED_RAIN_BY_NEIGHBOURS = f"""
+with placed as (
+    select distinct w.device, w.time as date, location, precip
+    from hourly_weather w
+        join device_health h on h.device = w.device and {utc_hour("h.time")} = w.time
+    where isfinite(precip)
+)
+select own.device, date, location, count(*) as neighbours,
+    count(*) filter (other.precip > 0) as wet_neighbours, avg(other.precip) as neighbour_precip
+from placed own join placed other using (date, location)
+where own.precip = 0 and own.device != other.device
+group by all
+having wet_neighbours > neighbours / 2
+"""

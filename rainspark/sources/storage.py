@@ -1,6 +1,9 @@
 """Paths on any storage that the session can reach, through its own Hadoop settings."""
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -78,3 +81,14 @@ def require_folder(spark: SparkSession, path: str) -> Location:
     if not folder.is_folder():
         raise FileNotFoundError(f"there is no folder {path}")
     return folder
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new random name, and remove that folder alone afterwards."""
+    made = Location(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+    made._files.mkdirs(made._path)
+    try:
+        yield made.qualified
+    finally:
+        made._files.delete(made._path, True)

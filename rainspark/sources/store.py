@@ -145,6 +145,13 @@ class BatchTable:
         return [f"{self.path}/{name}" for name in names if name.startswith("batch=")]
 
 
+def publish(rows: DataFrame, path: str) -> DataFrame:
+    """Make the rows the whole `BatchTable` at `path`, and return the stored copy."""
+    table = BatchTable(rows.sparkSession, path)
+    table.replace(rows)
+    return table.read()
+
+
 class KeyedTable(BatchTable):
     """A table with one row per key, in which a later batch's row replaces an earlier one's.
 

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from rainspark.operators.joins import look_up
+from rainspark.session import scratch_scope
 from rainspark.sources.storage import literal_path
 from rainspark.sources.store import BatchTable, days_of
 
@@ -71,6 +72,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as of the last finished micro-batch."""
 
+    def _write_and_tidy(self, batch: DataFrame, number: int) -> None:
+        with scratch_scope(self.spark):
+            self.write(batch, number)
+
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as `"5 minutes"`, or without one until nothing is waiting."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -78,7 +83,7 @@ class StreamJob(ABC):
             return (
                 self.prepare(*streams)
                 .writeStream.outputMode("update")
-                .foreachBatch(self.write)
+                .foreachBatch(self._write_and_tidy)
                 .option("checkpointLocation", f"{self.store}/checkpoint")
                 .trigger(**trigger)
                 .start()

@@ -61,7 +61,7 @@ def test_the_snapshot_is_reused_until_a_refresh_succeeds(spark, tables, tmp_path
 
 def test_validation_delivers_every_view_of_missed_rain(spark, tables, tmp_path):
     study = Study.from_lists(spark, "abcd", excluded="d", period=PERIOD)
-    views = validate_against_gauges(tables.get, study, str(tmp_path)).tables()
+    views = validate_against_gauges(tables.get, study, str(tmp_path))
     labels = views["compared"].select("device", "under", "over", "diff_precip")
     assert sorted(map(tuple, labels.collect())) == [
         *[("a", 1, 0, 1.0)] * 2,
