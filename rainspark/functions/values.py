@@ -38,8 +38,9 @@ def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     return finite(F.try_divide(numerator, denominator))
 
 
-def parse_number(text: Column) -> Column:
+def parse_number(text: ColumnOrName) -> Column:
     """Read text as a double. `inf` is infinity; `NaN` and unreadable text are null."""
+    text = column(text)
     return F.when(~text.rlike(_JAVA_ONLY_NUMBER), F.nanvl(text.try_cast("double"), F.lit(None)))
 
 

@@ -15,7 +15,7 @@ from rainspark.functions.values import all_finite
 from rainspark.schemas import require_columns
 from rainspark.session import materialize, small_table
 from rainspark.sources.storage import require_folder
-from rainspark.sources.tables import require_replaceable
+from rainspark.sources.tables import make_way
 
 _log = logging.getLogger(__name__)
 
@@ -66,7 +66,7 @@ COMPACT = Boosting(
     loss="squared",
     trees=10,
     max_depth=5,
-    learning_rate=0.3,
+    learning_rate=0.15,
     subsample=1.0,
     min_rows_per_leaf=5,
 )
@@ -115,9 +115,9 @@ class RainModel:
         return cls(spark, PipelineModel.load(path))
 
     def save(self, path: str) -> None:
-        """Store the model in place of an older one."""
-        require_replaceable(self._spark, path)
-        self._pipeline.write().overwrite().save(path)
+        """Store the model in place of an older one, which is set aside."""
+        make_way(self._spark, path, own_names=["metadata", "stages"])
+        self._pipeline.save(path)
 
     @property
     def features(self) -> list[str]:

@@ -27,7 +27,7 @@ _FOLDS = (
 )
 # MLlib cannot add trees to a fitted model, but a longer fit repeats a shorter one's trees. So the
 # curve tries these lengths before the full one.
-_SHORTER_FITS = (40, 120)
+_SHORTER_FITS = (60, 150)
 _PARALLEL_FITS = 6
 
 

@@ -81,12 +81,22 @@ def clean_observations(observations: DataFrame, strict: bool = False) -> DataFra
     return collapse_repeats(pack_bins(heard), across_time=not strict)
 
 
-def earliest(observations: DataFrame, count: int = 5) -> DataFrame:
-    """The first `count` rows by time, null times last, numbered from 1 in `position`."""
-    ties = ["row_id"] if "row_id" in observations.columns else value_columns(observations)
+def earliest_clean(observations: DataFrame, count: int = 5) -> DataFrame:
+    """The first `count` of the `clean_observations` by time, numbered from 1 in `position`.
+
+    Rows of different devices never collapse, so once `count` devices have been heard no later
+    row can be among the first. Only the history up to that time is cleaned.
+    """
+    heard = drop_missing_spectrum(observations)
+    starts = heard.groupBy("device").agg(F.min(F.unix_micros("time")).alias("start"))
+    first_starts = starts.where(F.isnotnull("start")).orderBy("start").take(count)
+    if first_starts and len(first_starts) == count:
+        heard = heard.where(F.col("time") <= F.timestamp_micros(F.lit(first_starts[-1].start)))
+    clean = collapse_repeats(pack_bins(heard)).drop("copies")
+    ties = ["row_id"] if "row_id" in clean.columns else value_columns(clean)
     order = [F.asc_nulls_last("time"), *map(quoted, ties)]
     position = F.row_number().over(Window.orderBy(*order))
-    return observations.orderBy(*order).limit(count).select(position.alias("position"), "*")
+    return clean.orderBy(*order).limit(count).select(position.alias("position"), "*")
 
 
 def unkeyed_rows(readings: DataFrame) -> DataFrame:

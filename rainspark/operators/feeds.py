@@ -53,10 +53,11 @@ def merge_coverage(
     tolerance: timedelta = DEFAULT_TOLERANCE,
 ) -> DataFrame:
     """Per device and day: how many distinct readings find each match, and how old it is."""
-    readings = without_null_keys(calibrated, READING_KEY).select("msg_id", *READING_KEY).distinct()
+    readings = without_null_keys(calibrated, READING_KEY).select("msg_id", *READING_KEY)
     feeds = {"dsd": dsd_raw.select(*READING_KEY), "internal": internal.select(*READING_KEY)}
     return (
         with_latest_matches(readings, feeds, tolerance=tolerance)
+        .distinct()
         .groupBy("device", utc_day().alias("day"))
         .agg(
             F.count("*").alias("readings"),

@@ -160,7 +160,7 @@ def mixed_fleet_rh_features(calibrated: DataFrame, internal: DataFrame) -> DataF
 
     readings = to_percent(calibrated.select("msg_id", "time", "device", "rh"), {"rh": DETECT})
     candidates = internal.select("time", "device", "msg_id", *INTERNAL_RH)
-    matched = with_latest_matches(readings.distinct(), {"internal": candidates})
+    matched = with_latest_matches(readings, {"internal": candidates}).distinct()
 
     source, match = F.col("internal_column"), F.col("internal")
     value = F.when(source == older, match[older]).when(source == newer, match[newer])

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
-from rainspark.functions.values import all_finite, finite
+from rainspark.functions.values import all_finite, finite, parse_number
 from rainspark.operators import acoustics, humidity
 from rainspark.operators.trends import SLOPE_SUFFIX, add_rolling_slopes
 from rainspark.schemas import require_columns
@@ -151,10 +151,14 @@ def model_inputs(
 ) -> DataFrame:
     """Keys and features of the observations that have them all. Slopes see every row first.
 
-    A ready-made feature table is taken as it is.
+    A ready-made feature table is taken as it is, whatever the case of its names.
     """
-    ready_made = set(features) <= set(observations.columns)
-    table = observations if ready_made else add_features(observations, features, rh_unit=rh_unit)
+    types = {name.lower(): kind for name, kind in observations.dtypes}
+    if set(features) <= set(types):
+        texts = [name for name in features if types[name] == "string"]
+        table = observations.withColumns({name: parse_number(name) for name in texts})
+    else:
+        table = add_features(observations, features, rh_unit=rh_unit)
     return table.select(*key_columns(observations), *features).where(all_finite(features))
 
 

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rainspark.operators.cleaning import clean_observations, earliest
+from rainspark.operators.cleaning import clean_observations, earliest_clean
 from rainspark.operators.feeds import merge_feeds
 from rainspark.operators.layout import pack_bins
 from rainspark.plans.history import History
@@ -58,4 +58,4 @@ def ingest_delivery(spark: SparkSession, folder: str, store: str) -> Ingested:
     history.append(merged.batch)
     stored = history.read()
     clean = clean_observations(stored).drop("copies")
-    return Ingested(merged.batch, merged.quarantine, stored, clean, earliest(clean))
+    return Ingested(merged.batch, merged.quarantine, stored, clean, earliest_clean(stored))

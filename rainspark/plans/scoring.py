@@ -16,6 +16,7 @@ from rainspark.operators.humidity import unify_internal_rh
 from rainspark.operators.joins import without_null_keys
 from rainspark.plans.features import SCORING_FEATURES, key_columns, model_inputs
 from rainspark.schemas import READING_KEY
+from rainspark.session import stage
 from rainspark.sources.store import publish
 
 
@@ -121,7 +122,7 @@ def feeds_to_hourly_rain(
     whole and read by the next, so running again after a stop stores the same rows.
     """
     model = RainModel.load(calibrated.sparkSession, model_path)
-    readings = without_null_keys(calibrated, READING_KEY).distinct()
+    readings = stage(without_null_keys(calibrated, READING_KEY).distinct(), "readings")
     merged = publish(merge_feeds(readings, dsd_raw, internal), f"{store}/merged")
     inputs = model_inputs(unify_internal_rh(drop_missing_spectrum(merged)), model.features)
     predictions = publish(model.predict(inputs), f"{store}/predictions")

@@ -48,7 +48,7 @@ def clean_history_strict(spark: SparkSession, folder: str) -> DataFrame:
 
 def earliest_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Preview the five earliest observations of the cleaned history."""
-    return cleaning.earliest(clean_history(spark, folder))
+    return cleaning.earliest_clean(load_history(spark, folder))
 
 
 def hung_readings(spark: SparkSession, folder: str) -> DataFrame:

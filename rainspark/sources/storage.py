@@ -4,6 +4,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -74,6 +75,13 @@ class Location:
         if not self._files.rename(draft, self._path_of(self._path, name)):
             raise OSError(f"could not publish {name} in {self.qualified}")
 
+    def set_aside(self) -> None:
+        """Free this path by moving what is there into the folder `_replaced` beside it."""
+        stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+        kept = self._path_of(self._path.getParent(), f"_replaced/{self.name}-{stamp}")
+        if not (self._files.mkdirs(kept.getParent()) and self._files.rename(self._path, kept)):
+            raise OSError(f"could not set {self.qualified} aside")
+
 
 def require_folder(spark: SparkSession, path: str) -> Location:
     """Refuse a folder that is not there, so that a typing error is not taken for an empty day."""

@@ -132,17 +132,23 @@ class BatchTable:
         live = self._live()
         self._commit(rows, 0, live[-1].last + 1 if live else 0, [])
 
-    def compact(self) -> None:
-        """Rewrite the table as one batch, which makes it cheaper to read."""
-        live = self._live()
-        if len(live) > 1:
-            self._commit(self.read(), 0, live[-1].last, [])
+    def _folded(self, batches: Sequence[_Batch]) -> DataFrame:
+        """The rows of one batch that has the same effect as these."""
+        return self._scan(batches).drop("batch")
+
+    def compact(self, since: int = 0) -> None:
+        """Rewrite the batches from number `since` on as one, which is cheaper to read."""
+        recent = [batch for batch in self._live() if batch.first >= since]
+        if len(recent) > 1:
+            rows = self._folded(recent) if since else self.read()
+            self._commit(rows, recent[0].first, recent[-1].last, [])
 
-    def unused_folders(self) -> list[str]:
-        """Replaced and unfinished folders, which a retention rule may remove between runs."""
-        used = {f"batch={batch.name}" for batch in self._live()}
-        names = sorted(set(Location(self._spark, self.path).names()) - used)
-        return [f"{self.path}/{name}" for name in names if name.startswith("batch=")]
+    def unused_paths(self) -> list[str]:
+        """Replaced and unfinished folders and markers, which no later run will read."""
+        used = tuple(batch.token for batch in self._live())
+        folders = [n for n in Location(self._spark, self.path).names() if n.startswith("batch=")]
+        names = folders + [f"_complete/{name}" for name in self._markers.names()]
+        return [f"{self.path}/{n}" for n in names if not n.removesuffix(".json").endswith(used)]
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
@@ -165,18 +171,20 @@ class KeyedTable(BatchTable):
         super().__init__(spark, path, day_of)
         self.key = list(key)
 
+    def _folded(self, batches: Sequence[_Batch], days: Days | None = None) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("batch")))
+        aged = self._scan(batches, days).withColumn("_age", age)
+        return aged.where(F.col("_age") == 1).drop("_age", "batch")
+
     def read(self, days: Days | None = None) -> DataFrame:
         """The current row of each key, or only those of the given days."""
         live = self._live()
-        current = self._scan(live[:1], days)
-        if len(live) > 1:
+        current, later = self._scan(live[:1], days).drop("batch"), live[1:]
+        if later:
             # The oldest batch is the bulk of a compacted table, so it stays out of the window.
-            changes = self._scan(live[1:], days)
-            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("batch")))
-            newest = changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
-            changed = changes.select(*self.key)
+            changed = self._scan(later, days).select(*self.key)
             kept = look_up(current, changed, self.key, "left_anti", match_nulls=True)
-            current = unite([kept, newest])
+            current = unite([kept, self._folded(later, days)])
         if DELETED in current.columns:
             current = current.where(~F.col(DELETED).eqNullSafe(True))
-        return current.drop("batch", DELETED)
+        return current.drop(DELETED)

@@ -1,7 +1,7 @@
 """Read and write whole tables as CSV or Parquet."""
 
-import re
 from collections.abc import Mapping, Sequence
+from fnmatch import fnmatchcase
 from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,15 +30,7 @@ _LOSSLESS_CSV = {
     "ignoreTrailingWhiteSpace": "false",
 }
 _FORMAT_OPTIONS = {"csv": _LOSSLESS_CSV, "parquet": {}}
-# The CSV options that also decide how a header is read, and their names in `with_headers`.
-_HEADER_OPTIONS = {
-    "delimiter": "delimiter",
-    "sep": "delimiter",
-    "quote": "quote",
-    "encoding": "encoding",
-    "comment": "comment",
-}
-_WRITTEN_BY_SPARK = re.compile(r"part-.*|[_.].*|\w+=.*|metadata|stages")
+_TABLE_FILES = ("part-*", "_SUCCESS", "_temporary")
 
 
 def _require_format(format: str) -> None:
@@ -75,8 +67,7 @@ def read_csv_files(
     files = files.where(~F.col("path").rlike(r"(^|/)[_.]"))
     if where:
         files = files.where(where(F.col("path")))
-    dialect = {_HEADER_OPTIONS[key]: options[key] for key in _HEADER_OPTIONS if key in options}
-    files = stage(with_headers(files, root, **dialect), "headers")
+    files = stage(with_headers(files, root, options), "headers")
     rows = read_by_header(files, root, schema or _schema_by_name(files), scan, where, options)
     return parse_times(rows)
 
@@ -104,15 +95,23 @@ def read_table(spark: SparkSession, path: str, format: str = "csv", **options: s
     return rows.toDF("_file", *rows.columns[1:]).drop("_file")
 
 
-def require_replaceable(spark: SparkSession, target: str, inputs: Sequence[str] = ()) -> None:
-    """Refuse a target that holds anything but an earlier output, or that is also an input."""
+def make_way(
+    spark: SparkSession, target: str, own_names: Sequence[str], rows: DataFrame | None = None
+) -> None:
+    """Set an earlier output aside, so that a write that stops midway destroys nothing.
+
+    Refuses a target that holds other names than the patterns `own_names`, or that `rows` read.
+    """
     place = Location(spark, target)
-    foreign = [name for name in place.names() if not _WRITTEN_BY_SPARK.fullmatch(name)]
-    if foreign:
-        raise FileExistsError(f"will not replace {target}: it holds {foreign[0]!r}")
-    inside = f"{place.path_on_host}/"
-    if any(f"{unquote(urlparse(uri).path)}/".startswith(inside) for uri in inputs):
+    if not place.exists():
+        return
+    for name in place.names():
+        if not any(fnmatchcase(name, pattern) for pattern in own_names):
+            raise FileExistsError(f"will not replace {target}: it holds {name!r}")
+    inputs = [] if rows is None else rows.inputFiles()
+    if any(unquote(urlparse(uri).path).startswith(f"{place.path_on_host}/") for uri in inputs):
         raise ValueError(f"will not replace {target}: the new rows are read from it")
+    place.set_aside()
 
 
 def write_table(
@@ -128,10 +127,9 @@ def write_table(
     """
     _require_format(format)
     spark = frame.sparkSession
-    if Location(spark, target).exists():
-        require_replaceable(spark, target, frame.inputFiles())
+    make_way(spark, target, [*_TABLE_FILES, *(f"{name}=*" for name in partition_by)], frame)
     if format == "csv":
         frame = unpack_bins(frame)
     options = {**_FORMAT_OPTIONS[format], **(options or {})}
-    frame.write.save(target, format, "overwrite", list(partition_by) or None, **options)
+    frame.write.save(target, format, partitionBy=list(partition_by) or None, **options)
     return spark.read.load(literal_path(target), format, frame.schema, **options)

@@ -18,7 +18,7 @@ class _StoredAggregate(StreamJob):
 
     def __init__(self, spark: SparkSession, store: str):
         super().__init__(spark, store)
-        self.table = KeyedTable(spark, f"{store}/{self.table_name}", self.key)
+        self.table = self.keeps(KeyedTable, self.table_name, key=self.key)
 
     def write(self, batch: DataFrame, number: int) -> None:
         """Store the groups that changed."""

@@ -23,8 +23,8 @@ class DeliveryIngest(StreamJob):
         super().__init__(spark, store)
         self._folder = folder
         self._location = require_folder(spark, folder)
-        self.feeds = {feed: BatchTable(spark, f"{store}/{feed}", day_of="time") for feed in FEEDS}
-        self.quarantine = BatchTable(spark, f"{store}/quarantine")
+        self.feeds = {feed: self.keeps(BatchTable, feed, day_of="time") for feed in FEEDS}
+        self.quarantine = self.keeps(BatchTable, "quarantine")
 
     def arrivals(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The stream of files that land in the folder, to pass to `start` or `catch_up`."""

@@ -16,8 +16,8 @@ class RainEvents(StreamJob):
     def __init__(self, spark: SparkSession, store: str, gap: timedelta = EVENT_GAP):
         super().__init__(spark, store)
         self._gap = gap
-        self.log = MessageLog(spark, f"{store}/records", ["msg_id"])
-        self.table = KeyedTable(spark, f"{store}/events", ["device", "started"])
+        self.log = self.keeps(MessageLog, "records", key=["msg_id"])
+        self.table = self.keeps(KeyedTable, "events", key=["device", "started"])
 
     def prepare(self, dsd_raw: DataFrame) -> DataFrame:
         """Reduce each record to its energy, and keep those that heard drops."""

@@ -28,8 +28,8 @@ class FeedMerge(StreamJob):
         super().__init__(spark, store)
         self._tolerance = tolerance
         self._columns: dict[str, list[str]] = {}
-        self.log = MessageLog(spark, f"{store}/messages", ["feed", "msg_id"])
-        self.table = KeyedTable(spark, f"{store}/merged", ["msg_id"])
+        self.log = self.keeps(MessageLog, "messages", key=["feed", "msg_id"])
+        self.table = self.keeps(KeyedTable, "merged", key=["msg_id"])
 
     def prepare(self, calibrated: DataFrame, dsd_raw: DataFrame, internal: DataFrame) -> DataFrame:
         """Unite the feeds into one stream of tagged messages."""
@@ -79,8 +79,8 @@ class ReadingUpsert(StreamJob):
 
     def __init__(self, spark: SparkSession, store: str):
         super().__init__(spark, store)
-        self.table = KeyedTable(spark, f"{store}/readings", READING_KEY, day_of="time")
-        self.quarantine = BatchTable(spark, f"{store}/quarantine")
+        self.table = self.keeps(KeyedTable, "readings", key=READING_KEY, day_of="time")
+        self.quarantine = self.keeps(BatchTable, "quarantine")
 
     def prepare(self, calibrated: DataFrame) -> DataFrame:
         """Leave null as the only mark of a missing value."""

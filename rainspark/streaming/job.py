@@ -15,6 +15,8 @@ from rainspark.sources.storage import literal_path
 from rainspark.sources.store import BatchTable, days_of
 
 FILES_PER_BATCH = 1_000
+# Every so many micro-batches are folded into one, and every so many of those again, and so on.
+BATCHES_PER_FOLD = 32
 ARRIVED_IN = "arrived_in"
 
 # State without a watermark grows with the history, so it belongs on disk and not on the heap.
@@ -59,6 +61,13 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, store: str):
         self.spark = spark
         self.store = store
+        self._tables: list[BatchTable] = []
+
+    def keeps[Table: BatchTable](self, kind: type[Table], name: str, **layout: object) -> Table:
+        """Open one of the job's tables in its store."""
+        table = kind(self.spark, f"{self.store}/{name}", **layout)
+        self._tables.append(table)
+        return table
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -75,6 +84,11 @@ class StreamJob(ABC):
     def _write_and_tidy(self, batch: DataFrame, number: int) -> None:
         with scratch_scope(self.spark):
             self.write(batch, number)
+        finished, span = number + 1, 1
+        while finished % (span * BATCHES_PER_FOLD) == 0:
+            span *= BATCHES_PER_FOLD
+        if span > 1:
+            self.compact(since=finished - span)
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as `"5 minutes"`, or without one until nothing is waiting."""
@@ -94,11 +108,10 @@ class StreamJob(ABC):
         self.start(*streams).awaitTermination()
         return self.result()
 
-    def compact(self) -> None:
-        """Fold the batches of each of the job's tables into one. Call it between runs."""
-        for table in vars(self).values():
-            if isinstance(table, BatchTable):
-                table.compact()
+    def compact(self, since: int = 0) -> None:
+        """Fold each table's batches from number `since` on into one. Call it between runs."""
+        for table in self._tables:
+            table.compact(since)
 
 
 class MessageLog(BatchTable):

@@ -28,8 +28,8 @@ class _SlopeStream(StreamJob):
         super().__init__(spark, store)
         self._id = id_column
         self._trended = list(trended)
-        self.log = MessageLog(spark, f"{store}/rows", [id_column])
-        self.calendar = BatchTable(spark, f"{store}/calendar")
+        self.log = self.keeps(MessageLog, "rows", key=[id_column])
+        self.calendar = self.keeps(BatchTable, "calendar")
 
     def _days_in_reach(self, number: int) -> DataFrame:
         """The device days with fresh rows, and those that lie within a slope's reach of one."""
@@ -74,7 +74,7 @@ class RollingSlopes(_SlopeStream):
 
     def __init__(self, spark: SparkSession, store: str, columns: Sequence[str] = ("rh", "swdw")):
         super().__init__(spark, store, "msg_id", columns)
-        self.table = KeyedTable(spark, f"{store}/slopes", ["msg_id"])
+        self.table = self.keeps(KeyedTable, "slopes", key=["msg_id"])
 
     def prepare(self, calibrated: DataFrame) -> DataFrame:
         """Keep the keys and the trended columns."""
@@ -102,7 +102,7 @@ class RainfallScores(_SlopeStream):
         self._rh = humidity.in_percent("rh", rh_unit)
         self._model = RainModel.load(spark, model_path)
         super().__init__(spark, store, "row_id", trended_columns(self._model.features))
-        self.table = KeyedTable(spark, f"{store}/predictions", ["row_id"])
+        self.table = self.keeps(KeyedTable, "predictions", key=["row_id"])
 
     def prepare(self, observations: DataFrame) -> DataFrame:
         """Derive the row features on arrival, so that the log holds no bins."""

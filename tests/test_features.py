@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from rainspark.operators import humidity
 from rainspark.plans import features
-from tests.support import INF, NAN, at, records, table, values
+from rainspark.sources.tables import read_table
+from tests.support import INF, NAN, at, records, table, values, write_files
 
 
 def history(spark, *rows):
@@ -96,3 +97,9 @@ def test_only_the_chosen_groups_need_their_inputs(spark):
 def test_feature_gaps_of_an_empty_table_are_zero(spark):
     gaps = features.feature_gaps(history(spark), ["swdw", "rh_roc"])
     assert [tuple(row) for row in gaps.collect()] == [("swdw", 0, 0, 0), ("rh_roc", 0, 0, 0)]
+
+
+def test_a_ready_made_feature_file_needs_no_derivation(spark, tmp_path):
+    write_files(tmp_path, {"inputs.csv": "device,rh_ROC,swdw\na,0.5,10\nb,,10\nc,inf,10\n"})
+    inputs = features.model_inputs(read_table(spark, str(tmp_path)), ["swdw", "rh_roc"])
+    assert records(inputs) == [{"device": "a", "swdw": 10, "rh_roc": 0.5}]

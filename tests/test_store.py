@@ -40,7 +40,7 @@ def test_a_write_that_stops_before_its_marker_changes_nothing(spark, tmp_path, m
     assert rows_of(table) == [(0,), (1,)]
     table.replace(table.read().where("id = 1"))
     assert rows_of(table) == [(1,)]
-    assert len(table.unused_folders()) == 3
+    assert sum("batch=" in path for path in table.unused_paths()) == 3
 
 
 def test_reading_some_days_prunes_the_others(spark, tmp_path, capsys):
@@ -66,7 +66,8 @@ def test_later_batches_replace_and_delete_keys(spark, tmp_path):
         table.append(small_table(spark, batch, f"key string, value int, {DELETED} boolean"))
     current = [("a", 3), ("c", 3), (None, 2)]
     assert rows_of(table) == current
-    table.compact()
-    assert rows_of(table) == current
-    assert len(table.unused_folders()) == len(batches)
+    for since, unused in ((1, 4), (0, 8)):
+        table.compact(since)
+        assert rows_of(table) == current
+        assert len(table.unused_paths()) == unused
     assert table.holds(2) and not table.holds(3)

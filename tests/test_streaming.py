@@ -1,6 +1,7 @@
 """Streams give the results of the tables at rest, whatever the order of arrival and the stops."""
 
 from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -11,10 +12,13 @@ from rainspark.plans.scoring import score_rainfall
 from rainspark.queries import streams_sql
 from rainspark.queries.history import load_history
 from rainspark.queries.streams import table_streams
+from rainspark.schemas import TABLES
+from rainspark.session import shared_folder
 from rainspark.sources.storage import Location
 from rainspark.streaming.aggregates import CleanHistory, MissedRainAlerts, SensorFailures
 from rainspark.streaming.events import RainEvents
 from rainspark.streaming.feeds import FeedMerge, ReadingUpsert
+from rainspark.streaming.job import read_stream
 from rainspark.streaming.trends import RainfallScores, RollingSlopes
 from tests.support import assert_same_rows, at, records, run_sql, table
 
@@ -117,3 +121,17 @@ def test_a_late_record_reaches_a_reading_across_midnight(spark, tmp_path):
     landing = Landing(spark, tmp_path, FeedMerge, FEEDS)
     assert landing.send("calibrated", message(1, at(4))).first().internal_msg_id is None
     assert landing.send("internal_rh", message(7, at(-1))).first().internal_msg_id == 7
+
+
+def test_a_long_run_folds_its_batches_and_leaves_no_scratch_data(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("rainspark.streaming.job.BATCHES_PER_FOLD", 2)
+    landing = Landing(spark, tmp_path, RainEvents, ["dsd_raw"])
+    for number, minute in enumerate((0, 60, 120, 180, 30, 150)):
+        record = table(spark, "dsd_raw", message(number, at(minute), dsd0=1.0))
+        landing.land("dsd_raw", record.toArrow())
+    job = landing.new_job()
+    one_by_one = read_stream(spark, f"{tmp_path}/dsd_raw.parquet", TABLES["dsd_raw"], 1)
+    events = records(job.catch_up(one_by_one), "started")
+    assert [(event["started"], event["records"]) for event in events] == [(at(0), 3), (at(120), 3)]
+    assert len({path.split("batch=")[1][:17] for path in job.log.read().inputFiles()}) == 2
+    assert not list(Path(shared_folder(spark)).glob("scratch-*"))

@@ -68,18 +68,20 @@ def test_unknown_formats_and_missing_paths_are_refused(spark, tmp_path):
         read_table(spark, str(tmp_path / "absent.csv"))
 
 
-def test_only_an_earlier_output_is_replaced(spark, tmp_path):
+def test_only_an_earlier_output_is_replaced_and_it_is_kept(spark, tmp_path):
     written = write_table(spark.range(3), str(tmp_path / "out"))
     with pytest.raises(ValueError, match="read from it"):
         write_table(written, str(tmp_path / "out"))
     with pytest.raises(FileExistsError, match="will not replace"):
         write_table(spark.range(3), str(tmp_path))
-    assert written.count() == 3
+    assert write_table(spark.range(5), str(tmp_path / "out")).count() == 5
+    (earlier,) = (tmp_path / "_replaced").iterdir()
+    assert spark.read.parquet(str(earlier)).count() == 3
 
 
 @pytest.mark.parametrize("format", ["csv", "parquet"])
 def test_exports_lose_nothing_and_replace_their_target(spark, tmp_path, format):
-    devices = [" padded ", 'a,"b"\\', "two\nlines", "cr\r\nlf", "#雨", "null", None]
+    devices = [" padded ", 'a,"b"\\', "two\nlines", "cr\r\nlf", "#雨", "null", "", None]
     rows = [
         {"row_id": i, "device": device, "time": at(seconds=i + 0.000001) if device else None}
         | {"tair": 0.1 + 0.2, "rh": NAN, "swdw": -INF, "slp": 5e-324, **spread(fft=[1e300, NAN])}
@@ -88,7 +90,9 @@ def test_exports_lose_nothing_and_replace_their_target(spark, tmp_path, format):
     history = table(spark, "merged_history", *rows)
     export_history(history, str(tmp_path), format)
     copy = records(export_history(history, str(tmp_path), format), "row_id")
-    assert [(r["device"], r["time"]) for r in copy] == [(r["device"], r["time"]) for r in rows]
+    empty_text = {"csv": None, "parquet": ""}[format]
+    assert [row["device"] for row in copy] == [*devices[:-2], empty_text, None]
+    assert [row["time"] for row in copy] == [row["time"] for row in rows]
     for row in copy:
         assert (row["tair"], row["rh"], row["swdw"], row["slp"]) == (0.1 + 0.2, None, -INF, 5e-324)
         assert row["fft"] == [1e300] + [None] * 37
