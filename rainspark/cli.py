@@ -15,6 +15,8 @@ from rainspark.plans import features, ingest, scoring, training, validation
 from rainspark.queries.alignment import load_feeds
 from rainspark.queries.streams import table_streams
 from rainspark.session import build_session, scratch_scope
+from rainspark.sources.delimited import silence_header_warnings
+from rainspark.sources.delivery import Delivery
 from rainspark.sources.store import BatchTable
 from rainspark.sources.tables import FORMATS, load_table, read_table, write_table
 from rainspark.streaming.aggregates import CleanHistory, MissedRainAlerts, SensorFailures
@@ -24,6 +26,7 @@ from rainspark.streaming.feeds import FeedMerge, ReadingUpsert
 from rainspark.streaming.trends import RainfallScores, RollingSlopes
 
 Arguments = argparse.Namespace
+Job = Callable[[SparkSession, Arguments], None]
 
 FEATURE_LISTS = {"training": features.TRAINING_FEATURES, "scoring": features.SCORING_FEATURES}
 # Each streaming job with the tables that it reads.
@@ -52,9 +55,33 @@ def _study(spark: SparkSession, arguments: Arguments) -> Study:
     period = Period.parse(arguments.start, arguments.end)
     if arguments.devices:
         return Study.from_lists(spark, arguments.devices, arguments.exclude, period)
-    return Study(load_table(spark, arguments.tables, "study_devices"), period).excluding(
-        arguments.exclude
-    )
+    listed = load_table(spark, arguments.tables, "study_devices")
+    return Study(listed, period).excluding(arguments.exclude)
+
+
+def _study_tables(spark: SparkSession, arguments: Arguments) -> validation.OpenTable:
+    files = partial(load_table, spark, arguments.tables)
+    if not arguments.database:
+        return files
+    period = Period.parse(arguments.start, arguments.end)
+    return validation.from_database(spark, Database(arguments.database), period, otherwise=files)
+
+
+def _check(spark: SparkSession, arguments: Arguments) -> None:
+    """Report each delivered chunk's missing columns, unreadable times and period."""
+    delivery = Delivery(spark, arguments.folder)
+    report = delivery.check_headers().join(delivery.check_times(), ["path", "feed"])
+    write_table(report, arguments.output, arguments.format).where("not (ok and accepted)").show()
+
+
+def _merge(spark: SparkSession, arguments: Arguments) -> None:
+    """Merge a delivered folder into one batch of CSV, without keeping a history."""
+    by = [] if arguments.one_series else ["device"]
+    _report(ingest.merge_delivery(spark, arguments.folder, arguments.output, arguments.keep, by))
+
+
+def _report(merged: ingest.MergedDelivery) -> None:
+    print(f"merged {merged.batch.count()} readings, quarantined {merged.quarantine.count()} lines")
 
 
 def _ingest(spark: SparkSession, arguments: Arguments) -> None:
@@ -62,10 +89,10 @@ def _ingest(spark: SparkSession, arguments: Arguments) -> None:
     if arguments.start_from:
         earlier = read_table(spark, arguments.start_from, arguments.format).drop("row_id")
         ingest.open_history(spark, arguments.store).start_from(earlier)
-    result = ingest.ingest_delivery(spark, arguments.folder, arguments.store)
+    result = ingest.ingest_delivery(spark, arguments.folder, arguments.store, arguments.keep)
     if arguments.clean:
         write_table(result.clean, arguments.clean, arguments.format)
-    print(f"merged {result.batch.count()} readings, quarantined {result.quarantine.count()} lines")
+    _report(result)
     result.preview.show()
 
 
@@ -116,7 +143,7 @@ def _hourly_rain(spark: SparkSession, arguments: Arguments) -> None:
 def _health(spark: SparkSession, arguments: Arguments) -> None:
     """Deliver the study's hourly health report from its snapshot."""
     report = validation.health_snapshot(
-        partial(load_table, spark, arguments.tables),
+        _study_tables(spark, arguments),
         _study(spark, arguments),
         arguments.store,
         arguments.refresh,
@@ -127,7 +154,7 @@ def _health(spark: SparkSession, arguments: Arguments) -> None:
 
 def _validate(spark: SparkSession, arguments: Arguments) -> None:
     """Compare the study's devices with their gauges and deliver the missed-rain diagnostics."""
-    tables, study = partial(load_table, spark, arguments.tables), _study(spark, arguments)
+    tables, study = _study_tables(spark, arguments), _study(spark, arguments)
     views = validation.validate_against_gauges(tables, study, arguments.store, arguments.refresh)
     for name, rows in views.items():
         write_table(rows, f"{arguments.output}/{name}", arguments.format)
@@ -160,6 +187,8 @@ _PATHS = {
     "tables": "the folder of the fleet's Parquet tables",
     "output": "where to write the result, in place of an earlier one",
 }
+_KEEP = {"nargs": "+", "default": [], "metavar": "COLUMN", "help": "further columns, kept as text"}
+_EVERY = {"metavar": "INTERVAL", "help": "keep running, as in '5 minutes'; otherwise just catch up"}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -167,7 +196,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rainspark", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="job")
 
-    def command(run: Callable[[SparkSession, Arguments], None], *paths: str) -> Callable:
+    def command(run: Job, *paths: str) -> Callable:
         name = run.__name__.strip("_").replace("_", "-")
         job = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         job.set_defaults(run=run)
@@ -178,7 +207,14 @@ def build_parser() -> argparse.ArgumentParser:
             job.add_argument("--mixed-fleet", action="store_true", help="accept both generations")
         return job.add_argument
 
+    command(_check, "folder", "output")
+
+    add = command(_merge, "folder", "output")
+    add("--keep", **_KEEP)
+    add("--one-series", action="store_true", help="match by time alone, whatever the device")
+
     add = command(_ingest, "folder", "store")
+    add("--keep", **_KEEP)
     add("--start-from", metavar="PATH", help="an earlier history with which a new store starts")
     add("--clean", metavar="PATH", help="also write the cleaned history")
 
@@ -201,18 +237,26 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(_hourly_rain, "tables", "model", "store")
 
-    for run in (_validate, _health):
+    def study_command(run: Job) -> Callable:
         add = command(run, "tables", "store", "output")
         add("--start", required=True, help="the first instant of the study, in UTC")
         add("--end", required=True, help="its last instant; a bare date means midnight")
         add("--devices", nargs="+", help="in place of the table study_devices")
         add("--exclude", nargs="+", default=[], help="devices not to compare with gauges")
         add("--refresh", action="store_true", help="compute the snapshot again")
+        add("--database", metavar="JDBC_URL", help="pull the health report's sources from here")
+        return add
+
+    add = study_command(_health)
     add("--by-device", action="store_true", help="show each device's own failure counts")
 
-    for run, source in ((_watch, "folder"), (_stream, "tables")):
-        add = command(run, source, "store")
-        add("--every", metavar="INTERVAL", help="keep running, as in '5 minutes'")
+    study_command(_validate)
+
+    add = command(_watch, "folder", "store")
+    add("--every", **_EVERY)
+
+    add = command(_stream, "tables", "store")
+    add("--every", **_EVERY)
     add("job", choices=STREAMS)
     add("--model", metavar="PATH", help="the stored model, for the job 'score'")
     add("--compact", action="store_true", help="then fold each table's batches into one")
@@ -227,5 +271,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     if arguments.run is _stream and arguments.job == "score" and not arguments.model:
         parser.error("the job 'score' needs --model")
     spark = SparkSession.getActiveSession() or build_session("rainspark")
-    with scratch_scope(spark):
-        arguments.run(spark, arguments)
+    silence_header_warnings(spark)
+    try:
+        with scratch_scope(spark):
+            arguments.run(spark, arguments)
+    except (ValueError, FileNotFoundError, FileExistsError) as refusal:
+        parser.exit(1, f"{parser.prog}: {refusal}\n")

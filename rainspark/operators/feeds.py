@@ -26,8 +26,8 @@ def merge_feeds(
 
     There is one row per calibrated row, with packed bins and null for NaN. Records of the same
     instant are decided by the greatest `msg_id`, or without ids by the greatest values. With an
-    empty `by` the feeds are one series each, and their devices come back as `device_x`,
-    `device_y` and `device`.
+    empty `by` the feeds are one series each. A column that all three have and that is no key
+    comes back three times, as in `device_x`, `device_y` and `device`.
     """
 
     def id_first(feed: DataFrame, name: str) -> DataFrame:

@@ -119,10 +119,8 @@ def internal_rh_column(frame: DataFrame) -> str:
     """Name the table's internal humidity column, which tells its hardware generation."""
     present = [name for name in INTERNAL_RH if name in frame.columns]
     if len(present) != 1:
-        raise ValueError(
-            f"expected exactly one of the columns {' and '.join(INTERNAL_RH)}, "
-            f"but the table has {'both' if present else 'neither'}"
-        )
+        found = "both; unify them if this is a mixed fleet" if present else "neither"
+        raise ValueError(f"expected one of {' and '.join(INTERNAL_RH)}, but the table has {found}")
     return present[0]
 
 

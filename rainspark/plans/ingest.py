@@ -1,5 +1,6 @@
 """The ingest job: from a delivered folder to a merged batch, the history and its clean view."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,15 +31,22 @@ class Ingested(MergedDelivery):
     preview: DataFrame
 
 
-def merge_delivery(spark: SparkSession, folder: str, target: str) -> MergedDelivery:
+def merge_delivery(
+    spark: SparkSession,
+    folder: str,
+    target: str,
+    extra_columns: Sequence[str] = (),
+    by: Sequence[str] = ("device",),
+) -> MergedDelivery:
     """Merge a folder's chunks into `<target>/batch`, as CSV, replacing an earlier batch.
 
-    Lines without a readable time go to `<target>/quarantine`.
+    Lines without a readable time go to `<target>/quarantine`. `extra_columns` are carried as text,
+    and an empty `by` matches by time alone; see `merge_feeds` for the names that result.
     """
-    feeds, untimed = Delivery(spark, folder).sorted_out()
+    feeds, untimed = Delivery(spark, folder).sorted_out(extra_columns)
     quarantine = write_table(untimed, f"{target}/quarantine")
     calibrated, dsd_raw, internal = (lines.drop("feed", "path") for lines in feeds.values())
-    batch = write_table(merge_feeds(calibrated, dsd_raw, internal), f"{target}/batch", "csv")
+    batch = write_table(merge_feeds(calibrated, dsd_raw, internal, by), f"{target}/batch", "csv")
     return MergedDelivery(pack_bins(batch), quarantine)
 
 
@@ -47,13 +55,16 @@ def open_history(spark: SparkSession, store: str) -> History:
     return History(spark, f"{store}/history")
 
 
-def ingest_delivery(spark: SparkSession, folder: str, store: str) -> Ingested:
+def ingest_delivery(
+    spark: SparkSession, folder: str, store: str, extra_columns: Sequence[str] = ()
+) -> Ingested:
     """Merge a delivery, add it to the store's history, and clean the result.
 
     The batch and its quarantine are kept under `<store>/deliveries/<folder's name>`. Running the
     job again, or after a stop at any point, leaves the same history.
     """
-    merged = merge_delivery(spark, folder, f"{store}/deliveries/{Location(spark, folder).name}")
+    target = f"{store}/deliveries/{Location(spark, folder).name}"
+    merged = merge_delivery(spark, folder, target, extra_columns)
     history = open_history(spark, store)
     history.append(merged.batch)
     stored = history.read()

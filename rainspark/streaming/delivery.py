@@ -9,11 +9,9 @@ from rainspark.sources.delimited import relative_path
 from rainspark.sources.delivery import Delivery, feed_of
 from rainspark.sources.storage import literal_path, require_folder
 from rainspark.sources.store import BatchTable
-from rainspark.streaming.job import FILES_PER_BATCH, StreamJob
+from rainspark.streaming.job import ANY_FILE_AGE, FILES_PER_BATCH, StreamJob
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-# By default the file source skips a file that is a week older than the newest one it has seen.
-_ANY_AGE = "36500d"
 
 
 class DeliveryIngest(StreamJob):
@@ -31,7 +29,7 @@ class DeliveryIngest(StreamJob):
         reader = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
         return reader.options(
             maxFilesPerTrigger=files_per_batch,
-            maxFileAge=_ANY_AGE,
+            maxFileAge=ANY_FILE_AGE,
             pathGlobFilter="*.csv",
             recursiveFileLookup="true",
         ).load(literal_path(self._folder))

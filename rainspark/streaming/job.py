@@ -18,6 +18,8 @@ FILES_PER_BATCH = 1_000
 # Every so many micro-batches are folded into one, and every so many of those again, and so on.
 BATCHES_PER_FOLD = 32
 ARRIVED_IN = "arrived_in"
+# By default the file source skips a file that is a week older than the newest one it has seen.
+ANY_FILE_AGE = "36500d"
 
 # State without a watermark grows with the history, so it belongs on disk and not on the heap.
 _STATE_ON_DISK = {
@@ -33,9 +35,9 @@ def read_stream(
 ) -> DataFrame:
     """Stream the Parquet files that land in a folder, or a single file."""
     parent, slash, name = literal_path(path.rstrip("/")).rpartition("/")
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
     # The file source takes a lone file only as a pattern, so the name is given as a choice of one.
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
+    return reader.schema(schema).parquet(f"{parent}{slash}{{{name}}}")
 
 
 @contextmanager

@@ -49,3 +49,22 @@ def test_a_stream_catches_up(spark, tiny_fleet, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).count() > 0
     with pytest.raises(SystemExit):
         run("stream", tiny_fleet, tmp_path / "store", "score")
+
+
+def test_an_export_without_devices_is_checked_and_merged_by_time(spark, tmp_path):
+    chunks = {
+        "calibrated.csv": "time,wind\n2023-07-01 00:01:00,gusty\n",
+        "internal.csv": "time,rh_u21\n2023-07-01 00:00:00,40\n",
+    }
+    write_files(tmp_path / "july", chunks)
+    run("check", tmp_path / "july", tmp_path / "report")
+    assert spark.read.parquet(str(tmp_path / "report")).where("accepted and not ok").count() == 2
+    run("merge", tmp_path / "july", tmp_path / "out", "--one-series", "--keep", "wind")
+    (row,) = spark.read.csv(str(tmp_path / "out/batch"), header=True).collect()
+    assert (row.wind_x, row.rh_u21) == ("gusty", "40.0")
+
+
+def test_a_refusal_is_one_line(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        run("ingest", tmp_path / "typo", tmp_path / "store")
+    assert capsys.readouterr().err == f"rainspark: there is no folder {tmp_path}/typo\n"

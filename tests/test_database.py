@@ -1,15 +1,25 @@
 """The JDBC pull, from an embedded database that opens no port."""
 
 import os
+from functools import partial
+
+import pytest
 
 from rainspark.functions.clock import Period
-from rainspark.plans.validation import pull_health
+from rainspark.operators.layout import nan_to_null
+from rainspark.plans.validation import from_database, health_report, pull_health
+from rainspark.queries.health import load_study
 from rainspark.sources.database import Database
-from tests.support import at, records, table
+from rainspark.sources.tables import load_table
+from tests.support import assert_same_rows, at, records, table
 
 
-def test_the_database_filters_by_time_and_values_survive(spark, capsys):
+@pytest.fixture(autouse=True)
+def no_database_log(spark):
     spark._jvm.System.setProperty("derby.stream.error.file", os.devnull)
+
+
+def test_the_database_filters_by_time_and_values_survive(spark, capsys):
     url, name = "jdbc:derby:memory:pull", ' Île "B"\n' + "x" * 40_000
     times = [at(seconds=-0.000001), at(), at(), at(600, seconds=0.123456), at(days=1), None]
     messages = [{"time": time, "location": "s", "batt_volt": 0.1 + 0.2} for time in times]
@@ -27,3 +37,12 @@ def test_the_database_filters_by_time_and_values_survive(spark, capsys):
     pulled.explain("formatted")
     plan = capsys.readouterr().out
     assert "GreaterThanOrEqual(time" in plan and "numPartitions=3" in plan
+
+
+def test_the_health_report_is_the_same_from_a_database(spark, tiny_fleet):
+    url, files = "jdbc:derby:memory:report", partial(load_table, spark, tiny_fleet)
+    for name in ("device_health", "raw_readings", "hourly_weather", "sites"):
+        nan_to_null(files(name)).write.jdbc(f"{url};create=true", name)
+    study = load_study(spark, tiny_fleet)
+    tables = from_database(spark, Database(url, connections=2), study.period, otherwise=files)
+    assert_same_rows(health_report(tables, study), health_report(files, study))
