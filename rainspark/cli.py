@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rainspark.functions.clock import Period
 from rainspark.models.boosted import PRODUCTION
-from rainspark.operators.humidity import unify_internal_rh
+from rainspark.models.labels import attach_labels
+from rainspark.models.plausibility import PlausibilityCurve
+from rainspark.operators.humidity import standardize_humidity, unify_internal_rh
 from rainspark.operators.study import Study
 from rainspark.plans import features, ingest, scoring, training, validation
 from rainspark.queries.alignment import load_feeds
 from rainspark.queries.streams import table_streams
 from rainspark.session import build_session, scratch_scope
+from rainspark.sources.database import Database
 from rainspark.sources.delimited import silence_header_warnings
 from rainspark.sources.delivery import Delivery
 from rainspark.sources.store import BatchTable
@@ -101,6 +104,10 @@ def _features(spark: SparkSession, arguments: Arguments) -> None:
     chosen = features.choose_features(arguments.on, arguments.off)
     observations = _observations(spark, arguments)
     derived = features.add_features(observations, chosen, by_device=not arguments.one_series)
+    if arguments.plausibility:
+        labels = read_table(spark, arguments.plausibility, arguments.format)
+        humid = standardize_humidity(observations.select("device", "time", "rh"))
+        derived = PlausibilityCurve.fit(attach_labels(humid, labels)).add_to(derived)
     write_table(derived, arguments.output, arguments.format)
 
 
@@ -222,6 +229,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("--on", nargs="+", default=[], choices=features.OFF_BY_DEFAULT, help="further groups")
     add("--off", nargs="+", default=[], choices=features.FEATURE_GROUPS, help="groups to skip")
     add("--one-series", action="store_true", help="take slopes across devices")
+    add("--plausibility", metavar="LABELS", help="add the rain that these labels make plausible")
 
     add = command(_train, "observations", "labels", "model")
     add("--features", choices=FEATURE_LISTS, default="training")

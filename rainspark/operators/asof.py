@@ -39,15 +39,14 @@ def with_latest_matches(
         raise ValueError("the tolerance of an as-of join cannot be negative")
     for frame in (left, *rights.values()):
         require_columns(frame, [*by, on], "an as-of join")
-    candidates = {name: _as_candidates(right, name, by, on) for name, right in rights.items()}
-    timeline = unite([left.withColumn(_IS_LEFT, F.lit(True)), *candidates.values()])
+    candidates = unite(_as_candidates(right, name, by, on) for name, right in rights.items())
+    timeline = unite([left.withColumn(_IS_LEFT, F.lit(True)), candidates])
     timeline = timeline.withColumn(_SALT, F.spark_partition_id())
 
     ranges = find_ranges(timeline, by, [on, _IS_LEFT, _SALT])
     timeline = timeline.withColumn(RANGE, ranges.index(on, _IS_LEFT, _SALT))
     if ranges.cut_count:
-        copies = (_carry_over(candidates[name], name, ranges, on, tolerance) for name in rights)
-        timeline = unite([timeline, *copies])
+        timeline = unite([timeline, _carry_over(candidates, list(rights), ranges, on, tolerance)])
 
     so_far = (
         Window.partitionBy(*by, RANGE)
@@ -74,27 +73,28 @@ def _as_candidates(right: DataFrame, name: str, by: Sequence[str], on: str) -> D
 
 
 def _carry_over(
-    candidates: DataFrame, name: str, ranges: Ranges, on: str, tolerance: timedelta
+    candidates: DataFrame, names: Sequence[str], ranges: Ranges, on: str, tolerance: timedelta
 ) -> DataFrame:
-    """Copy each range's best candidate into the later ranges in which it can still be the best."""
-    first = ranges.index(on, F.lit(False), F.lit(-1))
-    last = ranges.index(shifted(on, tolerance), F.lit(True), F.lit(None).cast("int"))
-    outdone_in = F.lead("_first").over(Window.partitionBy(*ranges.by).orderBy("_first"))
+    """Give each range one row with the best candidates from just before it.
+
+    Only candidates within the tolerance of a cut take part. Those of one range serve the later
+    ranges that they reach, until the next such range takes over. The rows have no time of their
+    own, so they sort first.
+    """
+    lowest_salt, highest_salt = F.lit(-1), F.lit(None).cast("int")
+    first = ranges.index(on, F.lit(False), lowest_salt)
+    last = ranges.index(shifted(on, tolerance), F.lit(True), highest_salt)
+    in_order = Window.partitionBy(*ranges.by).orderBy("_first")
+    served = F.explode(F.sequence(F.col("_first") + 1, F.col("_last"))).alias(RANGE)
     return (
-        candidates.withColumn("_first", first)
-        .where(ranges.series_continues_after(F.col("_first")))
-        .withColumn("_last", last)
-        .where(F.col("_first") < F.col("_last"))
+        candidates.where(ranges.is_split)
+        .withColumns({"_first": first, "_last": last})
+        .where("_first < _last")
         .groupBy(*ranges.by, "_first")
-        .agg(F.max(name).alias(name), F.max("_last").alias("_last"))
-        .withColumn("_last", F.least("_last", outdone_in))
-        .select(
-            *ranges.by,
-            F.col(name)[on].alias(on),
-            F.lit(False).alias(_IS_LEFT),
-            name,
-            F.explode(F.sequence(F.col("_first") + 1, F.col("_last"))).alias(RANGE),
-        )
+        .agg(*(F.max(name).alias(name) for name in (*names, "_last")))
+        .withColumns({name: F.max(name).over(in_order) for name in names})
+        .withColumn("_last", F.least("_last", F.lead("_first").over(in_order)))
+        .select(*ranges.by, *names, F.lit(False).alias(_IS_LEFT), served)
     )
 
 

@@ -19,10 +19,12 @@ def test_ingest_then_features(spark, tiny_fleet, tmp_path, capsys):
     assert "merged 1 readings, quarantined 1 lines" in capsys.readouterr().out
 
     switches = ("--mixed-fleet", "--on", "slp_slope", "--off", "weighted_dsd", "fft_stats")
+    switches += ("--plausibility", f"{tiny_fleet}/rain_labels.parquet")
     run("features", tmp_path / "store/history", tmp_path / "features", *switches)
     derived = spark.read.parquet(str(tmp_path / "features"))
     assert derived.count() == spark.read.parquet(earlier).count() + 1
-    assert "slp_roc" in derived.columns and "weighted_dsd_sum" not in derived.columns
+    assert {"slp_roc", "rh_plausibility_curve"} < set(derived.columns)
+    assert "weighted_dsd_sum" not in derived.columns
 
 
 def test_train_then_score(spark, tiny_fleet, tmp_path, capsys):

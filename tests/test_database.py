@@ -1,17 +1,17 @@
 """The JDBC pull, from an embedded database that opens no port."""
 
 import os
-from functools import partial
 
 import pytest
 
+from rainspark.cli import main
 from rainspark.functions.clock import Period
 from rainspark.operators.layout import nan_to_null
-from rainspark.plans.validation import from_database, health_report, pull_health
-from rainspark.queries.health import load_study
+from rainspark.plans.validation import pull_health
+from rainspark.queries.health_sql import DEVICE_HEALTH_REPORT
 from rainspark.sources.database import Database
 from rainspark.sources.tables import load_table
-from tests.support import assert_same_rows, at, records, table
+from tests.support import assert_same_rows, at, records, run_sql, table
 
 
 @pytest.fixture(autouse=True)
@@ -39,10 +39,10 @@ def test_the_database_filters_by_time_and_values_survive(spark, capsys):
     assert "GreaterThanOrEqual(time" in plan and "numPartitions=3" in plan
 
 
-def test_the_health_report_is_the_same_from_a_database(spark, tiny_fleet):
-    url, files = "jdbc:derby:memory:report", partial(load_table, spark, tiny_fleet)
+def test_the_health_report_is_the_same_from_a_database(spark, tiny_fleet, tmp_path):
+    url, report = "jdbc:derby:memory:report", str(tmp_path / "report")
     for name in ("device_health", "raw_readings", "hourly_weather", "sites"):
-        nan_to_null(files(name)).write.jdbc(f"{url};create=true", name)
-    study = load_study(spark, tiny_fleet)
-    tables = from_database(spark, Database(url, connections=2), study.period, otherwise=files)
-    assert_same_rows(health_report(tables, study), health_report(files, study))
+        nan_to_null(load_table(spark, tiny_fleet, name)).write.jdbc(f"{url};create=true", name)
+    study = ["--start", "2022-10-01", "--end", "2023-03-01", "--database", url]
+    main(["health", tiny_fleet, str(tmp_path / "store"), report, *study])
+    assert_same_rows(spark.read.parquet(report), run_sql(tiny_fleet, DEVICE_HEALTH_REPORT))
