@@ -90,7 +90,7 @@ def _report(merged: ingest.MergedDelivery) -> None:
 def _ingest(spark: SparkSession, arguments: Arguments) -> None:
     """Merge a delivered folder, add it to the stored history and preview the clean result."""
     if arguments.start_from:
-        earlier = read_table(spark, arguments.start_from, arguments.format).drop("row_id")
+        earlier = read_table(spark, arguments.start_from, arguments.format).drop("row_id", "day")
         ingest.open_history(spark, arguments.store).start_from(earlier)
     result = ingest.ingest_delivery(spark, arguments.folder, arguments.store, arguments.keep)
     if arguments.clean:

@@ -1 +1 @@
-"""Column expressions. They run in the JVM, one row at a time, and never shuffle."""
+"""Expressions over one row, as columns or as SQL text. They run in the JVM and never shuffle."""

@@ -9,7 +9,7 @@ from rainspark.functions.clock import utc_day
 from rainspark.operators.cleaning import latest_versions, unkeyed_rows
 from rainspark.operators.joins import look_up
 from rainspark.operators.layout import nan_to_null, pack_bins
-from rainspark.schemas import READING_KEY
+from rainspark.schemas import READING_KEY, require_columns
 from rainspark.session import small_table
 from rainspark.sources.store import BatchTable, KeyedTable, days_of
 from rainspark.sources.tables import write_table
@@ -57,7 +57,7 @@ class CurrentHistory:
         """The current rows, with packed bins."""
         return self.table.read()
 
-    def _set_aside(self, rows: DataFrame, source: str, id_column: str) -> None:
+    def _quarantine_unkeyed(self, rows: DataFrame, source: str, id_column: str) -> None:
         named = {"source": F.lit(source), "source_id": F.col(id_column)}
         unkeyed = unkeyed_rows(rows).withColumns(named)
         self.quarantine.append(unkeyed.dropDuplicates(self.quarantine.key))
@@ -66,18 +66,19 @@ class CurrentHistory:
         """Take over the greatest `row_id` of each key, unless the store is in use already."""
         if not self.table.exists():
             packed = pack_bins(observations)
-            self._set_aside(packed, "history", "row_id")
+            self._quarantine_unkeyed(packed, "history", "row_id")
             latest = latest_versions(packed, "row_id")
             self.table.append(latest.withColumn("origin", F.lit("history")))
 
     def upsert(self, batch: DataFrame) -> None:
-        """Let each key's greatest `msg_id` replace the stored row, unless that one is as new.
+        """Let each key's greatest `msg_id` replace the stored row, unless that one is newer.
 
-        Only changed rows are written, so applying a batch again changes nothing. The batch is
+        Only the batch's rows are written, and applying it again changes nothing. The batch is
         read three times, so store it first if it is costly to compute.
         """
+        require_columns(batch, ["msg_id", *READING_KEY], "correcting the history")
         batch = pack_bins(batch)
-        self._set_aside(batch, "batch", "msg_id")
+        self._quarantine_unkeyed(batch, "batch", "msg_id")
         latest = latest_versions(batch, "msg_id").withColumn("origin", F.lit("batch"))
         if self.table.exists():
             stored = self.table.read(days_of(batch))
@@ -85,7 +86,7 @@ class CurrentHistory:
             known = stored.selectExpr(*READING_KEY, "origin as _origin", f"{stored_id} as _msg_id")
             latest = (
                 look_up(latest, known, READING_KEY)
-                .where("_msg_id is null or msg_id > _msg_id")
+                .where("_msg_id is null or msg_id >= _msg_id")
                 .withColumn("origin", F.expr("if(_origin in ('history', 'both'), 'both', origin)"))
                 .drop("_origin", "_msg_id")
             )

@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rainspark.functions.clock import utc_day
+from rainspark.functions.values import quoted
 from rainspark.operators.joins import look_up
 from rainspark.operators.layout import unite
 from rainspark.sources.storage import Location, literal_path
 
 DELETED = "_deleted"
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 Days = Collection[date | None]
 
@@ -73,20 +75,25 @@ class BatchTable:
         """The rows of these folders, with the folder's name in the column `batch`."""
         if not batches:
             raise FileNotFoundError(f"there is no stored table at {self.path}")
+        if days is not None and not self._day_of:
+            raise ValueError(f"{self.path} is not divided by day")
         schema = self._schema(batches[-1]).add("batch", T.StringType())
-        if self._day_of:
-            schema = schema.add("day", T.DateType())
-        folders = [literal_path(f"{self.path}/batch={batch.name}") for batch in batches]
-        rows = self._spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-        if not self._day_of:
-            return rows
+        folders = [f"{self.path}/batch={batch.name}" for batch in batches]
         if days is not None:
-            day = F.col("day")
-            rows = rows.where(day.isin(*filter(None, days)) | (day.isNull() & F.lit(None in days)))
-        return rows.drop("day")
+            wanted = {f"day={day or _NO_DAY}" for day in days}
+            folders = [
+                f"{folder}/{name}"
+                for folder in folders
+                for name in sorted(wanted.intersection(Location(self._spark, folder).names()))
+            ]
+        reader = self._spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*map(literal_path, folders)).select(*map(quoted, schema.names))
 
     def _commit(self, rows: DataFrame, first: int, last: int, extends: Sequence[_Batch]) -> None:
         """Write a folder, then its marker with the columns of `extends` and of the new rows."""
+        for name in ("batch", "day") if self._day_of else ("batch",):
+            if name in rows.columns:
+                raise ValueError(f"{self.path} uses the column name {name!r} for its folders")
         types = {f.name: f.dataType for f in self._schema(extends[-1])} if extends else {}
         for new in rows.schema:
             known = types.setdefault(new.name, new.dataType)

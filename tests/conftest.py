@@ -17,7 +17,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.master": "local[4]",
         "spark.driver.memory": "2g",
-        "spark.buffer.pageSize": "2m",
+        "spark.buffer.pageSize": "2040k",
         "spark.sql.shuffle.partitions": "4",
         # A zone that is not a whole hour from UTC exposes any use of the session's zone.
         "spark.sql.session.timeZone": "Asia/Kolkata",

@@ -57,12 +57,13 @@ def test_the_newest_message_replaces_the_whole_row(spark, tmp_path):
     store.start_from(history(spark, *({"device": d, "time": t, "tair": 9.0} for d, t in keys)))
     corrected = ((5, "a", at(), 1.0), (6, "a", at(), None))
     new = batch(spark, *corrected, (7, "c", at(), 3.0), (8, "c", None, 4.0))
-    for delivered in (new, new, batch(spark, (4, "a", at(), 0.0), (9, "c", at(), 5.0))):
+    stale_and_redelivered = batch(spark, (4, "a", at(), 0.0), (7, "c", at(), 5.0))
+    for delivered in (new, new, stale_and_redelivered):
         store.upsert(delivered)
     current = store.read().select("device", "row_id", "msg_id", "origin", "tair")
     assert sorted(map(tuple, current.collect())) == [
         ("a", None, 6, "both", None),
         ("b", 2, None, "history", 9.0),
-        ("c", None, 9, "batch", 5.0),
+        ("c", None, 7, "batch", 5.0),
     ]
     assert values(store.quarantine.read(), "source_id", "source_id") == [3, 8]

@@ -43,7 +43,7 @@ def test_a_write_that_stops_before_its_marker_changes_nothing(spark, tmp_path, m
     assert sum("batch=" in path for path in table.unused_paths()) == 3
 
 
-def test_reading_some_days_prunes_the_others(spark, tmp_path, capsys):
+def test_reading_some_days_does_not_even_list_the_others(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path / "odd name [1]"), day_of="time")
     table.append(small_table(spark, [], "id int, time timestamp"))
     assert table.read({None}).count() == 0
@@ -51,8 +51,7 @@ def test_reading_some_days_prunes_the_others(spark, tmp_path, capsys):
     table.append(small_table(spark, rows, "id int, time timestamp"))
     assert values(table.read({date(2023, 1, 6), None}), "id", "id") == [2, 3]
     assert table.read(set()).count() == 0
-    table.read({date(2023, 1, 5)}).explain("formatted")
-    assert "PartitionFilters" in capsys.readouterr().out
+    assert len(table.read({date(2023, 1, 5), date(2024, 1, 1)}).inputFiles()) == 1
 
 
 def test_later_batches_replace_and_delete_keys(spark, tmp_path):
