@@ -12,7 +12,8 @@ from collections import ChainMap
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from rainspark.functions import bins
 from rainspark.functions.energy import LOWER_ENERGIES, MIDDLE_ENERGIES, energy_to_bin
@@ -73,6 +74,16 @@ def add_bin_features(frame: DataFrame, *groups: BinFeatures) -> DataFrame:
     return frame.drop(*(name for name in (*cleaned, *measured, *derived) if name.startswith("_")))
 
 
+def where_computed(frame: DataFrame, condition: Column) -> DataFrame:
+    """Filter on many bin features, after they have been computed.
+
+    Spark would move a plain filter below the features by copying their long expressions into it,
+    which takes minutes to plan. Generating one row or none is a filter that stays where it is.
+    """
+    once_or_never = F.explode(F.when(condition, F.array(F.lit(0))))
+    return frame.withColumn("_kept", once_or_never).drop("_kept")
+
+
 def drop_energy(name: str, weights: Sequence[float] = LOWER_ENERGIES) -> BinFeatures:
     """The energy heard: drops weighted by bin, skipping missing bins, and 0 without any."""
     total = bins.bin_sum(bins.weighted(finite_bins("dsd"), weights))

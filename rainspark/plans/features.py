@@ -159,7 +159,8 @@ def model_inputs(
         table = observations.withColumns({name: parse_number(name) for name in texts})
     else:
         table = add_features(observations, features, rh_unit=rh_unit)
-    return table.select(*key_columns(observations), *features).where(all_finite(features))
+    inputs = table.select(*key_columns(observations), *features)
+    return acoustics.where_computed(inputs, all_finite(features))
 
 
 def feature_gaps(observations: DataFrame, features: Sequence[str] = SCORING_FEATURES) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rainspark.operators.joins import look_up
+from rainspark.plans.features import model_inputs
 from rainspark.queries import features, health, history
 from rainspark.session import CHECKPOINT_SETTING, scratch_path, shared_folder
 
@@ -46,6 +47,13 @@ def test_features_read_only_their_own_bins_and_shuffle_nothing(spark, fleet, pla
     assert "dsd0" not in plan and "Exchange" not in plan
 
 
+def test_dropping_incomplete_rows_does_not_copy_the_features(spark, fleet, plan_of):
+    inputs = model_inputs(history.load_history(spark, fleet), ["dsd_kurtosis", "fft_peak_count"])
+    plan = plan_of(inputs.where("row_id > 5"))
+    assert "GreaterThan(row_id,5)" in plan
+    assert not any("dsd0" in line for line in plan.splitlines() if line.startswith("Condition"))
+
+
 def test_the_study_period_reaches_the_scan(spark, fleet, plan_of):
     assert "GreaterThanOrEqual(time" in plan_of(health.study_readings(spark, fleet))
 
