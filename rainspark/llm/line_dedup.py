@@ -104,7 +104,7 @@ def _tokens(line: Column, rarity: Column) -> Column:
 
         return F.transform(hashes, token)
 
-    # A lambda may not hold a subquery, so the table enters as the argument of an outer one.
+    # Used just once, the table is inlined as one shared value rather than copied into every row.
     return F.sort_array(F.array_distinct(F.transform(F.array(rarity), ranked)[0]))
 
 
@@ -135,8 +135,8 @@ def _bitmap(tokens: Column, least: Fraction) -> Column:
 def _describe_lines(texts: DataFrame, rarity: Column, least: Fraction) -> DataFrame:
     """Per line with words: its place, a 128-bit digest of its set, and what the filters need."""
     split = F.posexplode(F.split(_plain(F.col("text"), "\t\r"), "\n")).alias("line_no", "line")
-    lines = texts.select(*_ROW, split).where(F.trim("line") != "")
-    lines = lines.select(*_ROW, "line_no", _tokens(F.col("line"), rarity).alias("tokens"))
+    lines = texts.select(*_ROW, split).where(F.trim("line") != "").withColumn("rarity", rarity)
+    lines = lines.select(*_ROW, "line_no", _tokens(F.col("line"), F.col("rarity")).alias("tokens"))
     tokens, size = F.col("tokens"), F.size("tokens").cast("long")
     spare = F.floor(size * (least.denominator - least.numerator) / least.denominator)
     # Half a hash will do as a join key: a collision only brings a candidate more.
