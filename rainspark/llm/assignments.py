@@ -35,7 +35,7 @@ _BINDING = re.compile(
 )
 _TERM = re.compile(
     r"""[bfru]{0,2}(?P<quote>"{3}|'{3}|["'`])(?P<string>(?:\\.|(?!(?P=quote))[^\\\n])*+)(?P=quote)
-    | (?P<bare>(?:\$\{\w++\}|[^\s"'`,;&<>(){}\[\]])++)(?![(\[])""",
+    | (?P<bare>(?:\$\{\w++\}|[^\s"'`,;&<>(){}\[\]])++)(?P<call>[(\[])?""",
     re.VERBOSE,
 )
 _JOINER = re.compile(r"""[ \t]*+(?:\+|\|\||\.\.?(?=[ \t]*+["'$]))\s*+|[ \t]*+(?=["'])""")
@@ -143,6 +143,8 @@ def _read_expression(
     """Add the concatenated terms from `position` on to `value`, and return where they end."""
     while term := _TERM.match(text, position):
         position = term.end()
+        if term["call"]:
+            break
         if term["quote"]:
             _read_string(text, *term.span("string"), value, constants)
         elif (word := term["bare"].rstrip(".:")) in constants:
