@@ -14,7 +14,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainspark.llm.steps import store, stores_result, whole_text
+from rainspark.llm.steps import narrowed_to, store, stores_result, whole_text
 
 # A bitmap tells lines apart only while it has more bits than they may differ in. So pairs are
 # divided by the words in their longer line: (64-bit bitmap words, fewest words, most words).
@@ -219,7 +219,7 @@ def _verified_repeats(suspects: DataFrame, texts: DataFrame, least: Fraction) ->
 def _words_at(places: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = places.groupBy(*_ROW).agg(F.collect_set("line_no").alias("wanted"))
     split = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
-    lines = texts.join(wanted, _ROW).select(*_ROW, "wanted", split)
+    lines = narrowed_to(texts, places, "doc_id").join(wanted, _ROW).select(*_ROW, "wanted", split)
     words = F.array_distinct(F.array_remove(F.split(_plain(F.col("line"), "\t\r"), " "), ""))
     return (
         lines.where(F.array_contains("wanted", F.col("line_no")))

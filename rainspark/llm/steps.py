@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rainspark.session import scratch_path, scratch_scope
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_MOST_FILTER_WORDS = 1 << 20
 
 
 def whole_text(column: str | Column = "text") -> Column:
@@ -56,6 +57,22 @@ def bounded_sample(frame: DataFrame, key: Column, total: int, most: int) -> Data
     return frame.where(lot < most).orderBy(lot, key).limit(most)
 
 
+def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop most rows whose `key` is not in the stored table `wanted`, without a shuffle.
+
+    The keys are hashed into a bit set of at most `_MOST_FILTER_WORDS`, which every task receives.
+    No wanted row is lost, and the join that follows removes the others.
+    """
+    words = min(wanted.count() // 4 + 1, _MOST_FILTER_WORDS)
+    slot = f"pmod(xxhash64({key}), {64 * words})"
+    marks = wanted.selectExpr(f"{slot} div 64 as word", f"shiftleft(1L, int({slot} % 64)) as bits")
+    blank = wanted.sparkSession.range(words).selectExpr("id", "0L")
+    by_word = marks.union(blank).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    bit_set = by_word.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"]).scalar()
+    word = F.get(bit_set, F.expr(f"int({slot} div 64)"))
+    return rows.where(F.bit_get(word, F.expr(f"int({slot} % 64)")) == 1)
+
+
 def deal_into_tiles(rows: DataFrame, group: str, member: str, block_rows: int) -> DataFrame:
     """Cut the comparison of each group's two sides into tiles of bounded size.
 
