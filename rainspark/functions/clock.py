@@ -1,7 +1,9 @@
 """Time arithmetic in UTC. Nothing here depends on the session's time zone."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
+from itertools import accumulate
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -54,6 +56,23 @@ def seconds_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     return (F.unix_micros(later) - F.unix_micros(earlier)) / 1e6
 
 
+def near_any(time: ColumnOrName, spans: Iterable[tuple[int, int]], most: int = 32) -> Column:
+    """A condition for scans that holds in each span, given by its first and last microsecond.
+
+    Scans evaluate only short conditions, so beyond `most` spans the narrowest gaps between them
+    are included too. Use it to skip data, and decide by an exact test.
+    """
+    ordered = sorted(spans)
+    reaches = list(accumulate((last for _, last in ordered), max))
+    gaps = [(ordered[i][0] - reaches[i - 1], i) for i in range(1, len(ordered))]
+    breaks = sorted(i for width, i in sorted(gaps, reverse=True)[: most - 1] if width > 1)
+    condition = F.lit(False)
+    for start, stop in zip([0, *breaks], [*breaks, len(ordered)], strict=True) if ordered else ():
+        ends = (F.timestamp_micros(F.lit(end)) for end in (ordered[start][0], reaches[stop - 1]))
+        condition |= column(time).between(*ends)
+    return condition
+
+
 def parse_time(text: ColumnOrName, strict: bool = False) -> Column:
     """Read an ISO 8601 date-time, which is in UTC unless it carries an offset.
 

@@ -2,11 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rainspark.functions.clock import shifted
+from rainspark.functions.clock import micros, near_any, shifted
 from rainspark.functions.values import quoted
 from rainspark.operators.joins import without_null_keys
 from rainspark.operators.layout import unite
@@ -32,8 +34,9 @@ def with_latest_matches(
     before the left row's up to the same instant. Ties go to the greatest values, compared in
     column order with null lowest. A null in `by` or `on` matches nothing.
 
-    All tables are laid on one timeline and shuffled once, so the work is linear however dense
-    the feeds are. The input partition salts the order, which splits even a single hot instant.
+    All tables are laid on one timeline, scanned and shuffled once, so the work is linear however
+    dense the feeds are. The input partition salts the order, which splits even a single hot
+    instant. Spark moves no filter below that salt, so filter the inputs and not the result.
     """
     if tolerance < timedelta(0):
         raise ValueError("the tolerance of an as-of join cannot be negative")
@@ -46,7 +49,15 @@ def with_latest_matches(
     ranges = find_ranges(timeline, by, [on, _IS_LEFT, _SALT])
     timeline = timeline.withColumn(RANGE, ranges.index(on, _IS_LEFT, _SALT))
     if ranges.cut_count:
-        timeline = unite([timeline, _carry_over(candidates, list(rights), ranges, on, tolerance)])
+        # A candidate that reaches across just one cut is copied to the other side.
+        first, last = _reach(ranges, on, tolerance)
+        timeline = timeline.withColumn("_last", F.when(~F.col(_IS_LEFT), last))
+        crosses = (F.col(RANGE) < F.col("_last")) & (first + 1 == F.col("_last"))
+        served = F.when(crosses, F.array(RANGE, "_last")).otherwise(F.array(RANGE))
+        timeline = timeline.withColumn(RANGE, F.explode(served)).drop("_last")
+    if (crowded := _before_crowded_cuts(ranges, on, tolerance)) is not None:
+        carried = _carry_over(candidates.where(crowded), list(rights), ranges, on, tolerance)
+        timeline = unite([timeline, carried])
 
     so_far = (
         Window.partitionBy(*by, RANGE)
@@ -72,23 +83,48 @@ def _as_candidates(right: DataFrame, name: str, by: Sequence[str], on: str) -> D
     )
 
 
+def _reach(ranges: Ranges, on: str, tolerance: timedelta) -> tuple[Column, Column]:
+    """The first and the last range of the stretch of time that a candidate can serve."""
+    lowest_salt, highest_salt = F.lit(-1), F.lit(None).cast("int")
+    first = ranges.index(on, F.lit(False), lowest_salt)
+    return first, ranges.index(shifted(on, tolerance), F.lit(True), highest_salt)
+
+
+def _before_crowded_cuts(ranges: Ranges, on: str, tolerance: timedelta) -> Column | None:
+    """A filter for the scans that keeps all candidates which reach across several cuts, if any."""
+    instants = [
+        (series, np.datetime64(time.removesuffix("Z"), "us").astype(np.int64).item())
+        for series, (time, *_) in ranges.cut_keys
+        if time is not None and None not in series
+    ]
+    reach = micros(tolerance)
+    crowded = {
+        (series, instant)
+        for (series, instant), (next_series, next_instant) in pairwise(instants)
+        if series == next_series and next_instant - instant <= reach
+    }
+    if not crowded:
+        return None
+    condition = near_any(on, ((instant - reach, instant) for _, instant in crowded))
+    for place, name in enumerate(ranges.by):
+        condition &= F.col(name).isin({series[place] for series, _ in crowded})
+    return condition
+
+
 def _carry_over(
     candidates: DataFrame, names: Sequence[str], ranges: Ranges, on: str, tolerance: timedelta
 ) -> DataFrame:
-    """Give each range one row with the best candidates from just before it.
+    """Where rows are so dense that copies would multiply, give each range just the best ones.
 
     Only candidates within the tolerance of a cut take part. Those of one range serve the later
     ranges that they reach, until the next such range takes over. The rows have no time of their
     own, so they sort first.
     """
-    lowest_salt, highest_salt = F.lit(-1), F.lit(None).cast("int")
-    first = ranges.index(on, F.lit(False), lowest_salt)
-    last = ranges.index(shifted(on, tolerance), F.lit(True), highest_salt)
+    first, last = _reach(ranges, on, tolerance)
     in_order = Window.partitionBy(*ranges.by).orderBy("_first")
     served = F.explode(F.sequence(F.col("_first") + 1, F.col("_last"))).alias(RANGE)
     return (
-        candidates.where(ranges.is_split)
-        .withColumns({"_first": first, "_last": last})
+        candidates.withColumns({"_first": first, "_last": last})
         .where("_first < _last")
         .groupBy(*ranges.by, "_first")
         .agg(*(F.max(name).alias(name) for name in (*names, "_last")))

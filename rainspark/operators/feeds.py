@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainspark.functions.clock import seconds_between, utc_day
+from rainspark.functions.clock import Period, seconds_between, utc_day
 from rainspark.operators.asof import DEFAULT_TOLERANCE, asof_join, with_latest_matches
 from rainspark.operators.joins import without_null_keys
 from rainspark.operators.layout import fill_absent_bins, nan_to_null, pack_bins
@@ -21,6 +21,8 @@ def merge_feeds(
     internal: DataFrame,
     by: Sequence[str] = ("device",),
     tolerance: timedelta = DEFAULT_TOLERANCE,
+    devices: Sequence[str] | None = None,
+    period: Period | None = None,
 ) -> DataFrame:
     """Give each weather reading the latest sound record and internal humidity from before it.
 
@@ -28,7 +30,17 @@ def merge_feeds(
     instant are decided by the greatest `msg_id`, or without ids by the greatest values. With an
     empty `by` the feeds are one series each. A column that all three have and that is no key
     comes back three times, as in `device_x`, `device_y` and `device`.
+
+    `devices` and `period` choose what is merged, by filters that reach the scans. Records from
+    just before the period still serve its first readings.
     """
+    if devices is not None:
+        chosen = F.col("device").isin(list(devices))
+        calibrated, dsd_raw, internal = (f.where(chosen) for f in (calibrated, dsd_raw, internal))
+    if period is not None:
+        in_reach = Period(period.start - tolerance, period.end).contains()
+        calibrated = calibrated.where(period.contains())
+        dsd_raw, internal = dsd_raw.where(in_reach), internal.where(in_reach)
 
     def id_first(feed: DataFrame, name: str) -> DataFrame:
         if "msg_id" not in feed.columns:

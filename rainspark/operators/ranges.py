@@ -5,6 +5,7 @@ the problem to the busiest bucket. So series are cut at quantiles of a small sam
 windows run over `(device, range)`. The sample decides where work happens, never its result.
 """
 
+import json
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -36,6 +37,12 @@ def _series_of(key: Column, by: Sequence[str]) -> list[Column]:
     return [key[f"_{i}"] for i in range(len(by))]
 
 
+def _key_values(key_json: str, series_size: int, order_size: int) -> tuple[tuple, tuple]:
+    fields = json.loads(key_json)
+    parts = tuple(fields.get(f"_{i}") for i in range(series_size + 2 * order_size))
+    return parts[:series_size], parts[series_size + 1 :: 2]
+
+
 def _series_hash(series: Sequence[ColumnOrName]) -> Column:
     return F.xxhash64(F.lit(0), *series)
 
@@ -44,15 +51,21 @@ def _series_hash(series: Sequence[ColumnOrName]) -> Column:
 class Ranges:
     """Consecutive ranges of an order. Range `i` ends just before the `i`-th cut, counted from 0.
 
-    Every cut is the key of a real row, so no range that starts at a cut is empty.
+    Every cut is the key of a real row, so no range that starts at a cut is empty. `cut_keys` has
+    each cut's series and order values as JSON gives them, so with times as ISO 8601 text.
     """
 
     by: Sequence[str]
     cuts: Column
-    cut_count: int
+    cut_keys: Sequence[tuple[tuple, tuple]]
     is_split: Column
     key_type: str
 
+    @property
+    def cut_count(self) -> int:
+        """The number of cuts."""
+        return len(self.cut_keys)
+
     def index(self, *order: ColumnOrName) -> Column:
         """The range of a row with these order values, found by bisection; 0 in whole series."""
         if not self.cut_count:
@@ -101,7 +114,7 @@ def find_ranges(frame: DataFrame, by: Sequence[str], order: Sequence[str]) -> Ra
     return Ranges(
         by=by,
         cuts=F.from_json(F.lit(f"[{','.join(cuts)}]"), f"array<{key_type}>", EXACT_TIMES),
-        cut_count=len(cuts),
+        cut_keys=[_key_values(key, len(by), len(order)) for key in cuts],
         is_split=_series_hash(by).isin(split),
         key_type=key_type,
     )
