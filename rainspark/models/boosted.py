@@ -1,31 +1,36 @@
 """The rainfall model: gradient-boosted regression trees, fitted and applied with MLlib."""
 
 import logging
-import re
-from collections.abc import Sequence
+import math
+import uuid
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainspark.functions.values import all_finite
+from rainspark.models.plausibility import PlausibilityCurve
 from rainspark.schemas import require_columns
 from rainspark.session import materialize, small_table
-from rainspark.sources.storage import require_folder
-from rainspark.sources.tables import make_way
+from rainspark.sources.storage import Journal, Location
 
 _log = logging.getLogger(__name__)
 
 # Every tree level is a Spark job, so a task should have enough rows to be worth scheduling.
 _FEWEST_ROWS_PER_TASK = 5_000
 _MOST_ROWS_PER_TASK = 2_000_000
-# Under absolute loss MLlib moves a prediction by up to the learning rate per tree, in whatever
-# unit the label has, and steps of 0.1 mm/h only add noise to light rain. Labels are therefore
-# fitted in units of this share of their mean size.
-_STEP_SHARE_OF_LABEL = 0.05
+# MLlib fits its first tree by squared error, and under absolute loss each later one moves a
+# prediction by at most the learning rate. Trees are therefore fitted to asinh(label), in this unit.
+# That keeps every median, tames wild labels without dropping one, and makes a step proportional to
+# the rain, so that the later trees can reach any rate.
+_LABEL_UNIT = 0.1
 
 
 @dataclass(frozen=True)
@@ -73,51 +78,74 @@ COMPACT = Boosting(
 
 
 class RainModel:
-    """A fitted MLlib pipeline that knows its own features and predicts rain in the label's unit."""
+    """A fitted MLlib pipeline that knows its own features and predicts rain in the label's unit.
 
-    def __init__(self, spark: SparkSession, pipeline: PipelineModel):
+    `curve` is the plausibility curve behind the feature of that name, if the model uses it.
+    """
+
+    def __init__(
+        self, spark: SparkSession, pipeline: PipelineModel, curve: PlausibilityCurve | None = None
+    ):
         self._spark = spark
         self._pipeline = pipeline
-        self._assembler, self._trees, self._rescale = pipeline.stages
+        self._assembler, self._trees, _ = pipeline.stages
+        self.curve = curve
 
     @classmethod
     def fit(
-        cls, examples: DataFrame, features: Sequence[str], settings: Boosting = PRODUCTION
+        cls,
+        examples: DataFrame,
+        features: Sequence[str],
+        settings: Boosting = PRODUCTION,
+        curve: PlausibilityCurve | None = None,
     ) -> "RainModel":
         """Fit to complete rows with a `label`. They are read twice, so pass a stored table.
 
-        Rows are placed by content, so the same rows give the same model in any input order.
-        Without rows the model has no split and predicts 0.
+        Rows are placed by content, so the same rows give the same model in any input order and on
+        any cluster. Without rows the model has no split and predicts 0.
         """
         spark = examples.sparkSession
-        rows, label_size = examples.agg(F.count("*"), F.avg(F.abs("label"))).first()
+        rows = examples.count()
         if not rows:
             _log.warning("there are no training rows; the model will predict 0 everywhere")
             examples = spark.range(1).selectExpr(*(f"0D as {n}" for n in (*features, "label")))
             settings = Boosting(trees=1)
-        unit = float(f"{_STEP_SHARE_OF_LABEL * label_size:.2g}") if label_size else 1.0
 
-        cores = spark.sparkContext.defaultParallelism
-        tasks = max(1, min(cores, rows // _FEWEST_ROWS_PER_TASK), rows // _MOST_ROWS_PER_TASK)
+        tasks = max(1, math.isqrt(rows // _FEWEST_ROWS_PER_TASK), rows // _MOST_ROWS_PER_TASK)
         content = examples.columns
         placed = examples.repartition(tasks, *content).sortWithinPartitions(*content)
         assembler = VectorAssembler(
             inputCols=list(features), outputCol="_features", handleInvalid="keep"
         )
-        trees = settings.estimator().fit(materialize(_scaled(assembler, placed, unit)))
-        rescale = SQLTransformer(statement=f"SELECT *, _scaled * {unit!r}D AS _rain FROM __THIS__")
-        return cls(spark, PipelineModel([assembler, trees, rescale]))
+        label = (F.asinh("label") / _LABEL_UNIT).alias("label")
+        scaled = materialize(assembler.transform(placed).select("_features", label))
+        rescale = SQLTransformer(
+            statement=f"SELECT *, sinh(_scaled * {_LABEL_UNIT}D) AS _rain FROM __THIS__"
+        )
+        stages = [assembler, settings.estimator().fit(scaled), rescale]
+        return cls(spark, PipelineModel(stages), curve)
+
+    @staticmethod
+    def is_stored(spark: SparkSession, path: str) -> bool:
+        """Whether a model has been saved at this path."""
+        return _releases(spark, path).latest() is not None
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "RainModel":
-        """Load a stored model, with its features in the order of fitting."""
-        require_folder(spark, path)
-        return cls(spark, PipelineModel.load(path))
+        """Load the model that was saved last, with its features in the order of fitting."""
+        release = _releases(spark, path).latest()
+        if release is None:
+            raise FileNotFoundError(f"there is no stored model at {path}")
+        curve = None if release["curve"] is None else PlausibilityCurve(tuple(release["curve"]))
+        return cls(spark, PipelineModel.load(f"{path}/{release['folder']}"), curve)
 
     def save(self, path: str) -> None:
-        """Store the model in place of an older one, which is set aside."""
-        make_way(self._spark, path, own_names=["metadata", "stages"])
-        self._pipeline.save(path)
+        """Make this the model that `load` gives. Until it is written whole, the older one is."""
+        Location(self._spark, path).require_only(["release-*", "_releases"])
+        folder = f"release-{uuid.uuid4().hex}"
+        self._pipeline.save(f"{path}/{folder}")
+        rates = self.curve and self.curve.rates
+        _releases(self._spark, path).publish({"folder": folder, "curve": rates})
 
     @property
     def features(self) -> list[str]:
@@ -143,10 +171,39 @@ class RainModel:
 
     def errors_by_trees(self, examples: DataFrame) -> list[float]:
         """The mean absolute error on labelled rows after each tree, from one pass over them."""
-        unit = float(re.search(r"_scaled \* (\S+)D", self._rescale.getStatement())[1])
-        scaled = _scaled(self._assembler, examples, unit)
-        return [unit * error for error in self._trees.evaluateEachIteration(scaled, "absolute")]
+        steps = [
+            _leaf_values(tree) * weight * _LABEL_UNIT
+            for tree, weight in zip(self._trees.trees, self._trees.treeWeights, strict=True)
+        ]
+
+        def total_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals, rows = np.zeros(len(steps)), 0
+            for batch in batches:
+                leaves = batch["leaves"].flatten().to_numpy().reshape(-1, len(steps)).astype(int)
+                moves = [step[leaf] for step, leaf in zip(steps, leaves.T, strict=True)]
+                rain = np.sinh(np.cumsum(moves, axis=0))
+                totals += np.abs(rain - batch["label"].to_numpy()).sum(axis=1)
+                rows += len(batch)
+            trees = range(len(steps))
+            yield pa.record_batch({"tree": trees, "total": totals, "rows": [rows] * len(steps)})
+
+        traced = self._trees.transform(
+            self._assembler.transform(examples), {self._trees.leafCol: "_leaves"}
+        )
+        errors = (
+            traced.select("label", vector_to_array(F.col("_leaves")).alias("leaves"))
+            .mapInArrow(total_errors, "tree bigint, total double, rows bigint")
+            .groupBy("tree")
+            .agg(F.try_divide(F.sum("total"), F.sum("rows")))
+        )
+        return [error for _, error in sorted(errors.collect())]
+
+
+def _releases(spark: SparkSession, path: str) -> Journal:
+    return Journal(spark, f"{path}/_releases")
 
 
-def _scaled(assembler: VectorAssembler, examples: DataFrame, unit: float) -> DataFrame:
-    return assembler.transform(examples).select("_features", (F.col("label") / unit).alias("label"))
+def _leaf_values(tree: DecisionTreeRegressionModel) -> np.ndarray:
+    """A tree's predictions by leaf number. Its description is MLlib's only public view of them."""
+    lines = (line.strip().partition("Predict: ") for line in tree.toDebugString.splitlines())
+    return np.array([float(value) for _, is_leaf, value in lines if is_leaf])

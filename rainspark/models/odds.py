@@ -25,9 +25,9 @@ def ridge_logistic(
         step = np.linalg.solve(curvature + penalty * np.eye(len(coefficients)), gradient)
         length = np.abs(step).sum()
         if length < _SETTLED_STEP:
-            break
+            return coefficients
         coefficients -= step * np.log1p(length) / length
-    return coefficients
+    raise ArithmeticError(f"the logistic fit has not settled after {_MAX_STEPS} steps")
 
 
 def missed_rain_odds(patterns: DataFrame, penalty: float = 1.0) -> DataFrame:

@@ -8,13 +8,18 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainspark.functions.values import all_finite
-from rainspark.operators.humidity import PERCENT_LIMIT
+from rainspark.models.labels import TRAIN, rows_of, split_examples
+from rainspark.operators.humidity import DETECT, PERCENT_LIMIT, to_percent
 from rainspark.operators.profiles import QUANTILE_ACCURACY
+from rainspark.schemas import READING_KEY
 from rainspark.session import materialize
+from rainspark.sources.storage import Journal
+
+CURVE_FEATURE = "rh_plausibility_curve"
 
 
 def _within_scale(rh: str) -> Column:
@@ -42,18 +47,37 @@ class PlausibilityCurve:
                 F.count("*").alias("rows"),
             )
         )
-        if points.isEmpty():
+        least, greatest = points.agg(F.min("label"), F.max("label")).first()
+        if least is None:
             return cls(())
         rising = IsotonicRegression(weightCol="rows").fit(points)
         percents = np.arange(PERCENT_LIMIT + 1)
         rates = np.interp(percents, rising.boundaries.toArray(), rising.predictions.toArray())
-        return cls(tuple(rates.tolist()))
+        return cls(tuple(rates.clip(least, greatest).tolist()))
+
+    @classmethod
+    def learn(cls, observations: DataFrame, labels: DataFrame) -> "PlausibilityCurve":
+        """Check the humidity unit and `fit` on the training split; held-out hours play no part."""
+        humid = to_percent(observations.select(*READING_KEY, "rh"), {"rh": DETECT})
+        return cls.fit(rows_of(split_examples(humid, labels), TRAIN))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "PlausibilityCurve":
+        """Load the curve that was saved last."""
+        stored = Journal(spark, path).latest()
+        if stored is None:
+            raise FileNotFoundError(f"there is no stored curve at {path}")
+        return cls(tuple(stored["rates"]))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the curve, so that it can be applied where there are no labels."""
+        Journal(spark, path).publish({"rates": self.rates})
 
-    def add_to(self, observations: DataFrame, output: str = "rh_plausibility_curve") -> DataFrame:
+    def add_to(self, observations: DataFrame, output: str = CURVE_FEATURE) -> DataFrame:
         """Add the curve's value at each row's `rh`, in percent; null where that is missing."""
         rates = F.lit([*self.rates, *self.rates[-1:]]).cast("array<double>")
         humidity = _within_scale("rh")
         percent = F.floor(humidity).cast("int")
         below, above = F.get(rates, percent), F.get(rates, percent + 1)
-        rate = below + (above - below) * (humidity - percent)
+        rate = F.least(below + (above - below) * (humidity - percent), above)
         return observations.withColumn(output, F.when(all_finite(["rh"]), rate))

@@ -47,7 +47,7 @@ def non_negative_least_squares(gram: np.ndarray, target: np.ndarray) -> np.ndarr
     for _ in range(10 * len(target)):
         pull = np.where(free, -np.inf, target - gram @ weights)
         if pull.max() <= 1e-12 * np.abs(target).max():
-            break
+            return weights / scale
         free[pull.argmax()] = True
         while free.any():
             trial = np.zeros(len(target))
@@ -59,7 +59,7 @@ def non_negative_least_squares(gram: np.ndarray, target: np.ndarray) -> np.ndarr
             reach = weights[blocked] / (weights[blocked] - trial[blocked])
             weights = np.maximum(weights + reach.min() * (trial - weights), 0)
             free[blocked[reach.argmin()]] = False
-    return weights / scale
+    raise ArithmeticError("the least-squares fit keeps changing which weights are zero")
 
 
 def fit_dsd_weights(observations: DataFrame, labels: DataFrame) -> DataFrame:

@@ -9,14 +9,12 @@ from pyspark.sql import types as T
 
 from rainspark.functions.values import quoted
 from rainspark.schemas import BIN_COUNTS, BINS, require_columns
-from rainspark.session import keep_generated_code_compilable
 
 
 def bin_terms(frame: DataFrame, family: str) -> list[str]:
     """SQL terms for the bins of `dsd`, `fft` or `pft` as doubles, in either layout."""
     if family not in BINS:
         raise ValueError(f"unknown bin family {family!r}; choose from {', '.join(BINS)}")
-    keep_generated_code_compilable(frame.sparkSession)
     types = dict(frame.dtypes)
     if family in types:
         return [f"get({family}, {i})" for i in range(BIN_COUNTS[family])]
@@ -33,7 +31,6 @@ def _without_nan(field: T.StructField) -> str:
 
 def nan_to_null(frame: DataFrame) -> DataFrame:
     """Leave null as the only mark of a missing value. Infinities stay."""
-    keep_generated_code_compilable(frame.sparkSession)
     return frame.selectExpr(*map(_without_nan, frame.schema))
 
 

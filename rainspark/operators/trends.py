@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from rainspark.functions.values import finite, quoted
 from rainspark.operators.windows import with_recent_values
 from rainspark.schemas import require_columns
-from rainspark.session import keep_generated_code_compilable
 
 SLOPE_ROWS = 4
 SLOPE_SUFFIX = "_roc"
@@ -50,7 +49,6 @@ def add_rolling_slopes(
     if rows < 2:
         raise ValueError("a slope needs at least two rows")
     require_columns(frame, [*columns, *by, *order], "a rolling slope")
-    keep_generated_code_compilable(frame.sparkSession)
     values = {f"_value_{i}": finite(F.col(name).cast("double")) for i, name in enumerate(columns)}
     recent = {f"_recent{name}": name for name in values}
     in_series = F.expr(" and ".join(["true", *(f"{quoted(key)} is not null" for key in by)]))

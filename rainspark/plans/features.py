@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 
 from rainspark.functions.values import all_finite, finite, parse_number
+from rainspark.models.plausibility import CURVE_FEATURE, PlausibilityCurve
 from rainspark.operators import acoustics, humidity
 from rainspark.operators.trends import SLOPE_SUFFIX, add_rolling_slopes
 from rainspark.schemas import require_columns
@@ -13,6 +14,7 @@ FEATURE_GROUPS = {
     "weighted_dsd": (*acoustics.WEIGHTED_BINS, "weighted_dsd_sum"),
     "dew_point": ("dew_temp_difference", "dew_temp_ratio"),
     "precipitable_water": ("precipitable_water",),
+    CURVE_FEATURE: (CURVE_FEATURE,),
     "internal_rh": ("internal_rh_delta", "internal_rh_ratio"),
     "fft_stats": ("fft_skew", "fft_kurtosis", "fft_max"),
     "fft_integrals": ("fft_integral_low", "fft_integral_high"),
@@ -24,7 +26,7 @@ FEATURE_GROUPS = {
     "slp_slope": ("slp_roc",),
     "slopes": ("swdw_roc", "internal_rh_ratio_roc", "rh_roc"),
 }
-OFF_BY_DEFAULT = ("precipitable_water", "pft_summary", "slp_slope")
+OFF_BY_DEFAULT = ("precipitable_water", CURVE_FEATURE, "pft_summary", "slp_slope")
 
 # The model's inputs, in order: the ten of the training job and the sixteen of the scoring job.
 TRAINING_FEATURES = (
@@ -106,10 +108,13 @@ def row_columns(features: Sequence[str]) -> list[str]:
     return list(dict.fromkeys(name.removesuffix(SLOPE_SUFFIX) for name in features))
 
 
-def add_row_features(observations: DataFrame, features: Sequence[str]) -> DataFrame:
+def add_row_features(
+    observations: DataFrame, features: Sequence[str], curve: PlausibilityCurve | None = None
+) -> DataFrame:
     """Add the `row_columns` of the features. `rh` must be in percent. Works on streams too.
 
-    A feature may be a column of the table, such as `swdw`; it becomes null where not finite.
+    A feature may be a column of the table, such as `swdw`; it becomes null where not finite. The
+    plausibility feature is read off `curve`.
     """
     wanted = set(row_columns(features))
     stored = [name for name, kind in observations.dtypes if name in wanted and kind == "double"]
@@ -119,6 +124,10 @@ def add_row_features(observations: DataFrame, features: Sequence[str]) -> DataFr
     for group, add in _WEATHER_FEATURES.items():
         if not wanted.isdisjoint(FEATURE_GROUPS[group]):
             frame = add(frame)
+    if CURVE_FEATURE in wanted:
+        if curve is None:
+            raise ValueError(f"{CURVE_FEATURE} needs a curve, either learnt from labels or stored")
+        frame = curve.add_to(frame)
     require_columns(frame, row_columns(features), "deriving these features")
     return frame
 
@@ -128,13 +137,14 @@ def add_features(
     features: Sequence[str] = DEFAULT_FEATURES,
     by_device: bool = True,
     rh_unit: str = humidity.DETECT,
+    curve: PlausibilityCurve | None = None,
 ) -> DataFrame:
     """Check the humidity units, give `rh` in percent and add the features to every row.
 
     Row features come first, so the one shuffle, for the slopes, carries no bins that the caller
     does not keep. Without `by_device` the slopes treat the table as one series.
     """
-    frame = add_row_features(humidity.standardize_humidity(observations, rh_unit), features)
+    frame = add_row_features(humidity.standardize_humidity(observations, rh_unit), features, curve)
     trended = trended_columns(features)
     if not trended:
         return frame
@@ -148,6 +158,7 @@ def model_inputs(
     observations: DataFrame,
     features: Sequence[str] = TRAINING_FEATURES,
     rh_unit: str = humidity.DETECT,
+    curve: PlausibilityCurve | None = None,
 ) -> DataFrame:
     """Keys and features of the observations that have them all. Slopes see every row first.
 
@@ -158,7 +169,7 @@ def model_inputs(
         texts = [name for name in features if types[name] == "string"]
         table = observations.withColumns({name: parse_number(name) for name in texts})
     else:
-        table = add_features(observations, features, rh_unit=rh_unit)
+        table = add_features(observations, features, rh_unit=rh_unit, curve=curve)
     inputs = table.select(*key_columns(observations), *features)
     return acoustics.where_computed(inputs, all_finite(features))
 

@@ -56,17 +56,26 @@ def open_history(spark: SparkSession, store: str) -> History:
 
 
 def ingest_delivery(
-    spark: SparkSession, folder: str, store: str, extra_columns: Sequence[str] = ()
+    spark: SparkSession,
+    folder: str,
+    store: str,
+    extra_columns: Sequence[str] = (),
+    by: Sequence[str] = ("device",),
 ) -> Ingested:
     """Merge a delivery, add it to the store's history, and clean the result.
 
     The batch and its quarantine are kept under `<store>/deliveries/<folder's name>`. Running the
-    job again, or after a stop at any point, leaves the same history.
+    job again, or after a stop at any point, leaves the same history. With an empty `by` the feeds
+    are matched by time alone, and the history files each row under its weather reading's device.
     """
     target = f"{store}/deliveries/{Location(spark, folder).name}"
-    merged = merge_delivery(spark, folder, target, extra_columns)
+    merged = merge_delivery(spark, folder, target, extra_columns, by)
+    observations = merged.batch
+    if "device" not in by:
+        weather_only = observations.drop("device", "device_y")
+        observations = weather_only.withColumnRenamed("device_x", "device")
     history = open_history(spark, store)
-    history.append(merged.batch)
+    history.append(observations)
     stored = history.read()
     clean = clean_observations(stored).drop("copies")
     return Ingested(merged.batch, merged.quarantine, stored, clean, earliest_clean(stored))

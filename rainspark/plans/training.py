@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from rainspark.models.boosted import PRODUCTION, Boosting, RainModel
 from rainspark.models.labels import TRAIN, rows_of, split_examples
+from rainspark.models.plausibility import CURVE_FEATURE, PlausibilityCurve
 from rainspark.plans.features import TRAINING_FEATURES, model_inputs
 from rainspark.session import stage
-from rainspark.sources.storage import Location
 
 
 @dataclass(frozen=True)
@@ -33,10 +33,14 @@ class Trained:
 
 
 def prepare_examples(
-    observations: DataFrame, labels: DataFrame, features: Sequence[str] = TRAINING_FEATURES
+    observations: DataFrame,
+    labels: DataFrame,
+    features: Sequence[str] = TRAINING_FEATURES,
+    curve: PlausibilityCurve | None = None,
 ) -> DataFrame:
     """Derive, label and split the model inputs once, for the many passes of a fit."""
-    return stage(split_examples(model_inputs(observations, features), labels), "examples")
+    inputs = model_inputs(observations, features, curve=curve)
+    return stage(split_examples(inputs, labels), "examples")
 
 
 def train_rain_model(
@@ -48,12 +52,14 @@ def train_rain_model(
 ) -> Trained:
     """Fit on the training split and store the model with its feature list, replacing an older one.
 
-    An older model is never given up for one that had no rows to learn from.
+    An older model is never given up for one that had no rows to learn from. If the features include
+    the plausibility curve, that is learnt from the training split too and stored with the model.
     """
-    examples = prepare_examples(observations, labels, features)
+    curve = PlausibilityCurve.learn(observations, labels) if CURVE_FEATURE in features else None
+    examples = prepare_examples(observations, labels, features, curve)
     training = rows_of(examples, TRAIN)
-    if Location(observations.sparkSession, model_path).names() and training.isEmpty():
+    if RainModel.is_stored(observations.sparkSession, model_path) and training.isEmpty():
         raise ValueError(f"there are no training rows, so the model at {model_path} stays")
-    model = RainModel.fit(training, features, settings)
+    model = RainModel.fit(training, features, settings, curve)
     model.save(model_path)
     return Trained(model, model_path, examples)

@@ -67,6 +67,15 @@ TABLES = {
     "study_devices": T.StructType(_texts("device") + _fields(T.BooleanType(), "excluded")),
 }
 
+# Hand-made replacements for delivered lines that have no readable time.
+REPAIRS = T.StructType(
+    _fields(T.LongType(), "repair_id")
+    + _fields(T.TimestampType(), "submitted")
+    + _texts("path")
+    + _fields(T.LongType(), "line_no")
+    + _texts("line")
+)
+
 # A name has the same type in every table, so files without a schema can be typed by name.
 COLUMN_TYPES = {field.name: field.dataType for schema in TABLES.values() for field in schema}
 

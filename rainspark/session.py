@@ -17,14 +17,15 @@ from rainspark.sources.storage import temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_WIDE_ROW_SETTINGS = {
-    "spark.sql.codegen.hugeMethodLimit": "8000",
-    "spark.sql.codegen.maxFields": "29",
-}
 _DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.ui.enabled": "false",
+    # HotSpot only interprets methods above 8,000 bytes, which makes fused expressions over a
+    # hundred bins about eight times slower. These two give such operators short methods of their
+    # own. They change no result.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.maxFields": "29",
 }
 
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
@@ -36,17 +37,20 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
 
 
-def keep_generated_code_compilable(spark: SparkSession) -> None:
-    """Stop Spark from fusing per-bin arithmetic into methods too long for the JVM to compile.
-
-    HotSpot only interprets methods above 8,000 bytes, which makes expressions over a hundred
-    bins about eight times slower. With these settings an operator that reads a whole family of
-    bins gets generated code of its own, in short methods, while narrow stages stay fused. They
-    change no result, and values that the user has set stay.
-    """
-    for name, value in _WIDE_ROW_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -93,11 +97,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stage(frame: DataFrame, name: str) -> DataFrame:
+def stage(frame: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like `materialize`, but as Parquet: later steps prune its columns and know its size."""
     spark = frame.sparkSession
     path = scratch_path(spark, name)
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -1,10 +1,12 @@
 """Paths on any storage that the session can reach, through its own Hadoop settings."""
 
+import json
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from fnmatch import fnmatchcase
 
 from pyspark.sql import SparkSession
 
@@ -43,17 +45,22 @@ class Location:
         """The absolute path without scheme and host, unescaped."""
         return self._path.toUri().getPath()
 
-    def exists(self) -> bool:
-        """Whether there is a file or folder here."""
-        return self._files.exists(self._path)
+    def exists(self, name: str = ".") -> bool:
+        """Whether there is a file or folder here, or under this name in the folder."""
+        return self._files.exists(self._path_of(self._path, name))
 
     def is_folder(self) -> bool:
         """Whether there is a folder here."""
         return self.exists() and self._files.getFileStatus(self._path).isDirectory()
 
-    def names(self) -> list[str]:
-        """The names directly inside the folder; none if it is absent."""
-        entries = self._files.listStatus(self._path) if self.exists() else []
+    def size(self) -> int:
+        """The file's length in bytes."""
+        return self._files.getFileStatus(self._path).getLen()
+
+    def names(self, inner: str = ".") -> list[str]:
+        """The names directly inside the folder, or an `inner` one; none if it is absent."""
+        folder = self._path_of(self._path, inner)
+        entries = self._files.listStatus(folder) if self._files.exists(folder) else []
         return [entry.getPath().getName() for entry in entries]
 
     def read_text(self, name: str) -> str:
@@ -66,7 +73,7 @@ class Location:
 
     def publish_text(self, name: str, text: str) -> None:
         """Make a new small file appear in the folder whole, or not at all."""
-        draft = self._path_of(self._path, f"{name}.draft")
+        draft = self._path_of(self._path, f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
             stream.write(bytearray(text.encode()))
@@ -75,12 +82,67 @@ class Location:
         if not self._files.rename(draft, self._path_of(self._path, name)):
             raise OSError(f"could not publish {name} in {self.qualified}")
 
-    def set_aside(self) -> None:
-        """Free this path by moving what is there into the folder `_replaced` beside it."""
-        stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
-        kept = self._path_of(self._path.getParent(), f"_replaced/{self.name}-{stamp}")
-        if not (self._files.mkdirs(kept.getParent()) and self._files.rename(self._path, kept)):
-            raise OSError(f"could not set {self.qualified} aside")
+    def require_only(self, own_names: Sequence[str]) -> None:
+        """Refuse to replace what is here if it holds other names than these patterns."""
+        for name in self.names():
+            if not any(fnmatchcase(name, pattern) for pattern in own_names):
+                raise FileExistsError(f"will not replace {self.qualified}: it holds {name!r}")
+
+    @contextmanager
+    def replacement(self) -> Iterator[str]:
+        """Yield a new path to write to, which takes this one's place if the block ends well.
+
+        Until then the old contents stay readable; they are then kept in `_replaced` beside it.
+        """
+        beside = self._path.getParent()
+        draft = self._path_of(beside, f"{self.name}.draft-{uuid.uuid4().hex}")
+        try:
+            yield draft.toString()
+            if self.exists():
+                stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+                self._move(self._path, self._path_of(beside, f"_replaced/{self.name}-{stamp}"))
+        except BaseException:
+            self._files.delete(draft, True)
+            raise
+        self._move(draft, self._path)
+
+    def _move(self, source: object, target: object) -> None:
+        if not (self._files.mkdirs(target.getParent()) and self._files.rename(source, target)):
+            raise OSError(f"could not move {source} to {target}")
+
+
+class Journal:
+    """A folder of small numbered records, of which only the newest counts.
+
+    Records appear whole and are never changed. The newest is found by bisection and not by a
+    listing, so opening a journal stays quick however long it gets. It has one writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Location(spark, path)
+        self._known = 0
+
+    @staticmethod
+    def name_of(number: int) -> str:
+        """The file of a record. Records are numbered from 1 without gaps."""
+        return f"{number:010d}.json"
+
+    def _count(self) -> int:
+        stride = 1
+        while self._folder.exists(self.name_of(self._known + stride)):
+            self._known, stride = self._known + stride, stride * 2
+        while stride := stride // 2:
+            self._known += stride * self._folder.exists(self.name_of(self._known + stride))
+        return self._known
+
+    def latest(self) -> dict | None:
+        """The newest record, if there is any."""
+        count = self._count()
+        return json.loads(self._folder.read_text(self.name_of(count))) if count else None
+
+    def publish(self, record: dict) -> None:
+        """Add the next record."""
+        self._folder.publish_text(self.name_of(self._count() + 1), json.dumps(record))
 
 
 def require_folder(spark: SparkSession, path: str) -> Location:

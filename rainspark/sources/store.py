@@ -1,34 +1,38 @@
 """Parquet tables that a stopped job cannot leave half written.
 
-Each write goes to a new folder and counts only once a small marker for it exists::
+Each write goes to a new folder and counts only once the table's journal names it::
 
     history/batch=00000000-00000000-<id>/day=2023-01-05/part-...parquet
     history/batch=00000001-00000001-<id>/...
-    history/_complete/00000001-00000001-<id>.json
+    history/_journal/0000000002.json
 
-The two numbers are the first and last batch that a folder stands for, so a replacement or a
-compaction hides older folders just by spanning them. Nothing is overwritten or deleted, and
-readers of an older state can finish. A table has one writer at a time.
+The two numbers are the first and last batch that a folder stands for. The newest journal record
+lists the live folders, so a replacement or a compaction hides older ones just by leaving them out.
+Nothing is overwritten or deleted, and readers of an older state can finish. A table has one writer
+at a time.
 """
 
-import json
 import uuid
-from collections.abc import Collection, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Sequence
 from datetime import date
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rainspark.functions.clock import utc_day
-from rainspark.functions.values import quoted
+from rainspark.functions.clock import HOUR, micros, near_any, slot_number, utc_day
+from rainspark.functions.values import ColumnOrName, quoted
 from rainspark.operators.joins import look_up
 from rainspark.operators.layout import unite
-from rainspark.sources.storage import Location, literal_path
+from rainspark.sources.storage import Journal, Location, literal_path
 
 DELETED = "_deleted"
-_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+DEVICE_BUCKETS = 16
+_NO_DAY = "day=__HIVE_DEFAULT_PARTITION__"
+_LAST_HOUR = 2**63 // micros(HOUR) - 1
 
 Days = Collection[date | None]
 
@@ -40,61 +44,127 @@ class _Batch(NamedTuple):
 
     @property
     def name(self) -> str:
-        return f"{self.first:08d}-{self.last:08d}-{self.token}"
+        return f"batch={self.first:08d}-{self.last:08d}-{self.token}"
 
 
-def days_of(frame: DataFrame, day: Column | None = None) -> set[date | None]:
+def days_of(frame: DataFrame) -> set[date | None]:
     """The distinct UTC days of a table's `time`. The calendar bounds them, not the data."""
-    return {row[0] for row in frame.select(utc_day() if day is None else day).distinct().collect()}
+    return {row[0] for row in frame.select(utc_day()).distinct().collect()}
+
+
+def device_bucket() -> Column:
+    """The bucket in which a table that is divided by device keeps the row."""
+    return F.pmod(F.hash("device"), F.lit(DEVICE_BUCKETS))
+
+
+class Footprint:
+    """The device buckets and hours that some rows concern, each row from `start` to `end`.
+
+    An `end` of None leaves the end open. The calendar bounds a footprint's size, not the data.
+    """
+
+    def __init__(
+        self, rows: DataFrame, start: ColumnOrName = "time", end: ColumnOrName | None = "time"
+    ):
+        last = F.lit(_LAST_HOUR) if end is None else slot_number(end, HOUR)
+        stretches = rows.groupBy(device_bucket(), slot_number(start, HOUR)).agg(F.max(last))
+        self.buckets: set[int] = set()
+        self._untimed: set[int] = set()
+        self._hours: set[tuple[int, int]] = set()
+        self._days: defaultdict[tuple[int, int], set[int]] = defaultdict(set)
+        for bucket, first_hour, last_hour in stretches.collect():
+            self.buckets.add(bucket)
+            if first_hour is None:
+                self._untimed.add(bucket)
+            else:
+                self._hours.add((first_hour, last_hour))
+                self._days[first_hour // 24, last_hour // 24].add(bucket)
+
+    def buckets_in(self, day_folder: str) -> set[int]:
+        """The buckets concerned on the day that a folder is named for."""
+        if day_folder == _NO_DAY:
+            return self._untimed
+        day = np.datetime64(day_folder.removeprefix("day="), "D").astype(np.int64)
+        concerned = (own for (first, last), own in self._days.items() if first <= day <= last)
+        return set().union(*concerned)
+
+    def covers(self, time: str) -> Column:
+        """A condition by which scans skip most other hours."""
+        hour = micros(HOUR)
+        spans = ((first * hour, (last + 1) * hour - 1) for first, last in self._hours)
+        timed = near_any(time, spans)
+        return timed | F.isnull(time) if self._untimed else timed
 
 
 class BatchTable:
-    """A table that changes by whole batches, divided by the UTC day of `day_of` if it is given."""
+    """A table that changes by whole batches.
+
+    It is divided by the UTC day of `day_of` if that is given, and with `by_device` into buckets of
+    devices. Files are in time order, so that a scan for some hours skips the others.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, day_of: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, day_of: str | None = None, by_device: bool = False
+    ):
         self.path = path.rstrip("/")
         self._spark = spark
         self._day_of = day_of
-        self._markers = Location(spark, f"{self.path}/_complete")
+        self._by_device = by_device
+        self._root = Location(spark, self.path)
+        self._journal = Journal(spark, f"{self.path}/_journal")
 
     def _live(self) -> list[_Batch]:
-        """The complete folders that no other one spans, oldest first."""
-        names = [name for name in self._markers.names() if name.endswith(".json")]
-        parts = (name.removesuffix(".json").split("-") for name in names)
-        complete = [_Batch(int(first), int(last), token) for first, last, token in parts]
-        live: list[_Batch] = []
-        for batch in sorted(complete, key=lambda b: (-b.last, b.first, b.token)):
-            if not live or batch.last < live[0].first:
-                live.insert(0, batch)
-        return live
-
-    def _schema(self, batch: _Batch) -> T.StructType:
-        return T.StructType.fromJson(json.loads(self._markers.read_text(f"{batch.name}.json")))
-
-    def _scan(self, batches: Sequence[_Batch], days: Days | None = None) -> DataFrame:
+        """The folders that make up the table, oldest first."""
+        record = self._journal.latest()
+        return [_Batch(*batch) for batch in record["batches"]] if record else []
+
+    def _schema(self) -> T.StructType:
+        record = self._journal.latest()
+        return T.StructType.fromJson(record["schema"]) if record else T.StructType()
+
+    def _folders(self, batch: _Batch, part: Days | Footprint | None) -> Iterator[str]:
+        """The folders of a batch that hold this part of the table. No others are listed."""
+
+        def present(folder: str, names: set[str]) -> Iterator[str]:
+            found = names.intersection(self._root.names(folder)) if names else ()
+            return (f"{folder}/{name}" for name in sorted(found))
+
+        if part is None:
+            yield batch.name
+        elif not isinstance(part, Footprint):
+            if not self._day_of:
+                raise ValueError(f"{self.path} is not divided by day")
+            yield from present(batch.name, {f"day={day}" if day else _NO_DAY for day in part})
+        elif not self._by_device:
+            raise ValueError(f"{self.path} is not divided by device")
+        elif not self._day_of:
+            yield from present(batch.name, {f"bucket={bucket}" for bucket in part.buckets})
+        else:
+            for day in (name for name in self._root.names(batch.name) if name.startswith("day=")):
+                buckets = {f"bucket={bucket}" for bucket in part.buckets_in(day)}
+                yield from present(f"{batch.name}/{day}", buckets)
+
+    def _scan(self, batches: Sequence[_Batch], part: Days | Footprint | None = None) -> DataFrame:
         """The rows of these folders, with the folder's name in the column `batch`."""
         if not batches:
             raise FileNotFoundError(f"there is no stored table at {self.path}")
-        if days is not None and not self._day_of:
-            raise ValueError(f"{self.path} is not divided by day")
-        schema = self._schema(batches[-1]).add("batch", T.StringType())
-        folders = [f"{self.path}/batch={batch.name}" for batch in batches]
-        if days is not None:
-            wanted = {f"day={day or _NO_DAY}" for day in days}
-            folders = [
-                f"{folder}/{name}"
-                for folder in folders
-                for name in sorted(wanted.intersection(Location(self._spark, folder).names()))
-            ]
+        schema = self._schema().add("batch", T.StringType())
+        names = (name for batch in batches for name in self._folders(batch, part))
+        folders = [f"{self.path}/{name}" for name in names]
         reader = self._spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(literal_path, folders)).select(*map(quoted, schema.names))
-
-    def _commit(self, rows: DataFrame, first: int, last: int, extends: Sequence[_Batch]) -> None:
-        """Write a folder, then its marker with the columns of `extends` and of the new rows."""
-        for name in ("batch", "day") if self._day_of else ("batch",):
+        rows = reader.parquet(*map(literal_path, folders)).select(*map(quoted, schema.names))
+        by_hour = self._day_of and isinstance(part, Footprint)
+        return rows.where(part.covers(self._day_of)) if by_hour else rows
+
+    def _commit(self, rows: DataFrame, first: int, last: int) -> None:
+        """Write a folder, then make it the table's newest, in place of those from `first` on."""
+        divisions = {"day": utc_day(self._day_of)} if self._day_of else {}
+        divisions |= {"bucket": device_bucket()} if self._by_device else {}
+        for name in ("batch", *divisions):
             if name in rows.columns:
                 raise ValueError(f"{self.path} uses the column name {name!r} for its folders")
-        types = {f.name: f.dataType for f in self._schema(extends[-1])} if extends else {}
+        staying = [batch for batch in self._live() if batch.last < first]
+        types = {field.name: field.dataType for field in self._schema()} if staying else {}
         for new in rows.schema:
             known = types.setdefault(new.name, new.dataType)
             if known.simpleString() != new.dataType.simpleString():
@@ -103,12 +173,13 @@ class BatchTable:
 
         batch = _Batch(first, last, uuid.uuid4().hex)
         writer = rows.write
-        if self._day_of:
-            # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
-            dated = rows.withColumn("day", utc_day(self._day_of)).hint("rebalance", "day")
-            writer = dated.write.partitionBy("day")
-        writer.parquet(f"{self.path}/batch={batch.name}")
-        self._markers.publish_text(f"{batch.name}.json", schema.json())
+        if divisions:
+            # Rebalancing gives a quiet folder one file and splits a busy one over many tasks.
+            divided = rows.withColumns(divisions).hint("rebalance", *divisions)
+            order = [*divisions, self._day_of] if self._day_of else list(divisions)
+            writer = divided.sortWithinPartitions(*order).write.partitionBy(*divisions)
+        writer.parquet(f"{self.path}/{batch.name}")
+        self._journal.publish({"batches": [*staying, batch], "schema": schema.jsonValue()})
 
     def exists(self) -> bool:
         """Whether any batch is complete."""
@@ -118,9 +189,9 @@ class BatchTable:
         """Whether the batch with this number is stored."""
         return any(batch.last >= number for batch in self._live())
 
-    def read(self, days: Days | None = None) -> DataFrame:
-        """The stored rows, or only those of the given days. Older rows lack newer columns."""
-        return self._scan(self._live(), days).drop("batch")
+    def read(self, part: Days | Footprint | None = None) -> DataFrame:
+        """All rows, those of some days, or those around a footprint. Old rows lack new columns."""
+        return self._scan(self._live(), part).drop("batch")
 
     def read_newest(self) -> DataFrame:
         """The rows that the latest write added."""
@@ -132,12 +203,12 @@ class BatchTable:
         following = live[-1].last + 1 if live else 0
         number = following if number is None else number
         if number >= following:
-            self._commit(rows, number, number, live)
+            self._commit(rows, number, number)
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table. They may be read from the table itself."""
         live = self._live()
-        self._commit(rows, 0, live[-1].last + 1 if live else 0, [])
+        self._commit(rows, 0, live[-1].last + 1 if live else 0)
 
     def _folded(self, batches: Sequence[_Batch]) -> DataFrame:
         """The rows of one batch that has the same effect as these."""
@@ -148,14 +219,12 @@ class BatchTable:
         recent = [batch for batch in self._live() if batch.first >= since]
         if len(recent) > 1:
             rows = self._folded(recent) if since else self.read()
-            self._commit(rows, recent[0].first, recent[-1].last, [])
+            self._commit(rows, recent[0].first, recent[-1].last)
 
     def unused_paths(self) -> list[str]:
-        """Replaced and unfinished folders and markers, which no later run will read."""
-        used = tuple(batch.token for batch in self._live())
-        folders = [n for n in Location(self._spark, self.path).names() if n.startswith("batch=")]
-        names = folders + [f"_complete/{name}" for name in self._markers.names()]
-        return [f"{self.path}/{n}" for n in names if not n.removesuffix(".json").endswith(used)]
+        """Replaced and unfinished folders, which no later run will read."""
+        unused = set(self._root.names()) - {batch.name for batch in self._live()}
+        return [f"{self.path}/{name}" for name in sorted(unused) if name.startswith("batch=")]
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
@@ -173,25 +242,30 @@ class KeyedTable(BatchTable):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], day_of: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        day_of: str | None = None,
+        by_device: bool = False,
     ):
-        super().__init__(spark, path, day_of)
+        super().__init__(spark, path, day_of, by_device)
         self.key = list(key)
 
-    def _folded(self, batches: Sequence[_Batch], days: Days | None = None) -> DataFrame:
+    def _folded(self, batches: Sequence[_Batch], part: Days | Footprint | None = None) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("batch")))
-        aged = self._scan(batches, days).withColumn("_age", age)
+        aged = self._scan(batches, part).withColumn("_age", age)
         return aged.where(F.col("_age") == 1).drop("_age", "batch")
 
-    def read(self, days: Days | None = None) -> DataFrame:
-        """The current row of each key, or only those of the given days."""
+    def read(self, part: Days | Footprint | None = None) -> DataFrame:
+        """The current row of each key, or of those in a part that the key determines."""
         live = self._live()
-        current, later = self._scan(live[:1], days).drop("batch"), live[1:]
+        current, later = self._scan(live[:1], part).drop("batch"), live[1:]
         if later:
             # The oldest batch is the bulk of a compacted table, so it stays out of the window.
-            changed = self._scan(later, days).select(*self.key)
+            changed = self._scan(later, part).select(*self.key)
             kept = look_up(current, changed, self.key, "left_anti", match_nulls=True)
-            current = unite([kept, self._folded(later, days)])
+            current = unite([kept, self._folded(later, part)])
         if DELETED in current.columns:
             current = current.where(~F.col(DELETED).eqNullSafe(True))
         return current.drop(DELETED)

@@ -1,19 +1,20 @@
 """Read and write whole tables as CSV or Parquet."""
 
-from collections.abc import Mapping, Sequence
-from fnmatch import fnmatchcase
+from collections.abc import Callable, Mapping, Sequence
 from urllib.parse import unquote, urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rainspark.functions.clock import EXACT_TIMES
 from rainspark.operators.layout import unpack_bins
 from rainspark.schemas import COLUMN_TYPES
-from rainspark.session import stage
-from rainspark.sources.delimited import CSV_DIALECT, PathFilter, parse_times, read_by_header
-from rainspark.sources.listing import list_files, with_headers
+from rainspark.session import small_table, stage
+from rainspark.sources.delimited import CSV_DIALECT, CsvReader, Extent, parse_times
+from rainspark.sources.lines import with_first_line
+from rainspark.sources.listing import list_files
+from rainspark.sources.nanoseconds import read_parquet
 from rainspark.sources.storage import Location, literal_path
 
 FORMATS = ("csv", "parquet")
@@ -31,6 +32,8 @@ _LOSSLESS_CSV = {
 }
 _FORMAT_OPTIONS = {"csv": _LOSSLESS_CSV, "parquet": {}}
 _TABLE_FILES = ("part-*", "_SUCCESS", "_temporary")
+# What Hadoop's writers leave beside a table's data: checksums, a marker and unfinished attempts.
+_WRITERS_OWN_FILES = r"(^|/)(\.[^/]*\.crc$|_SUCCESS$|_temporary/)"
 
 
 def _require_format(format: str) -> None:
@@ -47,34 +50,38 @@ def read_csv_files(
     spark: SparkSession,
     path: str,
     schema: T.StructType | None = None,
-    where: PathFilter | None = None,
+    where: Callable[[Column], Column] | None = None,
     **options: str,
 ) -> DataFrame:
     """Read a CSV file, or those under a folder whose relative path passes `where`, by name.
 
     Rows carry their file's `path`. Without a `schema` every column of any header is read, known
     names with their usual type and others as text. `options` are those of Spark's CSV source.
-    `time` and `ref_time` become UTC instants, or null where they are unreadable.
+    `time` and `ref_time` become UTC instants, or null where they are unreadable. Without `where`
+    every file is read but for the bookkeeping of Spark's own writers.
     """
     place = Location(spark, path)
     if not place.exists():
         raise FileNotFoundError(f"there is nothing at {path}")
     if place.is_folder():
-        root, scan, files = path, None, list_files(spark, path)
+        root, files = path, list_files(spark, path)
     else:
         root, name = place.qualified.rsplit("/", 1)
-        scan, files = [name], spark.range(1).select(F.lit(name).alias("path"))
-    files = files.where(~F.col("path").rlike(r"(^|/)[_.]"))
+        files = small_table(spark, [(name, place.size())], "path string, size_bytes bigint")
     if where:
         files = files.where(where(F.col("path")))
-    files = stage(with_headers(files, root, options), "headers")
-    rows = read_by_header(files, root, schema or _schema_by_name(files), scan, where, options)
-    return parse_times(rows)
+    else:
+        files = files.where(~F.col("path").rlike(_WRITERS_OWN_FILES))
+    reader = CsvReader(options)
+    files = stage(with_first_line(files, root, reader.format), "headers")
+    extent = Extent(*files.agg(*reader.extent()).first())
+    schema = schema or _schema_by_name(files, reader.split("first_line", extent.width))
+    return parse_times(reader.read(files, root, schema, extent))
 
 
-def _schema_by_name(files: DataFrame) -> T.StructType:
+def _schema_by_name(files: DataFrame, header: Column) -> T.StructType:
     named = (
-        files.select(F.posexplode("header").alias("position", "name"))
+        files.select(F.posexplode(header).alias("position", "name"))
         .where(F.col("name") != "")
         .groupBy("name")
         .agg(F.min("position").alias("position"))
@@ -90,30 +97,11 @@ def read_table(spark: SparkSession, path: str, format: str = "csv", **options: s
     """Read a file or folder of any origin, with `time` and `ref_time` as UTC instants."""
     _require_format(format)
     if format == "parquet":
-        return parse_times(spark.read.options(**options).parquet(literal_path(path)))
+        return parse_times(read_parquet(spark, path, options))
     rows = read_csv_files(spark, path, **options)
     return rows.toDF("_file", *rows.columns[1:]).drop("_file")
 
 
-def make_way(
-    spark: SparkSession, target: str, own_names: Sequence[str], rows: DataFrame | None = None
-) -> None:
-    """Set an earlier output aside, so that a write that stops midway destroys nothing.
-
-    Refuses a target that holds other names than the patterns `own_names`, or that `rows` read.
-    """
-    place = Location(spark, target)
-    if not place.exists():
-        return
-    for name in place.names():
-        if not any(fnmatchcase(name, pattern) for pattern in own_names):
-            raise FileExistsError(f"will not replace {target}: it holds {name!r}")
-    inputs = [] if rows is None else rows.inputFiles()
-    if any(unquote(urlparse(uri).path).startswith(f"{place.path_on_host}/") for uri in inputs):
-        raise ValueError(f"will not replace {target}: the new rows are read from it")
-    place.set_aside()
-
-
 def write_table(
     frame: DataFrame,
     target: str,
@@ -123,13 +111,20 @@ def write_table(
 ) -> DataFrame:
     """Write a table in place of an earlier output, and return the rows as read from the files.
 
-    CSV gets a header and one column per bin.
+    CSV gets a header and one column per bin. A write that fails leaves the earlier output in place.
+    A target is refused if it holds anything but a table, or if the rows are read from it.
     """
     _require_format(format)
     spark = frame.sparkSession
-    make_way(spark, target, [*_TABLE_FILES, *(f"{name}=*" for name in partition_by)], frame)
+    place = Location(spark, target)
+    if place.exists():
+        place.require_only([*_TABLE_FILES, *(f"{name}=*" for name in partition_by)])
+        sources = (unquote(urlparse(uri).path) for uri in frame.inputFiles())
+        if any(source.startswith(f"{place.path_on_host}/") for source in sources):
+            raise ValueError(f"will not replace {target}: the new rows are read from it")
     if format == "csv":
         frame = unpack_bins(frame)
     options = {**_FORMAT_OPTIONS[format], **(options or {})}
-    frame.write.save(target, format, partitionBy=list(partition_by) or None, **options)
+    with place.replacement() as draft:
+        frame.write.save(draft, format, partitionBy=list(partition_by) or None, **options)
     return spark.read.load(literal_path(target), format, frame.schema, **options)

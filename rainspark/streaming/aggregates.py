@@ -1,14 +1,16 @@
 """Streams that are one running aggregate: Spark keeps the state, and changed groups are stored."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainspark.functions.clock import EXACT_TIMES
-from rainspark.operators.cleaning import clean_observations, value_columns
+from rainspark.functions.values import quoted
+from rainspark.operators.cleaning import collapse_repeats, drop_missing_spectrum, value_columns
 from rainspark.operators.gauges import HOUR_KEY, published_rain, valid_gauges
 from rainspark.operators.health import sensor_failures_hourly
-from rainspark.operators.layout import unite
-from rainspark.sources.store import KeyedTable
+from rainspark.operators.layout import pack_bins, unite
+from rainspark.session import stage
+from rainspark.sources.store import BatchTable, KeyedTable
 from rainspark.streaming.job import StreamJob
 
 
@@ -44,21 +46,55 @@ class SensorFailures(_StoredAggregate):
         return sensor_failures_hourly(raw_readings)
 
 
-class CleanHistory(_StoredAggregate):
-    """Keeps `clean_observations` current, however far apart a group's copies arrive."""
+class CleanHistory(StreamJob):
+    """Keeps `clean_observations` current, however far apart a group's copies arrive.
 
-    table_name = "clean"
-    key = ["fingerprint"]
+    Spark's state knows a group only by a fingerprint. The hundred values behind it pass the
+    aggregate by, and are stored once, when the group first appears.
+    """
+
+    def __init__(self, spark: SparkSession, store: str):
+        super().__init__(spark, store)
+        self.values = self.keeps(BatchTable, "values")
+        self.groups = self.keeps(KeyedTable, "groups", key=["fingerprint"])
 
     def prepare(self, observations: DataFrame) -> DataFrame:
-        """Collapse repeats, and give each group a short key in place of its hundred values."""
-        clean = clean_observations(observations)
-        values = F.struct(*value_columns(clean.drop("copies")))
-        return clean.withColumn("fingerprint", F.sha2(F.to_json(values, EXACT_TIMES), 256))
+        """The groups that change, followed by the `values` of every row."""
+        heard = pack_bins(drop_missing_spectrum(observations))
+        values = F.struct(*map(quoted, value_columns(heard))).alias("values")
+        rows = heard.select(_fingerprint(heard).alias("fingerprint"), "row_id", "time", values)
+        return unite([collapse_repeats(rows.drop("values")), rows.select("fingerprint", "values")])
+
+    def write(self, batch: DataFrame, number: int) -> None:
+        """A group is new if all its copies are in this micro-batch."""
+        batch = stage(batch, "changes")
+        groups = batch.where(F.isnotnull("copies")).drop("values")
+        arrived = (
+            batch.where(F.isnull("copies"))
+            .groupBy("fingerprint")
+            .agg(F.count("*").alias("copies"), F.first("values").alias("values"))
+        )
+        new = arrived.join(groups, ["fingerprint", "copies"], "left_semi")
+        self.values.append(new.select("fingerprint", "values.*"), number)
+        self.groups.append(groups, number)
 
     def result(self) -> DataFrame:
         """The full clean rows, with `copies`."""
-        return self.table.read().drop("fingerprint")
+        return self.groups.read().join(self.values.read(), "fingerprint").drop("fingerprint")
+
+
+def _fingerprint(observations: DataFrame) -> Column:
+    """A digest that is equal for equal values. Adding zero makes -0.0 and 0.0 read the same."""
+    types = dict(observations.dtypes)
+
+    def canonical(name: str) -> Column:
+        value = F.col(quoted(name))
+        if types[name] == "array<double>":
+            return F.transform(value, lambda element: element + 0.0)
+        return value + 0.0 if types[name] == "double" else value
+
+    values = F.struct(*(canonical(name).alias(name) for name in value_columns(observations)))
+    return F.unhex(F.sha2(F.to_json(values, EXACT_TIMES), 256))
 
 
 class MissedRainAlerts(_StoredAggregate):

@@ -1,56 +1,70 @@
 """Watch a delivery folder and store each new chunk's lines in its feed's table exactly once."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rainspark.operators.layout import fill_absent_bins, unite
 from rainspark.schemas import FEEDS
-from rainspark.sources.delimited import relative_path
-from rainspark.sources.delivery import Delivery, feed_of
-from rainspark.sources.storage import literal_path, require_folder
+from rainspark.session import stage
+from rainspark.sources.delivery import Delivery, find_chunks
+from rainspark.sources.listing import list_folder
+from rainspark.sources.storage import require_folder
 from rainspark.sources.store import BatchTable
-from rainspark.streaming.job import ANY_FILE_AGE, FILES_PER_BATCH, StreamJob
+from rainspark.streaming.job import ArrivalLog, StreamJob
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+class FolderWatch(StreamJob):
+    """A job that looks into a delivery folder on every trigger, and takes each chunk once.
 
-class DeliveryIngest(StreamJob):
-    """Keeps one table per feed, and a `quarantine` of the lines without a readable time."""
+    Spark's file source would pass over names that start with `_` or `.`, and would hold every name
+    that it has seen in memory. Here executors list the folder, and a stored log tells what is new.
+    """
 
     def __init__(self, spark: SparkSession, store: str, folder: str):
         super().__init__(spark, store)
-        self._folder = folder
-        self._location = require_folder(spark, folder)
+        self.folder = folder
+        self.folder_name = require_folder(spark, folder).name
+        self.chunks = self.keeps(ArrivalLog, "chunks", key=["path"])
+
+    def arrivals(self) -> DataFrame:
+        """The stream of the folder's listings, to pass to `start` or `catch_up`."""
+        ticks = self.spark.readStream.format("rate-micro-batch")
+        return list_folder(ticks.options(rowsPerBatch=1, numPartitions=1).load(), self.folder)
+
+    def new_chunks(
+        self, listing: DataFrame, number: int, even_if_none: bool = False
+    ) -> Delivery | None:
+        """The micro-batch's chunks. Without any, only a job's first micro-batch has work to do.
+
+        They are logged first, so a repeated micro-batch gets the same ones whatever has landed.
+        """
+        if not self.chunks.holds(number):
+            found = stage(find_chunks(self.chunks.unseen(listing), self.folder), "new-chunks")
+            if self.chunks.exists() and not even_if_none and found.isEmpty():
+                return None
+            self.chunks.record(found, number)
+        return Delivery(self.spark, self.folder, self.chunks.arrivals(number))
+
+
+class DeliveryIngest(FolderWatch):
+    """Keeps one table per feed, and a `quarantine` of the lines without a readable time."""
+
+    def __init__(self, spark: SparkSession, store: str, folder: str):
+        super().__init__(spark, store, folder)
         self.feeds = {feed: self.keeps(BatchTable, feed, day_of="time") for feed in FEEDS}
         self.quarantine = self.keeps(BatchTable, "quarantine")
 
-    def arrivals(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-        """The stream of files that land in the folder, to pass to `start` or `catch_up`."""
-        reader = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-        return reader.options(
-            maxFilesPerTrigger=files_per_batch,
-            maxFileAge=ANY_FILE_AGE,
-            pathGlobFilter="*.csv",
-            recursiveFileLookup="true",
-        ).load(literal_path(self._folder))
-
     def prepare(self, files: DataFrame) -> DataFrame:
-        """Keep only the chunks' names: a large chunk is then read in splits, never as one value."""
-        name = relative_path(F.col("_metadata.file_path"), self._location)
-        return files.select(name.alias("name")).where(feed_of(F.col("name")).isNotNull())
+        """Only names travel in the stream: a large chunk is read in splits, never as one value."""
+        return files
 
     def write(self, batch: DataFrame, number: int) -> None:
-        """Read the at most `files_per_batch` new chunks by their own headers."""
-        names = [row.name for row in batch.collect()]
-        feeds, untimed = Delivery(self.spark, self._folder, names).sorted_out()
-        for feed, lines in feeds.items():
-            self.feeds[feed].append(lines, number)
-        self.quarantine.append(untimed, number)
+        """Read the new chunks by their own headers."""
+        if delivery := self.new_chunks(batch, number):
+            feeds, untimed = delivery.sorted_out()
+            for feed, lines in feeds.items():
+                self.feeds[feed].append(lines, number)
+            self.quarantine.append(untimed, number)
 
     def result(self) -> DataFrame:
-        """The stored lines of all three feeds; none before the first chunk has come."""
-        if self.quarantine.exists():
-            tables = [table.read() for table in self.feeds.values()]
-        else:
-            tables = Delivery(self.spark, self._folder, names=[]).feeds().values()
-        return fill_absent_bins(unite(tables))
+        """The stored lines of all three feeds."""
+        return fill_absent_bins(unite(table.read() for table in self.feeds.values()))

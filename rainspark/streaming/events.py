@@ -5,19 +5,26 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rainspark.functions.clock import shifted
 from rainspark.operators.drops import EVENT_GAP, join_spells, rain_spells, wet_records
-from rainspark.sources.store import DELETED, KeyedTable
+from rainspark.sources.store import DELETED, Footprint, KeyedTable
 from rainspark.streaming.job import MessageLog, StreamJob
 
 
 class RainEvents(StreamJob):
-    """Keeps `rain_events` current, open ones included. A late record can join two events."""
+    """Keeps `rain_events` current, open ones included. A late record can join two events.
+
+    Events are filed by their end, so a micro-batch reads only those that had not ended well before
+    its records.
+    """
 
     def __init__(self, spark: SparkSession, store: str, gap: timedelta = EVENT_GAP):
         super().__init__(spark, store)
         self._gap = gap
         self.log = self.keeps(MessageLog, "records", key=["msg_id"])
-        self.table = self.keeps(KeyedTable, "events", key=["device", "started"])
+        self.table = self.keeps(
+            KeyedTable, "events", key=["device", "started", "ended"], day_of="ended", by_device=True
+        )
 
     def prepare(self, dsd_raw: DataFrame) -> DataFrame:
         """Reduce each record to its energy, and keep those that heard drops."""
@@ -29,7 +36,8 @@ class RainEvents(StreamJob):
         if not self.table.exists():
             self.table.append(join_spells(spells, self._gap), number)
             return
-        before = self.table.read().join(spells.select("device").distinct(), "device", "left_semi")
+        unfinished = self.table.read(Footprint(spells, shifted("started", -self._gap), end=None))
+        before = unfinished.join(spells.select("device").distinct(), "device", "left_semi")
         after = join_spells(before.unionByName(spells), self._gap)
         sizes_before = before.selectExpr(*self.table.key, "records as records_before")
         changes = (

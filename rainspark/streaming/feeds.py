@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainspark.functions.clock import shifted, slot_number, utc_day
+from rainspark.functions.clock import shifted, slot_number
 from rainspark.operators.asof import DEFAULT_TOLERANCE
 from rainspark.operators.cleaning import latest_versions, unkeyed_rows
 from rainspark.operators.feeds import merge_feeds
@@ -13,7 +13,7 @@ from rainspark.operators.joins import look_up, without_null_keys
 from rainspark.operators.layout import nan_to_null, pack_bins, unite
 from rainspark.schemas import READING_KEY
 from rainspark.session import stage
-from rainspark.sources.store import BatchTable, KeyedTable, days_of
+from rainspark.sources.store import BatchTable, Footprint, KeyedTable
 from rainspark.streaming.job import MessageLog, StreamJob
 
 
@@ -52,8 +52,8 @@ class FeedMerge(StreamJob):
             .groupBy("device", (slot + F.col("offset")).alias("slot"))
             .agg((F.max("offset") >= 0).alias("revised"))
         )
-        span = F.sequence(*(utc_day(shifted("time", side * length)) for side in (-2, 2)))
-        nearby = self.log.read(days_of(fresh, F.explode(span))).withColumn("slot", slot)
+        around = Footprint(fresh, shifted("time", -2 * length), shifted("time", 2 * length))
+        nearby = self.log.read(around).withColumn("slot", slot)
         needed = F.col("revised") | ~is_reading
         return look_up(nearby, slots, ["device", "slot"], "inner").where(needed)
 
@@ -79,7 +79,9 @@ class ReadingUpsert(StreamJob):
 
     def __init__(self, spark: SparkSession, store: str):
         super().__init__(spark, store)
-        self.table = self.keeps(KeyedTable, "readings", key=READING_KEY, day_of="time")
+        self.table = self.keeps(
+            KeyedTable, "readings", key=READING_KEY, day_of="time", by_device=True
+        )
         self.quarantine = self.keeps(BatchTable, "quarantine")
 
     def prepare(self, calibrated: DataFrame) -> DataFrame:
@@ -87,11 +89,12 @@ class ReadingUpsert(StreamJob):
         return nan_to_null(calibrated)
 
     def write(self, batch: DataFrame, number: int) -> None:
-        """Store the readings that are newer than what their days already hold."""
+        """Store the readings that are newer than what their hours already hold."""
         self.quarantine.append(unkeyed_rows(batch), number)
         latest = latest_versions(batch, "msg_id")
         if self.table.exists():
-            stored = self.table.read(days_of(batch)).selectExpr(*READING_KEY, "msg_id as stored_id")
+            nearby = self.table.read(Footprint(batch))
+            stored = nearby.selectExpr(*READING_KEY, "msg_id as stored_id")
             newer = "stored_id is null or msg_id > stored_id"
             latest = look_up(latest, stored, READING_KEY).where(newer).drop("stored_id")
         self.table.append(latest, number)

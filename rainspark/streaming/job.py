@@ -1,8 +1,7 @@
 """What all streaming jobs share: a source, a life cycle, and a log of the messages seen."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from rainspark.operators.joins import look_up
-from rainspark.session import scratch_scope
+from rainspark.session import scratch_scope, temporary_settings
 from rainspark.sources.storage import literal_path
-from rainspark.sources.store import BatchTable, days_of
+from rainspark.sources.store import BatchTable, Footprint
 
 FILES_PER_BATCH = 1_000
 # Every so many micro-batches are folded into one, and every so many of those again, and so on.
@@ -40,19 +39,6 @@ def read_stream(
     return reader.schema(schema).parquet(f"{parent}{slash}{{{name}}}")
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the user has not made, just for the query being started."""
-    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_ON_DISK[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 class StreamJob(ABC):
     """A stream whose checkpoint and tables live together under one `store` folder.
 
@@ -95,7 +81,8 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as `"5 minutes"`, or without one until nothing is waiting."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _state_on_disk(self.spark):
+        unset = {n: v for n, v in _STATE_ON_DISK.items() if self.spark.conf.get(n, None) is None}
+        with temporary_settings(self.spark, unset):
             return (
                 self.prepare(*streams)
                 .writeStream.outputMode("update")
@@ -116,23 +103,48 @@ class StreamJob(ABC):
             table.compact(since)
 
 
-class MessageLog(BatchTable):
-    """Every distinct message of a stream, divided by day, with the micro-batch it `ARRIVED_IN`.
+class ArrivalLog(BatchTable):
+    """Every distinct `key` of a stream, with its row and the micro-batch that it `ARRIVED_IN`."""
 
-    Jobs that need a late row's neighbours read them from here, a few days at a time. State per
-    device would put a busy device's whole past into one task.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
-        super().__init__(spark, path, day_of="time")
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], **layout: object):
+        super().__init__(spark, path, **layout)
         self._key = list(key)
 
+    def _possible_copies(self, batch: DataFrame) -> DataFrame:
+        return self.read()
+
+    def unseen(self, batch: DataFrame) -> DataFrame:
+        """One row for each of the batch's keys that is not in the log."""
+        distinct = batch.dropDuplicates(self._key)
+        if not self.exists():
+            return distinct
+        seen = self._possible_copies(batch).select(*self._key)
+        return look_up(distinct, seen, self._key, "left_anti")
+
+    def record(self, rows: DataFrame, number: int) -> None:
+        """Store rows that are `unseen` as the arrivals of a micro-batch."""
+        self.append(rows.withColumn(ARRIVED_IN, F.lit(number).cast("long")), number)
+
+    def arrivals(self, number: int) -> DataFrame:
+        """The rows that the latest micro-batch, which has this number, recorded."""
+        return self.read_newest().where(F.col(ARRIVED_IN) == number)
+
     def add(self, batch: DataFrame, number: int) -> DataFrame:
-        """Store the messages that were not seen before, and return just those."""
+        """Store the rows that were not seen before, and return just those."""
         if not self.holds(number):
-            unseen = batch.dropDuplicates(self._key)
-            if self.exists():
-                seen = self.read(days_of(batch)).select(*self._key)
-                unseen = look_up(unseen, seen, self._key, "left_anti")
-            self.append(unseen.withColumn(ARRIVED_IN, F.lit(number).cast("long")), number)
-        return self.read_newest().where(F.col(ARRIVED_IN) == number)
+            self.record(self.unseen(batch), number)
+        return self.arrivals(number)
+
+
+class MessageLog(ArrivalLog):
+    """The messages of devices, divided by day and device bucket.
+
+    Jobs that need a late row's neighbours read them from here, a few hours of one bucket at a time.
+    State per device would put a busy device's whole past into one task.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
+        super().__init__(spark, path, key, day_of="time", by_device=True)
+
+    def _possible_copies(self, batch: DataFrame) -> DataFrame:
+        return self.read(Footprint(batch))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rainspark.functions.clock import utc_day
+from rainspark.functions.clock import DAY, micros, utc_day
 from rainspark.models.boosted import RainModel
 from rainspark.operators import humidity
 from rainspark.operators.joins import look_up, without_null_keys
@@ -13,7 +13,7 @@ from rainspark.operators.trends import SLOPE_ROWS, add_rolling_slopes
 from rainspark.plans.features import add_row_features, row_columns, trended_columns
 from rainspark.schemas import READING_KEY
 from rainspark.session import stage
-from rainspark.sources.store import DELETED, BatchTable, KeyedTable, days_of
+from rainspark.sources.store import DELETED, Footprint, KeyedTable
 from rainspark.streaming.job import ARRIVED_IN, MessageLog, StreamJob
 
 
@@ -21,7 +21,8 @@ class _SlopeStream(StreamJob):
     """Logs rows and works out which slopes a micro-batch changes.
 
     A slope looks back by rows, and the rows before a reading may be weeks older. A small calendar
-    of each device's rows per day tells which days hold them, so only those days are read.
+    of each device's rows per day tells which days hold them, so only those days are read. It
+    counts no further than a slope looks, so a device's day is written a few times at most.
     """
 
     def __init__(self, spark: SparkSession, store: str, id_column: str, trended: Sequence[str]):
@@ -29,23 +30,29 @@ class _SlopeStream(StreamJob):
         self._id = id_column
         self._trended = list(trended)
         self.log = self.keeps(MessageLog, "rows", key=[id_column])
-        self.calendar = self.keeps(BatchTable, "calendar")
-
-    def _days_in_reach(self, number: int) -> DataFrame:
+        self.calendar = self.keeps(KeyedTable, "calendar", key=["device", "day"], by_device=True)
+
+    def _count_days(self, daily: DataFrame, touched: Footprint, number: int) -> None:
+        """Add the fresh rows of each device and day to the calendar."""
+        key, before = self.calendar.key, F.lit(0)
+        if self.calendar.exists():
+            daily = look_up(daily, self.calendar.read(touched), key, match_nulls=True)
+            before = F.coalesce("rows", before)
+        rows = F.least(before + F.col("count"), F.lit(SLOPE_ROWS)).alias("rows")
+        self.calendar.append(daily.where(before < SLOPE_ROWS).select(*key, rows), number)
+
+    def _days_in_reach(self, daily: DataFrame, touched: Footprint) -> DataFrame:
         """The device days with fresh rows, and those that lie within a slope's reach of one."""
-        counts = self.calendar.read()
-        is_fresh = F.col(ARRIVED_IN) == number
+        counts = self.calendar.read(touched).join(daily, "device", "left_semi")
         forward = Window.partitionBy("device").orderBy(F.asc_nulls_last("day"))
         backward = Window.partitionBy("device").orderBy(F.desc_nulls_first("day"))
-        end, start, fresh = F.col("end"), F.col("end") - F.col("rows"), F.col("fresh")
+        end, start, fresh = F.col("end"), F.col("end") - F.col("rows"), F.isnotnull("count")
         rows_between = F.least(
             start - F.max(F.when(fresh, end)).over(forward),
             F.min(F.when(fresh, start)).over(backward) - end,
         )
         return (
-            counts.join(counts.where(is_fresh).select("device").distinct(), "device", "left_semi")
-            .groupBy("device", "day")
-            .agg(F.sum("count").alias("rows"), F.bool_or(is_fresh).alias("fresh"))
+            look_up(counts, daily, self.calendar.key, match_nulls=True)
             .withColumn("end", F.sum("rows").over(forward))
             .withColumn("rows_between", rows_between)
             .where(F.col("rows_between") < SLOPE_ROWS - 1)
@@ -55,10 +62,12 @@ class _SlopeStream(StreamJob):
     def revised_rows(self, batch: DataFrame, number: int) -> DataFrame:
         """The fresh rows and those that follow one closely, with their slopes."""
         fresh = self.log.add(batch, number)
-        daily = fresh.groupBy("device", utc_day().alias("day"), ARRIVED_IN).count()
-        self.calendar.append(daily, number)
-        days = stage(self._days_in_reach(number), "days")
-        nearby = self.log.read(days_of(days, F.col("day"))).withColumn("day", utc_day())
+        daily, touched = fresh.groupBy("device", utc_day().alias("day")).count(), Footprint(fresh)
+        self._count_days(daily, touched, number)
+        days = stage(self._days_in_reach(daily, touched), "days")
+        midnight = F.unix_date("day").cast("long") * micros(DAY)
+        ends = (F.timestamp_micros(midnight + offset) for offset in (0, micros(DAY) - 1))
+        nearby = self.log.read(Footprint(days, *ends)).withColumn("day", utc_day())
         rows = look_up(nearby, days, ["device", "day"], "left_semi", match_nulls=True)
         sloped = add_rolling_slopes(
             stage(rows.drop("day"), "surroundings"),
@@ -108,7 +117,7 @@ class RainfallScores(_SlopeStream):
         """Derive the row features on arrival, so that the log holds no bins."""
         features = self._model.features
         rows = without_null_keys(observations, ["device"]).withColumn("rh", self._rh)
-        derived = add_row_features(rows, features)
+        derived = add_row_features(rows, features, self._model.curve)
         return derived.select(self._id, *READING_KEY, *row_columns(features))
 
     def write(self, batch: DataFrame, number: int) -> None:

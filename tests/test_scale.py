@@ -5,10 +5,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from rainspark.functions.clock import Period
+from rainspark.operators.asof import asof_join
+from rainspark.operators.feeds import merge_feeds
 from rainspark.operators.joins import look_up
 from rainspark.plans.features import model_inputs
-from rainspark.queries import features, health, history
-from rainspark.session import CHECKPOINT_SETTING, scratch_path, shared_folder
+from rainspark.queries import alignment, features, health, history
+from rainspark.session import CHECKPOINT_SETTING, scratch_path, shared_folder, stage
+from tests.support import assert_same_rows
 
 
 @pytest.fixture
@@ -61,3 +65,32 @@ def test_the_study_period_reaches_the_scan(spark, fleet, plan_of):
 def test_copies_are_combined_before_the_shuffle_and_never_sorted(spark, fleet, plan_of):
     plan = plan_of(history.clean_history(spark, fleet))
     assert "partial_min" in plan and "Sort" not in plan
+
+
+def test_merging_scans_the_bins_once_with_the_chosen_device_and_period(spark, fleet, plan_of):
+    feeds, period = alignment.load_feeds(spark, fleet), Period.parse("2022-11-01", "2023-03-01")
+    assert plan_of(merge_feeds(*feeds)).count("dsd_raw.parquet") == 1
+    chosen = merge_feeds(*feeds, devices=["RS2A0000000"], period=period)
+    pushed = [line for line in plan_of(chosen).splitlines() if line.startswith("PushedFilters")]
+    assert pushed and all("EqualTo(device" in line and "OrEqual(time" in line for line in pushed)
+    expected = merge_feeds(*feeds).where(period.contains()).where("device = 'RS2A0000000'")
+    assert chosen.count() > 0
+    assert_same_rows(chosen, expected)
+
+
+def test_only_a_crowded_instant_is_scanned_again(spark, plan_of):
+    times = "timestamp_seconds(if(id % 2 = 0, 0, 600 * id)) as time"
+    rows = stage(spark.range(4000).selectExpr("id", "'hot' as device", times), "crowded")
+    plan = plan_of(asof_join(rows, rows))
+    assert plan.count("ReadSchema") == 3
+    pushed = plan.split("PushedFilters")[-1].splitlines()[0]
+    assert "EqualTo(device,hot)" in pushed and "GreaterThanOrEqual(time" in pushed
+
+
+def test_operators_leave_the_sessions_settings_alone(spark, fleet):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.codegen.maxFields")
+    settings = session.conf.getAll
+    features.engineered_features(session, fleet)
+    alignment.merge_feeds(session, fleet)
+    assert session.conf.getAll == settings

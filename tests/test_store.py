@@ -3,8 +3,8 @@ from datetime import date
 import pytest
 
 from rainspark.session import small_table
-from rainspark.sources.storage import Location
-from rainspark.sources.store import DELETED, BatchTable, KeyedTable
+from rainspark.sources.storage import Journal, Location
+from rainspark.sources.store import DELETED, BatchTable, Footprint, KeyedTable
 from tests.support import at, values
 
 
@@ -65,8 +65,36 @@ def test_later_batches_replace_and_delete_keys(spark, tmp_path):
         table.append(small_table(spark, batch, f"key string, value int, {DELETED} boolean"))
     current = [("a", 3), ("c", 3), (None, 2)]
     assert rows_of(table) == current
-    for since, unused in ((1, 4), (0, 8)):
+    for since, unused in ((1, 2), (0, 4)):
         table.compact(since)
         assert rows_of(table) == current
         assert len(table.unused_paths()) == unused
     assert table.holds(2) and not table.holds(3)
+
+
+def test_opening_a_table_does_not_walk_its_past(spark, tmp_path, monkeypatch):
+    BatchTable(spark, str(tmp_path)).append(spark.range(2), 9_999)
+    first, *later = (tmp_path / "_journal" / Journal.name_of(n) for n in range(1, 10_001))
+    first.rename(later[-1])
+    for past in (first, *later[:-1]):
+        past.touch()
+    looks, exists = [], Location.exists
+    monkeypatch.setattr(Location, "exists", lambda *given: looks.append(given) or exists(*given))
+    monkeypatch.delattr(Location, "names")
+    table = BatchTable(spark, str(tmp_path))
+    assert table.holds(9_999) and rows_of(table) == [(0,), (1,)]
+    assert len(looks) < 40
+
+
+def test_one_late_row_opens_only_its_bucket_and_hour(spark, tmp_path, capsys):
+    table = BatchTable(spark, str(tmp_path), day_of="time", by_device=True)
+    rows = [(f"d{n}", at(minutes=60 * hour)) for n in range(8) for hour in range(72)]
+    table.append(small_table(spark, [*rows, ("d0", None)], "device string, time timestamp"))
+    late = small_table(spark, [("d0", at(minutes=1510))], "device string, time timestamp")
+    nearby = table.read(Footprint(late))
+    assert len(nearby.inputFiles()) == 1 < len(table.read().inputFiles()) / 3
+    assert set(values(nearby, "time")) == {at(minutes=1500)} and "d0" in values(nearby, "device")
+    nearby.explain("formatted")
+    assert "GreaterThanOrEqual(time" in capsys.readouterr().out
+    assert table.read(Footprint(late, end=None)).where("device = 'd0'").count() == 47
+    assert table.read(Footprint(late.selectExpr("device", "timestamp(null) as time"))).count() == 1

@@ -1,5 +1,6 @@
 """Streams give the results of the tables at rest, whatever the order of arrival and the stops."""
 
+import re
 from functools import partial
 from pathlib import Path
 
@@ -135,3 +136,13 @@ def test_a_long_run_folds_its_batches_and_leaves_no_scratch_data(spark, tmp_path
     assert [(event["started"], event["records"]) for event in events] == [(at(0), 3), (at(120), 3)]
     assert len({path.split("batch=")[1][:17] for path in job.log.read().inputFiles()}) == 2
     assert not list(Path(shared_folder(spark)).glob("scratch-*"))
+
+
+def test_cleaning_keeps_no_bins_in_its_state_and_stores_them_once(spark, tmp_path, capsys):
+    landing = Landing(spark, tmp_path, CleanHistory, ["merged_history"])
+    landing.send("merged_history", {"row_id": 2, "time": at(5), "fft1": 0.0})
+    (row,) = records(landing.send("merged_history", {"row_id": 3, "time": at(0), "fft1": -0.0}))
+    assert (row["row_id"], row["copies"], row["fft"][1]) == (3, 2, 0)
+    assert landing.new_job().values.read().count() == 1
+    landing.new_job().prepare(table(spark, "merged_history", {"fft1": 1.0})).explain()
+    assert set(re.findall(r"keys=\[(\w+)#\d+\]", capsys.readouterr().out)) == {"fingerprint"}
