@@ -3,22 +3,24 @@
 import argparse
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rainspark.functions.clock import Period
 from rainspark.models.boosted import PRODUCTION
-from rainspark.models.labels import attach_labels
-from rainspark.models.plausibility import PlausibilityCurve
-from rainspark.operators.humidity import standardize_humidity, unify_internal_rh
+from rainspark.models.plausibility import CURVE_FEATURE, PlausibilityCurve
+from rainspark.operators.asof import DEFAULT_TOLERANCE
+from rainspark.operators.clocks import clock_offsets
+from rainspark.operators.humidity import unify_internal_rh
 from rainspark.operators.study import Study
-from rainspark.plans import features, ingest, scoring, training, validation
+from rainspark.plans import features, ingest, migration, release, scoring, training, validation
 from rainspark.queries.alignment import load_feeds
 from rainspark.queries.streams import table_streams
+from rainspark.schemas import REPAIRS
 from rainspark.session import build_session, scratch_scope
 from rainspark.sources.database import Database
-from rainspark.sources.delimited import silence_header_warnings
 from rainspark.sources.delivery import Delivery
 from rainspark.sources.store import BatchTable
 from rainspark.sources.tables import FORMATS, load_table, read_table, write_table
@@ -26,6 +28,8 @@ from rainspark.streaming.aggregates import CleanHistory, MissedRainAlerts, Senso
 from rainspark.streaming.delivery import DeliveryIngest
 from rainspark.streaming.events import RainEvents
 from rainspark.streaming.feeds import FeedMerge, ReadingUpsert
+from rainspark.streaming.job import read_stream
+from rainspark.streaming.replay import QuarantineReplay
 from rainspark.streaming.trends import RainfallScores, RollingSlopes
 
 Arguments = argparse.Namespace
@@ -92,22 +96,42 @@ def _ingest(spark: SparkSession, arguments: Arguments) -> None:
     if arguments.start_from:
         earlier = read_table(spark, arguments.start_from, arguments.format).drop("row_id", "day")
         ingest.open_history(spark, arguments.store).start_from(earlier)
-    result = ingest.ingest_delivery(spark, arguments.folder, arguments.store, arguments.keep)
+    by = [] if arguments.one_series else ["device"]
+    result = ingest.ingest_delivery(spark, arguments.folder, arguments.store, arguments.keep, by)
     if arguments.clean:
         write_table(result.clean, arguments.clean, arguments.format)
     _report(result)
     result.preview.show()
 
 
+def _migrate(spark: SparkSession, arguments: Arguments) -> None:
+    """Add history files that another tool wrote to the stored history, each row once."""
+    options = dict(option.split("=", 1) for option in arguments.option)
+    files = {arguments.format: migration.HistoryFiles(arguments.files, arguments.format, options)}
+    print(f"the history has {migration.import_history(spark, files, arguments.store).count()} rows")
+
+
+def _clocks(spark: SparkSession, arguments: Arguments) -> None:
+    """Estimate how far the clocks of each device's feeds differ."""
+    calibrated, dsd_raw, internal_rh = load_feeds(spark, arguments.tables)
+    others = {"dsd_raw": dsd_raw, "internal_rh": internal_rh}
+    offsets = clock_offsets(calibrated, others, timedelta(seconds=arguments.reach))
+    write_table(offsets, arguments.output, arguments.format)
+
+
 def _features(spark: SparkSession, arguments: Arguments) -> None:
     """Add drop, sound, weather and trend features to every observation."""
-    chosen = features.choose_features(arguments.on, arguments.off)
-    observations = _observations(spark, arguments)
-    derived = features.add_features(observations, chosen, by_device=not arguments.one_series)
+    observations, curve = _observations(spark, arguments), None
     if arguments.plausibility:
         labels = read_table(spark, arguments.plausibility, arguments.format)
-        humid = standardize_humidity(observations.select("device", "time", "rh"))
-        derived = PlausibilityCurve.fit(attach_labels(humid, labels)).add_to(derived)
+        curve = PlausibilityCurve.learn(observations, labels)
+        if arguments.curve:
+            curve.save(spark, arguments.curve)
+    elif arguments.curve:
+        curve = PlausibilityCurve.load(spark, arguments.curve)
+    switched_on = [*arguments.on, CURVE_FEATURE] if curve else arguments.on
+    chosen = features.choose_features(switched_on, arguments.off)
+    derived = features.add_features(observations, chosen, not arguments.one_series, curve=curve)
     write_table(derived, arguments.output, arguments.format)
 
 
@@ -117,7 +141,7 @@ def _train(spark: SparkSession, arguments: Arguments) -> None:
         _observations(spark, arguments),
         read_table(spark, arguments.labels, arguments.format),
         arguments.model,
-        FEATURE_LISTS[arguments.features],
+        FEATURE_LISTS[arguments.features] + ((CURVE_FEATURE,) if arguments.plausibility else ()),
         replace(PRODUCTION, trees=arguments.trees, loss=arguments.loss),
     )
     if arguments.predictions:
@@ -125,6 +149,22 @@ def _train(spark: SparkSession, arguments: Arguments) -> None:
     trained.errors().show()
 
 
+def _promote(spark: SparkSession, arguments: Arguments) -> None:
+    """Replace the stored model by a candidate, if that is better on the held-out hours."""
+    labels = read_table(spark, arguments.labels, arguments.format)
+    paths = (arguments.model, arguments.candidate)
+    compared = release.promote_rain_model(_observations(spark, arguments), labels, *paths)
+    print("the stored model stays" if compared.where("promoted").isEmpty() else "promoted")
+
+
+def _drift(spark: SparkSession, arguments: Arguments) -> None:
+    """Compare the model inputs from the feeds with those of earlier observations."""
+    feeds = load_feeds(spark, arguments.tables)
+    drift = scoring.check_input_drift(_observations(spark, arguments), feeds)
+    written = write_table(drift, arguments.output, arguments.format)
+    written.orderBy("distance", ascending=False).show()
+
+
 def _score(spark: SparkSession, arguments: Arguments) -> None:
     """Predict rain with a stored model and show its feature importances."""
     overrides = dict(override.split("=", 1) for override in arguments.override)
@@ -134,7 +174,7 @@ def _score(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _score_imported(spark: SparkSession, arguments: Arguments) -> None:
-    """Predict rain with an ONNX, joblib or pickle model that was trained elsewhere."""
+    """Predict rain with a JSON, ONNX, joblib or pickle model that was trained elsewhere."""
     observations, names = _observations(spark, arguments), FEATURE_LISTS[arguments.features]
     predictions = scoring.score_with_imported_model(observations, arguments.model, names)
     write_table(predictions, arguments.output, arguments.format)
@@ -167,10 +207,18 @@ def _validate(spark: SparkSession, arguments: Arguments) -> None:
         write_table(rows, f"{arguments.output}/{name}", arguments.format)
 
 
+def _correlates(spark: SparkSession, arguments: Arguments) -> None:
+    """Measure how each figure of the health report goes with the study's rain errors."""
+    tables, study = _study_tables(spark, arguments), _study(spark, arguments)
+    write_table(validation.correlate_rain_errors(tables, study), arguments.output, arguments.format)
+
+
 def _watch(spark: SparkSession, arguments: Arguments) -> None:
     """Store the lines of each chunk that lands in a delivery folder, exactly once."""
-    job = DeliveryIngest(spark, arguments.store, arguments.folder)
-    job.start(job.arrivals(), every=arguments.every).awaitTermination()
+    repairs = [read_stream(spark, arguments.repairs, REPAIRS)] if arguments.repairs else []
+    kind = QuarantineReplay if repairs else DeliveryIngest
+    job = kind(spark, arguments.store, arguments.folder)
+    job.start(job.arrivals(), *repairs, every=arguments.every).awaitTermination()
 
 
 def _stream(spark: SparkSession, arguments: Arguments) -> None:
@@ -190,11 +238,14 @@ _PATHS = {
     "store": "the folder in which the job keeps its tables",
     "observations": "merged observations: a file, a folder, or an ingest store's history",
     "labels": "measured rain rates by device and time",
+    "files": "a file or folder of observations, with one column per bin",
     "model": "where the model is stored",
+    "candidate": "where the retrained model is stored",
     "tables": "the folder of the fleet's Parquet tables",
     "output": "where to write the result, in place of an earlier one",
 }
 _KEEP = {"nargs": "+", "default": [], "metavar": "COLUMN", "help": "further columns, kept as text"}
+_ONE_SERIES = {"action": "store_true", "help": "match by time alone, whatever the device"}
 _EVERY = {"metavar": "INTERVAL", "help": "keep running, as in '5 minutes'; otherwise just catch up"}
 
 
@@ -218,25 +269,37 @@ def build_parser() -> argparse.ArgumentParser:
 
     add = command(_merge, "folder", "output")
     add("--keep", **_KEEP)
-    add("--one-series", action="store_true", help="match by time alone, whatever the device")
+    add("--one-series", **_ONE_SERIES)
 
     add = command(_ingest, "folder", "store")
     add("--keep", **_KEEP)
+    add("--one-series", **_ONE_SERIES)
     add("--start-from", metavar="PATH", help="an earlier history with which a new store starts")
     add("--clean", metavar="PATH", help="also write the cleaned history")
 
+    add = command(_migrate, "files", "store")
+    add("--option", nargs="+", default=[], metavar="NAME=VALUE", help="options of Spark's reader")
+
+    add = command(_clocks, "tables", "output")
+    add("--reach", type=float, default=DEFAULT_TOLERANCE.total_seconds(), help="in seconds")
+
     add = command(_features, "observations", "output")
     add("--on", nargs="+", default=[], choices=features.OFF_BY_DEFAULT, help="further groups")
     add("--off", nargs="+", default=[], choices=features.FEATURE_GROUPS, help="groups to skip")
     add("--one-series", action="store_true", help="take slopes across devices")
     add("--plausibility", metavar="LABELS", help="add the rain that these labels make plausible")
+    add("--curve", metavar="PATH", help="store that curve here, or without labels apply it")
 
     add = command(_train, "observations", "labels", "model")
     add("--features", choices=FEATURE_LISTS, default="training")
     add("--trees", type=int, default=PRODUCTION.trees)
     add("--loss", choices=("absolute", "squared"), default=PRODUCTION.loss)
+    add("--plausibility", action="store_true", help="also learn from the plausibility curve")
     add("--predictions", metavar="PATH", help="also write every row's prediction")
 
+    command(_promote, "observations", "labels", "model", "candidate")
+    command(_drift, "observations", "tables", "output")
+
     add = command(_score, "observations", "model", "output")
     add("--override", nargs="+", default=[], metavar="FEATURE=SQL", help="what-if values")
 
@@ -245,22 +308,25 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(_hourly_rain, "tables", "model", "store")
 
-    def study_command(run: Job) -> Callable:
-        add = command(run, "tables", "store", "output")
+    def study_command(run: Job, *paths: str) -> Callable:
+        add = command(run, "tables", *paths)
         add("--start", required=True, help="the first instant of the study, in UTC")
         add("--end", required=True, help="its last instant; a bare date means midnight")
         add("--devices", nargs="+", help="in place of the table study_devices")
         add("--exclude", nargs="+", default=[], help="devices not to compare with gauges")
-        add("--refresh", action="store_true", help="compute the snapshot again")
+        if "store" in paths:
+            add("--refresh", action="store_true", help="compute the snapshot again")
         add("--database", metavar="JDBC_URL", help="pull the health report's sources from here")
         return add
 
-    add = study_command(_health)
+    add = study_command(_health, "store", "output")
     add("--by-device", action="store_true", help="show each device's own failure counts")
 
-    study_command(_validate)
+    study_command(_validate, "store", "output")
+    study_command(_correlates, "output")
 
     add = command(_watch, "folder", "store")
+    add("--repairs", metavar="PATH", help="also replay the repaired lines that land here")
     add("--every", **_EVERY)
 
     add = command(_stream, "tables", "store")
@@ -279,7 +345,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     if arguments.run is _stream and arguments.job == "score" and not arguments.model:
         parser.error("the job 'score' needs --model")
     spark = SparkSession.getActiveSession() or build_session("rainspark")
-    silence_header_warnings(spark)
     try:
         with scratch_scope(spark):
             arguments.run(spark, arguments)

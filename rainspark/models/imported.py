@@ -6,11 +6,12 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.ml.functions import predict_batch_udf
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from rainspark.functions.values import all_finite
+from rainspark.models.tree_dump import TreeDump
 from rainspark.schemas import require_columns
 from rainspark.sources.storage import literal_path
 
@@ -42,34 +43,40 @@ def _open_pickle(content: bytes) -> Predictor:
 
 
 _OPENERS = {"onnx": _open_onnx, "joblib": _open_joblib, "pkl": _open_pickle}
+FORMATS = ("json", *_OPENERS)
 
 
 class ImportedModel:
-    """A regressor in an `.onnx`, `.joblib` or `.pkl` file that takes `features` in this order.
+    """A regressor in a file of one of the `FORMATS`, which takes `features` in this order.
 
-    The executors need the library behind the file. The last two formats run code when they are
-    opened, so use them only for files that you trust.
+    A `.json` dump of boosted trees runs as Spark expressions. For the others the executors need
+    the library behind the file; `.joblib` and `.pkl` run code when they are opened, so use them
+    only for files that you trust.
     """
 
     def __init__(self, spark: SparkSession, path: str, features: Sequence[str]):
         ending = path.rsplit(".", 1)[-1]
-        if ending not in _OPENERS:
-            raise ValueError(f"unknown model format {ending!r}; choose from {', '.join(_OPENERS)}")
+        if ending not in FORMATS:
+            raise ValueError(f"unknown model format {ending!r}; choose from {', '.join(FORMATS)}")
         file = spark.read.format("binaryFile").load(literal_path(path))
         found = file.where(F.col("length") <= MAX_MODEL_BYTES).select("content").first()
         if found is None:
             raise ValueError(f"{path} is empty or over {MAX_MODEL_BYTES} bytes")
         self.features = list(features)
-        self._open = _OPENERS[ending]
-        self._content = spark.sparkContext.broadcast(bytes(found.content))
-
-    def predict(self, inputs: DataFrame, output: str = "precip") -> DataFrame:
-        """Add the prediction, null where a feature is missing. A worker loads the model once."""
-        require_columns(inputs, self.features, "this model")
-        open_model, content = self._open, self._content
+        content = bytes(found.content)
+        if ending == "json":
+            self._rain = TreeDump(content).prediction(self.features)
+        else:
+            self._rain = self._by_library(spark, _OPENERS[ending], content)
+
+    def _by_library(
+        self, spark: SparkSession, open_model: Callable[[bytes], Predictor], content: bytes
+    ) -> Column:
+        """The prediction of a model that each worker loads once."""
+        shared = spark.sparkContext.broadcast(content)
 
         def load() -> Predictor:
-            model = open_model(content.value)
+            model = open_model(shared.value)
             return lambda rows: np.ravel(model(np.nan_to_num(rows))).astype(np.float64)
 
         apply = predict_batch_udf(
@@ -78,5 +85,9 @@ class ImportedModel:
             batch_size=_ROWS_PER_CALL,
             input_tensor_shapes=[[len(self.features)]],
         )
-        rain = apply(F.array(*self.features).cast("array<double>"))
-        return inputs.withColumn(output, F.when(all_finite(self.features), rain))
+        return apply(F.array(*self.features).cast("array<double>"))
+
+    def predict(self, inputs: DataFrame, output: str = "precip") -> DataFrame:
+        """Add the prediction, null where a feature is missing."""
+        require_columns(inputs, self.features, "this model")
+        return inputs.withColumn(output, F.when(all_finite(self.features), self._rain))

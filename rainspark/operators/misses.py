@@ -9,13 +9,18 @@ from rainspark.functions.bins import finite_term
 from rainspark.functions.clock import utc_hour
 from rainspark.functions.values import quoted
 from rainspark.operators import acoustics
-from rainspark.operators.gauges import HOUR_KEY, gauge_per_hour, published_rain
+from rainspark.operators.gauges import HOUR_KEY, correlation, gauge_per_hour, published_rain
 from rainspark.operators.health import FAILURE_COUNTS, REPORT_COLUMNS, failed
 from rainspark.operators.joins import look_up
 from rainspark.schemas import SENSORS
 
 # The sensors whose readings the backend's rain model relies on.
 MODEL_SENSORS = ("p", "rh", "therm_temp")
+# The report's figures that might explain a rain error, and the ways to be wrong.
+ERROR_MEASURES = ("wind_speed_max", *REPORT_COLUMNS[REPORT_COLUMNS.index("tair") :])
+ERROR_OUTCOMES = ("under", "over", "diff_precip")
+# Means that differ by no more than this differ only in the order of their additions.
+_NOISE = 1e-9
 
 
 def under_reported(compared: DataFrame) -> DataFrame:
@@ -69,6 +74,27 @@ def missed_by_version(missed: DataFrame) -> DataFrame:
     )
 
 
+def error_correlates(compared: DataFrame) -> DataFrame:
+    """Correlate each of the `ERROR_MEASURES` with each outcome, over the compared hours with rain.
+
+    `n` counts the hours that have the measure. The correlation is null unless both sides vary.
+    """
+    names = (*ERROR_OUTCOMES, *ERROR_MEASURES)
+    wet = compared.where("precip is not null and (precip > 0 or ref_precip > 0)")
+    figures = wet.select(*(F.col(name).cast("double") for name in names))
+    # A row of nulls gives every pair its row even when it never rained.
+    nothing = compared.sparkSession.range(1).select(*(F.lit(None) for _ in names))
+    varies = F.expr(f"least(max(x) - min(x), max(y) - min(y)) > {_NOISE}")
+    return (
+        figures.union(nothing)
+        .unpivot(list(ERROR_OUTCOMES), list(ERROR_MEASURES), "measure", "x")
+        .unpivot(["measure", "x"], list(ERROR_OUTCOMES), "outcome", "y")
+        .withColumn("y", F.when(F.isnotnull("x"), F.col("y")))
+        .groupBy("measure", "outcome")
+        .agg(F.count("x").alias("n"), F.when(varies, correlation("x", "y")).alias("correlation"))
+    )
+
+
 def _rainy_hours(hourly_weather: DataFrame, gauge_hourly: DataFrame) -> DataFrame:
     """The published hours in which some gauge row saw rain, each once, with the greatest value."""
     rainy = gauge_per_hour(gauge_hourly.where("ref_precip > 0"), F.max)

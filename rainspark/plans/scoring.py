@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from rainspark.functions.clock import utc_hour
 from rainspark.models.boosted import RainModel
+from rainspark.models.drift import input_drift
 from rainspark.models.imported import ImportedModel
 from rainspark.operators.cleaning import drop_missing_spectrum
 from rainspark.operators.feeds import merge_feeds
 from rainspark.operators.gauges import HOUR_KEY, gauge_per_hour, published_rain
 from rainspark.operators.humidity import unify_internal_rh
 from rainspark.operators.joins import without_null_keys
-from rainspark.plans.features import SCORING_FEATURES, key_columns, model_inputs
+from rainspark.operators.layout import unite
+from rainspark.plans.features import SCORING_FEATURES, TRAINING_FEATURES, key_columns, model_inputs
 from rainspark.schemas import READING_KEY
 from rainspark.session import stage
 from rainspark.sources.store import publish
@@ -37,6 +39,11 @@ class Scenario:
     value: str
 
 
+def inputs_of(model: RainModel, observations: DataFrame) -> DataFrame:
+    """The `model_inputs` by the model's own feature list and curve."""
+    return model_inputs(observations, model.features, curve=model.curve)
+
+
 def _require_features(model: RainModel, names: Sequence[str]) -> None:
     unknown = [name for name in names if name not in model.features]
     if unknown:
@@ -54,7 +61,7 @@ def score_rainfall(
     overrides = overrides or {}
     model = RainModel.load(observations.sparkSession, model_path)
     _require_features(model, list(overrides))
-    inputs = model_inputs(observations, model.features)
+    inputs = inputs_of(model, observations)
     inputs = inputs.withColumns({name: F.expr(value) for name, value in overrides.items()})
     return Scored(model.predict(inputs), model.importances())
 
@@ -67,6 +74,30 @@ def score_with_imported_model(
     return model.predict(model_inputs(observations, features))
 
 
+def score_fleet_with_imported_model(
+    history: DataFrame,
+    feeds: Sequence[DataFrame],
+    model_file: str,
+    features: Sequence[str] = SCORING_FEATURES,
+) -> DataFrame:
+    """Score the stored history and the three merged feeds, of either hardware generation.
+
+    Units and slopes are worked out within each `source`. `source_id` is a row's `row_id` in the
+    `history`, or its weather reading's `msg_id` in the `feeds`.
+    """
+    model = ImportedModel(history.sparkSession, model_file, features)
+    calibrated, dsd_raw, internal = feeds
+    merged = merge_feeds(stage(calibrated.distinct(), "readings"), dsd_raw, internal)
+    sources = (("history", "row_id", history), ("feeds", "msg_id", stage(merged, "merged")))
+    inputs = (
+        model_inputs(unify_internal_rh(rows), features).selectExpr(
+            f"'{source}' as source", f"{key} as source_id", *READING_KEY, *features
+        )
+        for source, key, rows in sources
+    )
+    return model.predict(unite(inputs))
+
+
 def what_if(observations: DataFrame, model_path: str, scenarios: Sequence[Scenario]) -> DataFrame:
     """One row per complete observation and scenario, with the prediction before and after."""
     model = RainModel.load(observations.sparkSession, model_path)
@@ -84,7 +115,7 @@ def what_if(observations: DataFrame, model_path: str, scenarios: Sequence[Scenar
         name: F.when(F.col("feature") == name, F.col("new_value")).otherwise(F.col(name))
         for name in {scenario.feature for scenario in scenarios}
     }
-    base = model.predict(model_inputs(observations, model.features), "base_precip")
+    base = model.predict(inputs_of(model, observations), "base_precip")
     changed = model.predict(base.select("*", F.inline(F.array(*cases))).withColumns(overridden))
     outcome = ("scenario", "feature", "old_value", "new_value", "base_precip", "precip")
     return changed.select(*key_columns(observations), *outcome)
@@ -108,6 +139,20 @@ def compare_with_backend(hourly: DataFrame, hourly_weather: DataFrame) -> DataFr
     )
 
 
+def _merge_distinct(calibrated: DataFrame, dsd_raw: DataFrame, internal: DataFrame) -> DataFrame:
+    readings = stage(without_null_keys(calibrated, READING_KEY).distinct(), "readings")
+    return merge_feeds(readings, dsd_raw, internal)
+
+
+def check_input_drift(
+    history: DataFrame, feeds: Sequence[DataFrame], features: Sequence[str] = TRAINING_FEATURES
+) -> DataFrame:
+    """The `input_drift` from the history's model inputs to those that the three feeds yield."""
+    heard = stage(drop_missing_spectrum(_merge_distinct(*feeds)), "merged")
+    new = model_inputs(unify_internal_rh(heard), features)
+    return input_drift(model_inputs(history, features), new, features)
+
+
 def feeds_to_hourly_rain(
     calibrated: DataFrame,
     dsd_raw: DataFrame,
@@ -122,8 +167,7 @@ def feeds_to_hourly_rain(
     whole and read by the next, so running again after a stop stores the same rows.
     """
     model = RainModel.load(calibrated.sparkSession, model_path)
-    readings = stage(without_null_keys(calibrated, READING_KEY).distinct(), "readings")
-    merged = publish(merge_feeds(readings, dsd_raw, internal), f"{store}/merged")
-    inputs = model_inputs(unify_internal_rh(drop_missing_spectrum(merged)), model.features)
+    merged = publish(_merge_distinct(calibrated, dsd_raw, internal), f"{store}/merged")
+    inputs = inputs_of(model, unify_internal_rh(drop_missing_spectrum(merged)))
     predictions = publish(model.predict(inputs), f"{store}/predictions")
     return publish(hourly_rain(predictions, gauge_hourly), f"{store}/hourly")

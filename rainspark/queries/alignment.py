@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rainspark.functions.clock import seconds_between
 from rainspark.operators import feeds
 from rainspark.operators.asof import with_latest_matches
+from rainspark.operators.clocks import clock_offsets
 from rainspark.operators.layout import nan_to_null
 from rainspark.sources.tables import load_table
 
@@ -42,3 +43,9 @@ def merge_feeds_unkeyed(spark: SparkSession, folder: str) -> DataFrame:
 def merge_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Show per device and day how many weather readings find their two matches."""
     return feeds.merge_coverage(*load_feeds(spark, folder))
+
+
+def feed_clock_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each device's sound and internal humidity clocks are from its weather clock."""
+    calibrated, dsd_raw, internal_rh = load_feeds(spark, folder)
+    return clock_offsets(calibrated, {"dsd_raw": dsd_raw, "internal_rh": internal_rh})

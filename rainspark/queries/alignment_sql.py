@@ -46,3 +46,25 @@ from (select distinct msg_id, device, time from calibrated where {KEYED}) c
     {_matches("dsd_raw")} {_matches("internal_rh")}
 group by all
 """
+
+FEED_CLOCK_OFFSETS = f"""
+with others as (
+    select 'dsd_raw' as feed, device, epoch_us(time) as instant from dsd_raw
+    union select 'internal_rh', device, epoch_us(time) from internal_rh
+), gaps as (
+    select c.device, feeds.feed,
+        first(instant - own order by abs(instant - own), instant) as shift,
+        min(own - instant) filter (instant <= own) as lag
+    from (select distinct device, epoch_us(time) as own from calibrated where {KEYED}) c
+        cross join unnest(['dsd_raw', 'internal_rh']) feeds(feed)
+        left join others o
+            on o.feed = feeds.feed and o.device = c.device and abs(instant - own) <= 300e6
+    group by c.device, feeds.feed, own
+)
+select device, feed, count(*) as readings, count(shift) as paired,
+    median(shift::double) / 1e6 as offset_seconds, mad(shift::double) / 1e6 as spread_seconds,
+    count(lag) as matched,
+    list_sort(list(lag))[(95 * count(lag) + 99) // 100] / 1e6 as tolerance_seconds
+from gaps
+group by device, feed
+"""

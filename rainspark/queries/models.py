@@ -11,7 +11,7 @@ from rainspark.models import evaluation, labels, weights
 from rainspark.models.boosted import COMPACT, PRODUCTION, Boosting, RainModel
 from rainspark.models.plausibility import PlausibilityCurve
 from rainspark.operators import humidity
-from rainspark.plans import scoring, training
+from rainspark.plans import release, scoring, training
 from rainspark.plans.features import SCORING_FEATURES, TRAINING_FEATURES
 from rainspark.queries.alignment import load_feeds
 from rainspark.queries.history import load_history
@@ -106,14 +106,27 @@ def model_vs_backend_hourly(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.compare_with_backend(hourly, load_table(spark, folder, "hourly_weather"))
 
 
+def promote_rain_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Let a ten-feature candidate challenge the served model on the held-out hours."""
+    served, candidate = store_model(spark, folder), store_model(spark, folder, TRAINING_FEATURES)
+    data = _history_and_labels(spark, folder)
+    return release.promote_rain_model(*data, served.path, candidate.path)
+
+
+def model_input_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hardware type, how far the feeds' model inputs have moved from the history's."""
+    return scoring.check_input_drift(load_history(spark, folder), load_feeds(spark, folder))
+
+
 def fit_dsd_weights(spark: SparkSession, folder: str) -> DataFrame:
     """The non-negative weight of each drop bin that best turns drop counts into rain rate."""
     return weights.fit_dsd_weights(*_history_and_labels(spark, folder))
 
 
 def rh_plausibility_curve(spark: SparkSession, folder: str) -> DataFrame:
-    """The most rain that is plausible at each observation's humidity, as the labels show it."""
+    """The most rain that is plausible at each observation's humidity, by a stored curve."""
     history, truth = _history_and_labels(spark, folder)
-    keyed = history.select("row_id", "device", "time", "rh")
-    observations = humidity.to_percent(keyed, {"rh": humidity.DETECT})
-    return PlausibilityCurve.fit(labels.attach_labels(observations, truth)).add_to(observations)
+    path = scratch_path(spark, "curve")
+    PlausibilityCurve.learn(history, truth).save(spark, path)
+    observations = humidity.to_percent(history.select("row_id", "rh"), {"rh": humidity.DETECT})
+    return PlausibilityCurve.load(spark, path).add_to(observations)

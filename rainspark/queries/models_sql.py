@@ -1,6 +1,8 @@
 """In DuckDB's SQL, those results of `models` that no fitted model decides."""
 
-from rainspark.queries.common_sql import finite
+from rainspark.queries.alignment_sql import MERGE_FEEDS
+from rainspark.queries.common_sql import KEYED, SIZES, finite
+from rainspark.queries.features_sql import MODEL_INPUTS
 
 ATTACH_LABELS = f"""
 select row_id, h.device, h.time, avg({finite("label")}) as label,
@@ -8,3 +10,50 @@ select row_id, h.device, h.time, avg({finite("label")}) as label,
 from merged_history h left join rain_labels l on l.device = h.device and l.time = h.time
 group by all
 """
+
+
+def on_merged_feeds(statement: str, condition: str = "true") -> str:
+    """A statement about the history, applied to the distinct merged feeds in its place."""
+    wide = (f"{f}[{i + 1}] as {f}{i}" for f, size in SIZES.items() for i in range(size))
+    return f"""
+    with merged_history as materialized (
+        select msg_id as row_id, time, device, tair, tdew, rh, swdw, slp, {", ".join(wide)},
+            coalesce({finite("rh_u21")}, spec_rh_1) as rh_u21
+        from (select distinct * from ({MERGE_FEEDS})) where {condition})
+    from ({statement})"""
+
+
+def _rounded_values(inputs: str) -> str:
+    return f"""
+    select left(device, 4) as device_type, feature, round(value, 6) as value
+    from (unpivot ({inputs}) on columns(* exclude (row_id, device, time))
+        into name feature value value)"""
+
+
+_HEARD_INPUTS = on_merged_feeds(MODEL_INPUTS, f"{KEYED} and list_count(fft[2:4]) > 0")
+
+MODEL_INPUT_DRIFT = f"""
+with old as materialized ({_rounded_values(MODEL_INPUTS)}),
+fresh as materialized ({_rounded_values(_HEARD_INPUTS)}),
+sides as (
+    select device_type, feature, value, true as is_new from fresh
+    union all
+    select types.device_type, feature, value, false
+    from old, (select distinct device_type from fresh) types
+), shares as (
+    select *,
+        sum(is_new::int) over up_to / sum(is_new::int) over whole
+            - sum(1 - is_new::int) over up_to / nullif(sum(1 - is_new::int) over whole, 0) as gap,
+        value not between min(value) filter (not is_new) over whole
+            and max(value) filter (not is_new) over whole as outside
+    from sides
+    window whole as (partition by device_type, feature), up_to as (whole order by value)
+)
+select device_type, feature,
+    count(*) filter (not is_new) as baseline_rows, count(*) filter (is_new) as new_rows,
+    median(value) filter (not is_new) as baseline_median,
+    median(value) filter (is_new) as new_median,
+    max(abs(gap)) as distance, sum(outside::int)::bigint as outside_rows
+from shares
+group by all
+"""

@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rainspark.models import calibration, odds
 from rainspark.operators import gauges, misses, profiles
-from rainspark.plans.validation import health_report, validate_against_gauges
+from rainspark.plans.validation import (
+    compare_study,
+    correlate_rain_errors,
+    validate_against_gauges,
+)
 from rainspark.queries.health import load_study
 from rainspark.queries.history import load_history
 from rainspark.session import scratch_path
@@ -14,9 +18,7 @@ from rainspark.sources.tables import load_table
 
 
 def _compared(spark: SparkSession, folder: str) -> DataFrame:
-    tables, study = partial(load_table, spark, folder), load_study(spark, folder)
-    report = study.compared(health_report(tables, study))
-    return gauges.compare_with_gauges(report, tables("gauge_hourly"))
+    return compare_study(partial(load_table, spark, folder), load_study(spark, folder))
 
 
 def _hours_and_gauges(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -63,6 +65,11 @@ def missed_rain_versions(spark: SparkSession, folder: str) -> DataFrame:
     return misses.missed_by_version(missed_rain(spark, folder))
 
 
+def rain_error_correlates(spark: SparkSession, folder: str) -> DataFrame:
+    """How each weather, battery, restart and failure figure goes with the study's rain errors."""
+    return correlate_rain_errors(partial(load_table, spark, folder), load_study(spark, folder))
+
+
 def missed_rain_acoustics(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the device sent nothing, heard nothing or heard drops in each missed hour."""
     observations = load_history(spark, folder)

@@ -162,3 +162,20 @@ where own.precip = 0 and own.device != other.device
 group by all
 having wet_neighbours > neighbours / 2
 """
+
+_MEASURES = """wind_speed_max, tair, rh, p, swdw, raw_sync, p_ct, rh_ct, temp_ct, therm_temp_ct,
+    p3_ct, press_temp_ct, avg_batt_current, avg_batt_pct, min_batt_volt, reset_0, reset_1, reset_2,
+    reset_5, reset_6, reset_8, reset_9, reset_12, reset_13, reset_14"""
+
+RAIN_ERROR_CORRELATES = f"""
+select measure, outcome, count(xs[i]) as n,
+    case when max(xs[i]) - min(xs[i]) > 1e-9 and max(ys[j]) - min(ys[j]) > 1e-9
+        then corr(xs[i], ys[j]) end as correlation
+from unnest(regexp_extract_all('{_MEASURES}', '\\w+')) with ordinality measures(measure, i)
+    cross join unnest(['under', 'over', 'diff_precip']) with ordinality outcomes(outcome, j)
+    left join (
+        select [{_MEASURES}] as xs, [under, "over", diff_precip] as ys
+        from ({GAUGE_VALIDATION}) where precip > 0 or (precip is not null and ref_precip > 0)
+    ) on xs[i] is not null
+group by all
+"""

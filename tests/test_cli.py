@@ -3,6 +3,7 @@
 import pytest
 
 from rainspark.cli import main
+from rainspark.schemas import ALL_BINS
 from tests.support import write_files
 
 
@@ -70,3 +71,12 @@ def test_a_refusal_is_one_line(spark, tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):
         run("ingest", tmp_path / "typo", tmp_path / "store")
     assert capsys.readouterr().err == f"rainspark: there is no folder {tmp_path}/typo\n"
+
+
+def test_files_in_another_dialect_are_migrated_once(spark, tmp_path, capsys):
+    header = ";".join(["device", "time", *ALL_BINS])
+    write_files(tmp_path, {"old.csv": f"{header}\na;2023-07-01T00:00:00-07:00;1\n"})
+    dialect = ("--format", "csv", "--option", "sep=;")
+    for _ in range(2):
+        run("migrate", tmp_path / "old.csv", tmp_path / "store", *dialect)
+        assert "the history has 1 rows" in capsys.readouterr().out

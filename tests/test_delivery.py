@@ -4,10 +4,13 @@ import pytest
 from pyspark.errors import PySparkException
 
 from rainspark.plans import ingest
-from rainspark.schemas import ALL_BINS
+from rainspark.schemas import ALL_BINS, REPAIRS
+from rainspark.session import small_table
 from rainspark.sources.delivery import Delivery, file_manifest
 from rainspark.sources.store import BatchTable
 from rainspark.streaming.delivery import DeliveryIngest
+from rainspark.streaming.job import read_stream
+from rainspark.streaming.replay import QuarantineReplay
 from tests.support import INF, assert_same_rows, at, records, spread, table, values, write_files
 
 CHUNKS = {
@@ -143,3 +146,67 @@ def test_watching_stores_each_line_once_through_a_stop(spark, delivery, tmp_path
     for feed, lines in delivery.sorted_out()[0].items():
         assert_same_rows(job.feeds[feed].read(), lines)
     assert (stored.count(), job.quarantine.read().count()) == (8, 3)
+
+
+def test_no_chunk_and_no_line_is_passed_over(spark, tmp_path):
+    chunks = {
+        "_calibrated_1.csv": "time,device\n2023-01-05 00:00:00,a\n   \n2023-01-05 00:05:00,a\n",
+        "late_header_internal.csv": "\ntime,device,rh_u21\n",
+    }
+    folder = str(tmp_path / "july")
+    write_files(tmp_path / "july", chunks)
+    delivery = Delivery(spark, folder)
+    routed = values(file_manifest(spark, str(tmp_path), "", "july").dropna(), "path", "path")
+    times = records(delivery.check_times(), "path")
+    headers = records(delivery.check_headers(), "path")
+    assert [row["path"] for row in times] == [row["path"] for row in headers] == routed
+    assert [tuple(row.values())[2:5] for row in times] == [(3, 0, 1), (1, 1, 0)]
+    assert (headers[1]["missing_columns"], headers[1]["ok"]) == ("device,time", False)
+
+    merged = ingest.merge_delivery(spark, folder, str(tmp_path / "out"))
+    job = DeliveryIngest(spark, str(tmp_path / "store"), folder)
+    assert merged.batch.count() == job.catch_up(job.arrivals()).count() == 2
+    for quarantine in (merged.quarantine, job.quarantine.read()):
+        assert values(quarantine, "time", "path") == ["   ", None]
+
+
+def test_ingest_can_match_by_time_alone(spark, folder, tmp_path):
+    history = ingest.ingest_delivery(spark, str(folder), str(tmp_path), by=()).history
+    found = [(row["device"], row["rh_u21"]) for row in records(history, "tair")]
+    assert found == [("a", 40), ("a", None), ("b", 40)]
+
+
+def test_the_latest_usable_repair_wins_whenever_it_comes(spark, tmp_path, monkeypatch):
+    landing, inbox, path = tmp_path / "july", str(tmp_path / "repairs"), "july/a_calibrated_1.csv"
+    landing.mkdir()
+
+    def catch_up(*repairs):
+        rows = [(number, None, path, line_no, line) for number, line_no, line in repairs]
+        small_table(spark, rows, REPAIRS.toDDL()).coalesce(1).write.mode("append").parquet(inbox)
+        job = QuarantineReplay(spark, str(tmp_path / "store"), str(landing))
+        return job, job.catch_up(job.arrivals(), read_stream(spark, inbox, REPAIRS))
+
+    early = (5, 4, "2023-01-05 01:00:00,a,50,51")
+    assert catch_up(early, (6, 2, "2023-01-05 02:00:00,a,60"))[1].isEmpty()
+    write_files(landing, {"a_calibrated_1.csv": CHUNKS["a_calibrated_1.csv"]})
+    append = BatchTable.append
+
+    def stop_before_the_quarantine(self, rows, number):
+        assert not self.path.endswith("quarantine"), "stopped"
+        append(self, rows, number)
+
+    with monkeypatch.context() as patch, pytest.raises(PySparkException, match="stopped"):
+        patch.setattr(BatchTable, "append", stop_before_the_quarantine)
+        catch_up()
+    unusable = ((9, 4, "still no clock,a,90"), (10, 5, "2023-01-05 03:00:00,a\n"), (11, 6, None))
+    job, lines = catch_up(early, (7, 4, "2023-02-01 00:00:00,a,70"), *unusable)
+
+    names = ("line_no", "status", "repair_id", "tair", "tdew")
+    assert [tuple(map(row.get, names)) for row in records(lines, "line_no")] == [
+        (2, "ingested", None, 1, None),
+        (4, "replayed", 7, 70, None),
+        (5, "quarantined", None, None, None),
+        (6, "quarantined", None, None, None),
+        (7, "ingested", None, 4, None),
+    ]
+    assert values(job.quarantine.read(), "line", "line_no") == [CHUNKS[path[5:]].split()[0], ",a,3"]

@@ -1,5 +1,6 @@
 """Training, storing, applying and evaluating the boosted-tree model."""
 
+import json
 import pickle
 from dataclasses import replace
 from functools import partial
@@ -7,18 +8,21 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rainspark.models import evaluation
 from rainspark.models.boosted import COMPACT, PRODUCTION, RainModel
-from rainspark.plans import scoring, training
+from rainspark.models.plausibility import CURVE_FEATURE, PlausibilityCurve
+from rainspark.plans import release, scoring, training
 from rainspark.plans.features import SCORING_FEATURES, TRAINING_FEATURES
 from rainspark.queries import models
 from rainspark.queries.alignment import load_feeds
 from rainspark.queries.features_sql import SCORING_INPUTS
 from rainspark.queries.history import load_history
 from rainspark.session import small_table
+from rainspark.sources.storage import Location
 from rainspark.sources.tables import load_table
-from tests.support import NAN, assert_same_rows, run_sql, table, values
+from tests.support import NAN, assert_same_rows, records, run_sql, table, values
 
 WEATHER_FEATURES = TRAINING_FEATURES[TRAINING_FEATURES.index("rh_roc") :]
 
@@ -162,6 +166,66 @@ def test_a_pickled_model_gets_its_features_in_order(spark, tmp_path):
         scoring.score_with_imported_model(history, "model.h5")
 
 
+def test_a_tree_dump_runs_as_expressions(spark, tmp_path):
+    def split(feature, threshold, left, right):
+        sides = {"left_child": left, "right_child": right}
+        return {"split_feature": feature, "threshold": threshold, "decision_type": "<=", **sides}
+
+    # Two made-up trees: a constant, and one of uneven depth.
+    low, middle, high = ({"leaf_value": value} for value in (1.0, 10.0, 100.0))
+    trees = [{"leaf_value": 0.5}, split(1, 5.0, low, split(0, 0.0, middle, high))]
+    dump = {"objective": "regression", "feature_names": ["a", "b"]}
+    path = tmp_path / "outside.json"
+    path.write_text(json.dumps({**dump, "tree_info": [{"tree_structure": t} for t in trees]}))
+    inputs = small_table(spark, [(9.0, 5.0), (0.0, 6.0), (1.0, 7.0)], "tair double, swdw double")
+    scored = scoring.score_with_imported_model(inputs, str(path), ["tair", "swdw"])
+    assert values(scored, "precip", "swdw") == [1.5, 10.5, 100.5]
+    with pytest.raises(ValueError, match="takes 2 features"):
+        scoring.score_with_imported_model(inputs, str(path), ["tair"])
+
+
+def test_absolute_loss_withstands_wild_labels(trained):
+    train = trained.examples.where("split = 'train'")
+    wild = values(train, "row_id", "row_id")[::200]
+    spoilt = train.withColumn("label", F.expr(f"if(row_id in {tuple(wild)}, 999D, label)"))
+    model = RainModel.fit(spoilt, TRAINING_FEATURES, replace(PRODUCTION, trees=20))
+    assert error_against_the_median(model.predict(trained.examples)) < 0.5
+    errors = model.errors_by_trees(train)
+    assert errors[-1] < 0.9 * errors[0]
+
+
+def test_the_curve_travels_with_its_model_and_ignores_held_out_hours(spark, fleet, tmp_path):
+    history, labels = load_history(spark, fleet), load_table(spark, fleet, "rain_labels")
+    held_out = "unix_seconds(time) div 3600 % 24 % 5 = 0"
+    spoilt = labels.withColumn("label", F.expr(f"if({held_out}, 999D, label)"))
+    features, settings = [CURVE_FEATURE, "dsd_max"], replace(COMPACT, trees=2)
+    fitted = training.train_rain_model(history, spoilt, str(tmp_path), features, settings)
+    assert RainModel.load(spark, str(tmp_path)).curve == PlausibilityCurve.learn(history, labels)
+    scored = scoring.score_rainfall(history, str(tmp_path)).predictions
+    assert_same_rows(scored, fitted.predictions().drop("split", "label"))
+
+
+def test_only_a_better_model_is_promoted_and_a_stop_leaves_the_old(spark, fleet, trained, tmp_path):
+    weak, served = str(tmp_path / "weak"), str(tmp_path / "served")
+    model = RainModel.fit(trained.examples.dropna(), ["swdw"], replace(COMPACT, trees=1))
+    for path in (weak, served):
+        model.save(path)
+    labels = load_table(spark, fleet, "rain_labels")
+    promote = partial(release.promote_rain_model, trained.examples.drop("split", "label"))
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(AttributeError, match="publish"):
+        patch.delattr(Location, "publish_text")
+        promote(labels, served, trained.path)
+    assert promote(labels.limit(0), served, trained.path).isEmpty()
+    assert RainModel.load(spark, served).features == ["swdw"]
+
+    for candidate, winner in ((trained.path, "candidate_precip"), (weak, "current_precip")):
+        rows = records(promote(labels, served, candidate))
+        assert len(rows) == trained.examples.where("split = 'test'").count()
+        assert {row["promoted"] for row in rows} == {candidate != weak}
+        assert all(row["served_precip"] == row[winner] for row in rows)
+
+
 @pytest.mark.slow
 def test_the_full_production_model_halves_the_error(spark, fleet):
     assert error_against_the_median(models.train_rain_model(spark, fleet)) < 0.5

@@ -2,9 +2,12 @@
 
 import gzip
 
+import pandas as pd
 import pytest
+from pyspark.errors import PySparkException
 
 from rainspark.plans.history import export_history, export_in_time_order
+from rainspark.plans.migration import HistoryFiles, import_history
 from rainspark.session import small_table
 from rainspark.sources.listing import list_files
 from rainspark.sources.tables import read_csv_files, read_table, write_table
@@ -105,3 +108,61 @@ def test_positions_run_on_across_the_sorted_files(spark, configure, tmp_path):
     ordered = records(export_in_time_order(rows, str(tmp_path)), "position")
     assert [row["position"] for row in ordered] == list(range(1, 3001))
     assert [row["row_id"] for row in ordered] == sorted(range(3000), key=lambda i: i % 3 or 3)
+
+
+@pytest.mark.parametrize(
+    ("text", "options"),
+    [
+        ("time, device, tair\n2023-01-05 00:00, a b, 1.5\n", {"ignoreLeadingWhiteSpace": "true"}),
+        ("time||device||tair\n2023-01-05 00:00||a b||1.5\n", {"sep": "||"}),
+        ("time\tdevice\ttair\n2023-01-05 00:00\ta b\t1.5\n", {"sep": "\\t"}),
+        ("time\tdevice\ttair\n2023-01-05 00:00\ta b\t1.5\n", {"delimiter": "\t"}),
+        ("time,'device',tair;2023-01-05 00:00,'a b',1.5", {"quote": "'", "lineSep": ";"}),
+        ("time,device,tair\r\n2023-01-05 00:00,a b,1.5\r\n", {"encoding": "UTF-16"}),
+    ],
+)
+def test_options_govern_header_and_body_alike(spark, tmp_path, text, options):
+    (tmp_path / "_one.csv").write_bytes(text.encode(options.get("encoding", "UTF-8")))
+    found = records(read_table(spark, str(tmp_path / "_one.csv"), **options))
+    assert found == [{"time": at(), "device": "a b", "tair": 1.5}]
+
+
+def test_only_a_writers_own_files_are_skipped(spark, tmp_path):
+    write_table(small_table(spark, [('two\r\n"lines"',)], "note string"), str(tmp_path), "csv")
+    write_files(tmp_path, {"_old/x.csv": "note\nold\n", ".y.csv": "note\ndotted\n"})
+    found = values(read_table(spark, str(tmp_path), multiLine="true"), "note", "note")
+    assert found == ["dotted", "old", 'two\r\n"lines"']
+
+
+@pytest.mark.parametrize("zone", [None, "America/Denver"])
+def test_nanosecond_times_round_down(spark, tmp_path, zone):
+    texts = ["1969-12-31 23:59:59.999999001", "2023-01-05 00:00:00.000001999", None]
+    times = pd.to_datetime(texts, utc=True).tz_convert(zone)
+    pd.DataFrame({"row_id": range(3), "time": times}).to_parquet(tmp_path / "a b.parquet")
+    settings = spark.conf.getAll
+    found = values(read_table(spark, str(tmp_path), "parquet"), "time", "row_id")
+    assert found == [pd.Timestamp(-1000, tz="UTC"), at(seconds=0.000001), None]
+    assert spark.conf.getAll == settings
+
+
+def test_a_failed_write_leaves_the_earlier_output_in_place(spark, tmp_path):
+    target = str(tmp_path / "out")
+    write_table(spark.range(3), target)
+    with pytest.raises(PySparkException, match="stopped"):
+        write_table(spark.range(3).selectExpr("bigint(raise_error('stopped' || id))"), target)
+    assert spark.read.parquet(target).count() == 3
+    assert [path.name for path in tmp_path.iterdir()] == ["out"]
+
+
+def test_importing_again_doubles_nothing_but_repeats_stay(spark, tmp_path):
+    rows = table(spark, "merged_history", *[{"device": "", "tair": NAN, "time": at()}] * 2, {})
+    sources = {form: HistoryFiles(str(tmp_path / form), form) for form in ("csv", "parquet")}
+    for files in sources.values():
+        write_table(rows, files.path, files.format)
+    import_history(spark, {"csv": sources["csv"]}, str(tmp_path / "store"))
+    stored = records(import_history(spark, sources, str(tmp_path / "store")), "form", "time")
+    assert [(row["form"], row["time"], row["device"], row["tair"]) for row in stored] == [
+        (form, time, None, None) for form in sources for time in (None, at(), at())
+    ]
+    with pytest.raises(ValueError, match="unknown format"):
+        import_history(spark, {"sheet": HistoryFiles(str(tmp_path), "xlsx")}, str(tmp_path))
