@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from rainspark.llm.batches import STRIDE, mix, places_in_runs, text_function
 from rainspark.llm.components import connected_components, with_component
-from rainspark.llm.steps import deal_into_tiles, store, stores_result, whole_text
+from rainspark.llm.steps import deal_into_tiles, narrowed_to, store, stores_result, whole_text
 
 WeightedSet = tuple[np.ndarray, np.ndarray]
 
@@ -171,8 +171,9 @@ def _followers(signatures: DataFrame) -> DataFrame:
     buckets = members.groupBy("bucket").agg(
         F.min("doc_id").alias("leader"), F.count("*").alias("members")
     )
-    shared = buckets.where(F.col("members") > 1).drop("members")
-    return members.join(shared.hint("merge"), "bucket").where(F.col("doc_id") != F.col("leader"))
+    shared = store(buckets.where(F.col("members") > 1).drop("members"), "shared-buckets")
+    led = narrowed_to(members, shared, "bucket").join(shared, "bucket")
+    return led.where(F.col("doc_id") != F.col("leader"))
 
 
 def _leader_pairs(followers: DataFrame, signatures: DataFrame, method: DartMinHash) -> DataFrame:
@@ -231,6 +232,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, method: DartMinHash) -> DataFr
         return pairs
     pairs_schema = pairs.schema
     ids = pairs.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id")).distinct()
-    needed = store(texts.join(ids, "doc_id", "left_semi").distinct(), "candidate-texts")
+    needed = narrowed_to(texts, ids, "doc_id").join(ids, "doc_id", "left_semi")
+    needed = store(needed.distinct(), "candidate-texts")
     both = pairs.join(needed, "doc_id").join(needed.toDF("other_id", "other_text"), "other_id")
     return both.mapInArrow(check, pairs_schema)
