@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainspark.llm.steps import store
+from rainspark.operators.joins import look_up
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -37,14 +38,14 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the smaller end of every edge on to that end's own least neighbour."""
-    moved = edges.join(_least_neighbours(edges).toDF("root", "least"), "root", "left")
+    moved = look_up(edges, _least_neighbours(edges).toDF("root", "least"), ["root"])
     return moved.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang a node and all its smaller neighbours on the least of them."""
     mover = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    hung = edges.join(_least_neighbours(edges), "node")
+    hung = look_up(edges, _least_neighbours(edges), ["node"], "inner")
     return hung.select(mover.alias("node"), F.col("least").alias("root")).distinct()
 
 

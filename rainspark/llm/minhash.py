@@ -9,13 +9,12 @@ for n shingles costs O(n + k log k) rather than O(n k).
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache, reduce
-from operator import add
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +22,7 @@ from pyspark.sql import functions as F
 from rainspark.llm.batches import STRIDE, mix, places_in_runs, text_function
 from rainspark.llm.components import connected_components, with_component
 from rainspark.llm.steps import deal_into_tiles, narrowed_to, store, stores_result, whole_text
+from rainspark.operators.joins import look_up
 
 WeightedSet = tuple[np.ndarray, np.ndarray]
 
@@ -32,6 +32,8 @@ _POISSON_STEPS = np.cumsum([2**32 / math.e / math.factorial(n) for n in range(12
 _NO_DART = np.iinfo(np.uint64).max
 # Signatures rule a pair out only this many standard deviations below the threshold.
 _SCREEN_MARGIN = 4.5
+_BLOCK_ROWS = 512
+_TILE_COLUMNS = ["bucket", "tile", "band", "doc_id", "group", "is_left", "stray"]
 
 
 @dataclass(frozen=True)
@@ -105,13 +107,17 @@ class DartMinHash:
 
         return pa.array(map(one, texts.to_pylist()), _SKETCH)
 
-    def may_be_similar(self, bands: Column, other: Column) -> Column:
-        """Whether two signatures differ in few enough bits for the texts to be worth reading."""
+    @property
+    def most_flips(self) -> int:
+        """The bits in which two signatures may differ for their texts to be worth reading."""
         miss, half = 1 - self.threshold, self.label_bits / 2
         mean = self.bands * self.rows * miss * half
-        deviation = math.sqrt(mean * (0.5 + half * self.threshold))
-        flips = (F.bit_count(bands[band].bitwiseXOR(other[band])) for band in range(self.bands))
-        return reduce(add, flips) <= math.ceil(mean + _SCREEN_MARGIN * deviation)
+        return math.ceil(mean + _SCREEN_MARGIN * math.sqrt(mean * (0.5 + half * self.threshold)))
+
+    def may_be_similar(self, bands: str, other: str) -> Column:
+        """Whether two columns of signatures are within `most_flips` of each other."""
+        flips = (f"bit_count({bands}[{band}] ^ {other}[{band}])" for band in range(self.bands))
+        return F.expr(" + ".join(flips)) <= self.most_flips
 
 
 def weighted_jaccard(one: WeightedSet, other: WeightedSet) -> float:
@@ -128,7 +134,8 @@ def find_near_copies(docs: DataFrame, method: DartMinHash = DartMinHash()) -> Da
     Texts that share a band are linked if their exact weighted Jaccard similarity reaches the
     threshold. Identical sets enter the bands once. Each member of a bucket is first compared with
     the bucket's smallest id; after that, only members that are still in different groups are
-    compared, in bounded tiles. No bucket is capped, and a huge family costs linear work.
+    compared. Comparisons happen in bounded tiles that return only the links which join two groups,
+    so no bucket is capped and no family's pairs are listed.
 
     Returns one row per id: `doc_id`, `group_id` (the group's smallest id) and `kept`. All texts
     without words form one group. Rows that share an id are one document, which each of their
@@ -146,9 +153,10 @@ def find_near_copies(docs: DataFrame, method: DartMinHash = DartMinHash()) -> Da
     signatures = distinct.drop("digest")
 
     followers = store(_followers(signatures), "followers")
-    linked = _verified(_leader_pairs(followers, signatures, method), texts, method)
+    linked = _verified(_leader_tiles(followers, signatures, method), signatures, texts, method)
     groups = connected_components(linked)
-    bridges = _verified(_stray_pairs(followers, groups, signatures, method), texts, method)
+    strays = _stray_tiles(followers, groups, signatures, method)
+    bridges = _verified(strays, signatures, texts, method)
     groups = connected_components(groups.union(bridges).union(copies))
 
     labelled = with_component(sketches.select("doc_id").distinct(), "doc_id", groups, "group_id")
@@ -165,9 +173,9 @@ def drop_near_copies(docs: DataFrame, method: DartMinHash = DartMinHash()) -> Da
 
 
 def _followers(signatures: DataFrame) -> DataFrame:
-    """`bucket`, `doc_id` and `leader` for all but the smallest id in each band's buckets."""
+    """`bucket`, `band`, `doc_id` and `leader` for all but the smallest id of each bucket."""
     bands = signatures.select("doc_id", F.posexplode("bands").alias("band", "value"))
-    members = bands.select(F.xxhash64("band", "value").alias("bucket"), "doc_id")
+    members = bands.select(F.xxhash64("band", "value").alias("bucket"), "band", "doc_id")
     buckets = members.groupBy("bucket").agg(
         F.min("doc_id").alias("leader"), F.count("*").alias("members")
     )
@@ -176,20 +184,30 @@ def _followers(signatures: DataFrame) -> DataFrame:
     return led.where(F.col("doc_id") != F.col("leader"))
 
 
-def _leader_pairs(followers: DataFrame, signatures: DataFrame, method: DartMinHash) -> DataFrame:
-    pairs = followers.select("doc_id", F.col("leader").alias("other_id")).distinct()
-    return (
-        pairs.join(signatures, "doc_id")
-        .join(signatures.toDF("other_id", "other_bands"), "other_id")
-        .where(method.may_be_similar(F.col("bands"), F.col("other_bands")))
-        .select("doc_id", "other_id")
+def _leader_tiles(followers: DataFrame, signatures: DataFrame, method: DartMinHash) -> DataFrame:
+    """Set each leader against those of its followers whose signatures come close to its own."""
+    pairs = (
+        followers.select("doc_id", "leader")
+        .distinct()
+        .join(signatures, "doc_id")
+        .join(signatures.toDF("leader", "leader_bands"), "leader")
+        .where(method.may_be_similar("bands", "leader_bands"))
+    )
+    ends = pairs.selectExpr("leader as bucket", "explode(array(leader, doc_id)) as doc_id")
+    members = store(ends.distinct(), "led-documents").selectExpr(
+        "*", "int(null) as band", "doc_id as group", "doc_id = bucket as is_left", "false as stray"
     )
+    return deal_into_tiles(members, "bucket", "doc_id", _BLOCK_ROWS)
 
 
-def _stray_pairs(
+def _stray_tiles(
     followers: DataFrame, groups: DataFrame, signatures: DataFrame, method: DartMinHash
 ) -> DataFrame:
-    """Set the followers outside a bucket's largest group against all its other followers."""
+    """Set the followers outside a bucket's largest group against all its other followers.
+
+    A row stays in a tile only if some signature on the other side comes close to its own. A pair
+    is left to the first band that it shares.
+    """
     members = with_component(followers.drop("leader"), "doc_id", groups, "group")
     sizes = members.groupBy("bucket", "group").count()
     mixed = sizes.groupBy("bucket").agg(
@@ -197,42 +215,50 @@ def _stray_pairs(
     )
     stray = F.col("group") != F.col("largest")
     sides = F.when(stray, F.lit([True, False])).otherwise(F.lit([False]))
-    members = members.join(mixed.where(F.col("groups") > 1), "bucket").select(
-        "bucket", "doc_id", "group", stray.alias("stray"), F.explode(sides).alias("is_left")
+    members = look_up(members, mixed.where(F.col("groups") > 1), ["bucket"], "inner").select(
+        *members.columns, stray.alias("stray"), F.explode(sides).alias("is_left")
     )
-    tiled = deal_into_tiles(store(members, "mixed-buckets"), "bucket", "doc_id", block_rows=1024)
+    tiled = deal_into_tiles(store(members, "mixed-buckets"), "bucket", "doc_id", _BLOCK_ROWS)
     tiled = tiled.join(signatures, "doc_id")
-    strays, everyone = tiled.where("is_left").alias("a"), tiled.where("not is_left").alias("b")
-    return (
-        strays.join(everyone, ["bucket", "tile"])
-        .where(~F.col("b.stray") | (F.col("a.group") > F.col("b.group")))
-        .where(method.may_be_similar(F.col("a.bands"), F.col("b.bands")))
-        .select(
-            F.greatest("a.doc_id", "b.doc_id").alias("doc_id"),
-            F.least("a.doc_id", "b.doc_id").alias("other_id"),
-        )
-        .distinct()
+    shared = " ".join(f"when a.bands[{n}] = b.bands[{n}] then {n}" for n in range(method.bands))
+    meet = F.expr(
+        "a.bucket = b.bucket and a.tile = b.tile and a.is_left != b.is_left and a.group != b.group"
+        f" and least(a.band, b.band) = case {shared} end"
     )
+    close = meet & method.may_be_similar("a.bands", "b.bands")
+    return store(tiled.alias("a").join(tiled.alias("b"), close, "left_semi").drop("bands"), "strays")
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, method: DartMinHash) -> DataFrame:
-    """The pairs of `doc_id` and `other_id` whose texts reach the threshold."""
-
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles = lru_cache(maxsize=8)(method.shingles)
-        for batch in batches:
-            scores = [
-                weighted_jaccard(shingles(text.as_py()), shingles(other.as_py()))
-                for text, other in zip(batch["text"], batch["other_text"], strict=True)
-            ]
-            yield batch.select(pairs_schema.names).filter(np.array(scores) >= method.threshold)
-
-    pairs = store(pairs, "candidates")
-    if pairs.isEmpty():
-        return pairs
-    pairs_schema = pairs.schema
-    ids = pairs.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id")).distinct()
-    needed = narrowed_to(texts, ids, "doc_id").join(ids, "doc_id", "left_semi")
-    needed = store(needed.distinct(), "candidate-texts")
-    both = pairs.join(needed, "doc_id").join(needed.toDF("other_id", "other_text"), "other_id")
-    return both.mapInArrow(check, pairs_schema)
+def _verified(
+    tiles: DataFrame, signatures: DataFrame, texts: DataFrame, method: DartMinHash
+) -> DataFrame:
+    """Read the texts of each tile, and return the pairs of groups that they prove to be one."""
+
+    def link(tile: pa.Table) -> pa.Table:
+        links = np.array(_link_tile(tile, method), np.int64).reshape(-1, 2)
+        return pa.table({"group": links[:, 0], "other_group": links[:, 1]})
+
+    needed = narrowed_to(texts, tiles, "doc_id").distinct().join(signatures, "doc_id")
+    filled = look_up(tiles.select(*_TILE_COLUMNS), needed, ["doc_id"], "inner")
+    return filled.groupBy("bucket", "tile").applyInArrow(link, "group long, other_group long")
+
+
+def _link_tile(tile: pa.Table, method: DartMinHash) -> list[tuple[int, int]]:
+    """Compare a tile's left texts with its right ones, skipping those that are joined already."""
+    shingles = cache(lambda row: method.shingles(tile["text"][row].as_py()))
+    bands = pc.list_flatten(tile["bands"]).to_numpy().reshape(len(tile), -1)
+    is_left, stray, given = (tile[name].to_numpy() for name in ("is_left", "stray", "group"))
+    band, groups, links = tile["band"][0].as_py(), given.copy(), []
+    for row in np.flatnonzero(is_left).tolist():
+        # Two strays are on both sides, and need to meet only one way round.
+        others = np.flatnonzero(~is_left & (~stray | (given < given[row])))
+        differences = bands[others] ^ bands[row]
+        due = np.bitwise_count(differences).sum(axis=1) <= method.most_flips
+        if band is not None:
+            due &= (differences == 0).argmax(axis=1) == band
+        for other in others[due].tolist():
+            if groups[row] != groups[other]:
+                if weighted_jaccard(shingles(row), shingles(other)) >= method.threshold:
+                    links.append((given[row], given[other]))
+                    groups[groups == groups[other]] = groups[row]
+    return links

@@ -7,7 +7,8 @@ from typing import Concatenate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainspark.session import scratch_path, scratch_scope
+from rainspark.operators.joins import look_up
+from rainspark.session import scratch_path, scratch_scope, temporary_settings
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _MOST_FILTER_WORDS = 1 << 20
@@ -20,15 +21,8 @@ def whole_text(column: str | Column = "text") -> Column:
 
 def _write(frame: DataFrame, path: str) -> DataFrame:
     spark = frame.sparkSession
-    before = spark.conf.get(_RELEASE_SHUFFLES, None)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with temporary_settings(spark, {_RELEASE_SHUFFLES: "true"}):
         frame.write.parquet(path, compression="zstd")
-    finally:
-        if before is None:
-            spark.conf.unset(_RELEASE_SHUFFLES)
-        else:
-            spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(frame.schema).parquet(path)
 
 
@@ -90,5 +84,5 @@ def deal_into_tiles(rows: DataFrame, group: str, member: str, block_rows: int) -
     tiles = F.when(is_left, F.sequence(row * width, row * width + width - 1)).otherwise(
         F.sequence(column, height * width - 1, width)
     )
-    dealt = rows.join(grids.where(height * width > 0), group)
+    dealt = look_up(rows, grids.where(height * width > 0), [group], "inner")
     return dealt.select(*rows.columns, F.explode(tiles).alias("tile"))
