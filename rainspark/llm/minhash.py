@@ -27,8 +27,10 @@ from rainspark.operators.joins import look_up
 WeightedSet = tuple[np.ndarray, np.ndarray]
 
 _SKETCH = pa.struct({"digest": pa.binary(), "bands": pa.list_(pa.int64())})
-# A 32-bit hash lies at or above as many of these steps as a Poisson variable of mean 1.
-_POISSON_STEPS = np.cumsum([2**32 / math.e / math.factorial(n) for n in range(12)]).astype("u8")
+# The Poisson number of mean 1 that each 16-bit hash stands for.
+_POISSON = np.searchsorted(
+    np.cumsum([2**16 / math.e / math.factorial(n) for n in range(12)]), np.arange(2**16) + 0.5
+).astype(np.uint8)
 _NO_DART = np.iinfo(np.uint64).max
 # Signatures rule a pair out only this many standard deviations below the threshold.
 _SCREEN_MARGIN = 4.5
@@ -76,23 +78,26 @@ class DartMinHash:
         lanes = np.ceil(weights).astype(np.int64)
         lane = places_in_runs(lanes)
         lane_keys = mix(np.repeat(elements, lanes) + lane.astype(np.uint64))
-        lane_widths = (np.repeat(weights, lanes) - lane) * 2**32
-        # Long enough to reach every coordinate in about seven cases of eight.
-        horizon = size * (math.log(size) + 2) / weights.sum()
+        lane_widths = ((np.repeat(weights, lanes) - lane) * 2**32).astype(np.uint64)
+        # Mostly long enough to reach every coordinate; the result does not depend on it.
+        horizon = size * (math.log(size) + 1.5) / weights.sum()
         while True:
             # Strips are cut into unit squares, each holding a Poisson number of darts.
-            periods = math.ceil(horizon)
-            squares = mix(lane_keys[:, None] + np.arange(periods, dtype=np.uint64)).ravel()
-            counts = np.searchsorted(_POISSON_STEPS, squares >> 32, "right")
+            periods = np.arange(math.ceil(horizon), dtype=np.uint64)
+            squares = mix(periods[:, None] + lane_keys).ravel()
+            counts = _POISSON.take((squares >> 48).view(np.int64)).astype(np.int64)
             square = np.repeat(np.arange(len(squares)), counts)
-            darts = mix(squares[square] + places_in_runs(counts).astype(np.uint64))
-            times = (square % periods).astype(np.uint64) << 44 | mix(darts) >> 20
-            hit = (darts >> 32 < lane_widths[square // periods]) & (times < int(horizon * 2**44))
+            squares -= counts.cumsum().view(np.uint64)
+            darts = mix(squares.take(square) + np.arange(len(square), dtype=np.uint64))
+            period = square // len(lane_keys)
+            times = period.view(np.uint64) << 44 | darts * STRIDE >> 20
+            times[darts >> 32 >= lane_widths.take(square - period * len(lane_keys))] = _NO_DART
+            coordinates = (darts & 0xFFFFFFFF) * size >> 32
             earliest = np.full(size, _NO_DART, np.uint64)
-            np.minimum.at(earliest, (darts[hit] % size).astype(np.intp), times[hit])
+            np.minimum.at(earliest, coordinates.view(np.int64), times)
             if earliest.max() < _NO_DART:
                 return earliest
-            horizon *= 2
+            horizon = 2 * len(periods)
 
     def sketch(self, texts: pa.Array) -> pa.Array:
         """Per text, a `digest` of its weighted set, and its signature as one number per band."""
@@ -226,7 +231,8 @@ def _stray_tiles(
         f" and least(a.band, b.band) = case {shared} end"
     )
     close = meet & method.may_be_similar("a.bands", "b.bands")
-    return store(tiled.alias("a").join(tiled.alias("b"), close, "left_semi").drop("bands"), "strays")
+    staying = tiled.alias("a").join(tiled.alias("b"), close, "left_semi")
+    return store(staying.drop("bands"), "strays")
 
 
 def _verified(
