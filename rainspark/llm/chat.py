@@ -73,7 +73,8 @@ def format_conversations(
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done, size = [], 0
-        for (conv_id, block), own in groupby(_rows(batches, "text"), itemgetter("conv_id", "block")):
+        blocks = groupby(_rows(batches, "text"), itemgetter("conv_id", "block"))
+        for (conv_id, block), own in blocks:
             for number, part in enumerate(_parts(own, part_chars)):
                 done.append({"conv_id": conv_id, "block": block, "part": number, **_render(part)})
                 size += len(done[-1]["formatted"])

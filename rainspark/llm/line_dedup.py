@@ -1,4 +1,4 @@
-"""Remove lines that repeat an earlier line, by an exact set-similarity join in DataFrame operations.
+"""Remove lines that repeat earlier ones, by an exact set-similarity join in DataFrame operations.
 
 A line is the set of its lower-cased words, which blanks and tabs separate. With every line's words
 in one order, rarest first, two similar lines must share a word in a short prefix (Xiao et al.,

@@ -193,7 +193,9 @@ class _Agenda:
                     heapq.heappush(heap, (model.priorities.item(result) | position, result))
 
 
-def encode_texts(docs: DataFrame, model_path: str, dropout: float = 0.1, seed: int = 0) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, model_path: str, dropout: float = 0.1, seed: int = 0
+) -> DataFrame:
     """Add or replace `ids`, the pieces of `text` when each merge is skipped with chance `dropout`.
 
     The ids depend on the text, `doc_id` and `seed` alone: pass the epoch as the seed for a new

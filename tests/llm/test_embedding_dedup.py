@@ -40,7 +40,8 @@ def test_cells_are_visited_in_order_of_distance(points):
 
 def test_one_cell_in_many_tiles_equals_brute_force(spark, points, true_links):
     vectors = small_table(spark, enumerate(points.tolist()), SCHEMA)
-    found = records(find_near_vectors(vectors, CosineSearch(cell_rows=10**6, block_rows=500)), "vec_id")
+    one_cell = CosineSearch(cell_rows=10**6, block_rows=500)
+    found = records(find_near_vectors(vectors, one_cell), "vec_id")
     assert [row["n_links"] for row in found] == true_links.sum(axis=1).tolist()
     components = least_reachable(range(len(points)), np.argwhere(true_links).tolist())
     assert [row["component_id"] for row in found] == list(components.values())

@@ -8,7 +8,7 @@ from rainspark.llm.line_dedup import remove_repeated_lines
 from rainspark.llm.queries import line_deduplication
 from rainspark.session import small_table
 from rainspark.sources.tables import load_table
-from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, edited, prose
+from tests.llm.corpora import ODD_ROWS, documents, edited, prose
 from tests.support import records, values
 
 
@@ -42,7 +42,8 @@ def test_lines_around_the_threshold_in_every_length_class(spark, threshold):
 
 def test_query_matches_brute_force(spark, tiny_fleet):
     texts = values(load_table(spark, tiny_fleet, "documents"), "text", "doc_id")
-    found, expected = records(line_deduplication(spark, tiny_fleet), "doc_id"), by_brute_force(texts)
+    found = records(line_deduplication(spark, tiny_fleet), "doc_id")
+    expected = by_brute_force(texts)
     assert [row["text"] for row in found] == expected != texts
     left = [len(text.split("\n")) if text else 0 for text in expected]
     assert [row["n_lines"] - row["n_removed"] for row in found] == left
@@ -57,7 +58,7 @@ def test_a_removed_line_still_removes_its_own_matches(spark):
 
 def test_odd_rows(odd_docs, no_docs):
     cleaned = remove_repeated_lines(odd_docs, rarity_slots=64)
-    expected = [(doc_id, "" if text == f"{LONG_TEXT} more" else text) for doc_id, text, _ in ODD_ROWS]
+    expected = [(doc_id, "" if doc_id == 6 else text) for doc_id, text, _ in ODD_ROWS]
     assert sorted((row[:2] for row in cleaned.collect()), key=repr) == sorted(expected, key=repr)
     assert cleaned.drop("text").exceptAll(odd_docs.drop("text")).isEmpty()
     assert remove_repeated_lines(no_docs, rarity_slots=64).count() == 0

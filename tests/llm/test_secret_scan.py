@@ -68,7 +68,8 @@ def test_harmless_text_is_left_alone(text):
 def test_patterns_overlap_between_kinds_and_short_matches_are_dropped():
     digits, access = "0123456789abcdef", "AKIA" + "X" * 14
     text = f"☔ API_key: '{digits}' {access} {access[:-1]} {digits[:-1]} toKen=abcdefghijklm"
-    assert found_in(text) == [("assign", f"API_key: '{digits}"), ("hex", digits), ("access", access)]
+    expected = [("assign", f"API_key: '{digits}"), ("hex", digits), ("access", access)]
+    assert found_in(text) == expected
 
 
 def test_hostile_text_takes_linear_time():

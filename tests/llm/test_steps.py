@@ -20,7 +20,8 @@ def test_components_of_a_long_chain_a_star_and_odd_links(spark):
 
 
 def test_every_pair_of_a_group_meets_in_one_bounded_tile(spark):
-    rows = spark.range(330).selectExpr("id", "id div 300 as g", "id % 3 = 0 and id < 300 as is_left")
+    side = "id % 3 = 0 and id < 300 as is_left"
+    rows = spark.range(330).selectExpr("id", "id div 300 as g", side)
     tiled = deal_into_tiles(rows, "g", "id", block_rows=20).cache()
     pairs = tiled.where("is_left").join(tiled.where("not is_left"), ["g", "tile"]).collect()
     assert set(Counter((pair[2], pair[4]) for pair in pairs).values()) == {1}
