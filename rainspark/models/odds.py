@@ -19,9 +19,11 @@ def ridge_logistic(
     """
     coefficients = np.zeros(terms.shape[1])
     for _ in range(_MAX_STEPS):
-        chance = 1 / (1 + np.exp(-terms @ coefficients))
-        gradient = terms.T @ (trials * chance - events) + penalty * coefficients
-        curvature = (terms.T * (trials * chance * (1 - chance))) @ terms
+        # Taking `1 - chance` would lose the digits that matter when nearly all trials are events.
+        chance, against = (1 / (1 + np.exp(sign * terms @ coefficients)) for sign in (-1, 1))
+        residuals = (trials - events) * chance - events * against
+        gradient = terms.T @ residuals + penalty * coefficients
+        curvature = (terms.T * (trials * chance * against)) @ terms
         step = np.linalg.solve(curvature + penalty * np.eye(len(coefficients)), gradient)
         length = np.abs(step).sum()
         if length < _SETTLED_STEP:
