@@ -35,7 +35,7 @@ _BINDING = re.compile(
 )
 _TERM = re.compile(
     r"""[bfru]{0,2}(?P<quote>"{3}|'{3}|["'`])(?P<string>(?:\\.|(?!(?P=quote))[^\\\n])*+)(?P=quote)
-    | (?P<bare>(?:\$\{\w++\}|[^\s"'`,;&<>(){}\[\]])++)(?P<call>[(\[])?""",
+    | (?P<bare>(?:\$\{\w++\}|&(?!&|\w++=)|[^\s"'`,;&<>(){}\[\]])++)(?P<call>[(\[])?""",
     re.VERBOSE,
 )
 _JOINER = re.compile(r"""[ \t]*+(?:\+|\|\||\.\.?(?=[ \t]*+["'$]))\s*+|[ \t]*+(?=["'])""")

@@ -30,6 +30,7 @@ def found_in(text):
         "<login><password>Tr0ub4!</password></login>",
         "connect(host='db', password='Tr0ub4!')",
         "run --password=Tr0ub4! now",
+        "GET /login?user=ann&pwd=Tr0ub4!&next=1",
     ],
 )
 def test_a_literal_is_found_in_each_syntax(text):
