@@ -18,6 +18,8 @@ from rainspark.session import scratch_scope
 MAX_GRADES = 32
 
 _STEM_LETTERS = 4
+# Measuring length from a usual one keeps its weight from standing in for the thresholds.
+_USUAL_WORDS = 400
 _SLICE_BYTES = 4 << 20
 _CELLS = pa.list_(pa.struct({"column": pa.int32(), "value": pa.float32()}))
 _RESULT = pa.struct(
@@ -27,7 +29,7 @@ _RESULT = pa.struct(
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """One weight for each of the `terms`, and a threshold between each two of the `grades`."""
+    """A weight for each of the `terms` and for length, and thresholds between the `grades`."""
 
     terms: tuple[str, ...]
     weights: np.ndarray
@@ -50,7 +52,7 @@ def train_toxicity_model(
     grade: str = "toxic",
     max_rows: int = 50_000,
     max_terms: int = 1024,
-    sparsity: float = 1.0,
+    sparsity: float = 0.3,
 ) -> ToxicityModel:
     """Learn to predict the integer column `grade` of `labels` from the text with its `doc_id`.
 
@@ -69,7 +71,7 @@ def train_toxicity_model(
         examples = store(texts.groupBy("text").agg(F.max("grade").alias("grade")), "examples")
         total, mean = examples.agg(F.count("*"), F.avg("grade")).first()
         if not total:
-            return ToxicityModel((), np.zeros(0), np.zeros(1, np.int64), np.zeros(0))
+            return ToxicityModel((), np.zeros(1), np.zeros(1, np.int64), np.zeros(0))
         terms = _telling_terms(examples, total, mean, max_terms)
         cells_of = text_function(lambda texts: _cells(texts, terms), _CELLS, _SLICE_BYTES)
         table = examples.select("grade", cells_of(F.col("text")).alias("cells")).toArrow()
@@ -80,9 +82,9 @@ def train_toxicity_model(
     cells = table["cells"].combine_chunks()
     columns, values = (field.to_numpy() for field in cells.flatten().flatten())
     rows = cells.value_parent_indices().to_numpy()
-    weights, thresholds = fit_ordinal(rows, columns, values, levels, len(terms), sparsity)
-    used = np.flatnonzero(weights)
-    return ToxicityModel(tuple(terms[column] for column in used), weights[used], grades, thresholds)
+    weights, thresholds = fit_ordinal(rows, columns, values, levels, len(terms) + 1, sparsity)
+    used = np.flatnonzero(weights[:-1])
+    return ToxicityModel(tuple(terms[n] for n in used), weights[[*used, -1]], grades, thresholds)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -116,13 +118,19 @@ def _occurrences(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.nda
 
 
 def _features(texts: pa.Array, terms: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, column and value, ln(1 + count), of each of the terms in each of the texts."""
-    known, cells = pa.array(terms, pa.string()), []
+    """The row, column and value, ln(1 + count), of each of the terms in each of the texts.
+
+    A last column has the logarithm of the text's length, since a long text holds terms by chance.
+    """
+    known, cells = pa.array(terms, pa.string()), [np.arange(len(texts)) << 32 | len(terms)]
     for distinct, term_of, rows in _occurrences(texts):
         columns = pc.index_in(distinct, known).fill_null(-1).to_numpy()[term_of]
         cells.append(rows[columns >= 0] << 32 | columns[columns >= 0])
     cells, counts = np.unique(np.concatenate(cells), return_counts=True)
-    return cells >> 32, cells.astype(np.int32), np.log1p(counts, dtype=np.float32)
+    columns, values = cells.astype(np.int32), np.log1p(counts, dtype=np.float32)
+    words = np.bincount(rows, minlength=len(texts))
+    values[columns == len(terms)] = np.log((1 + words) / _USUAL_WORDS)
+    return cells >> 32, columns, values
 
 
 def _cells(texts: pa.Array, terms: tuple[str, ...]) -> pa.Array:
