@@ -3,6 +3,7 @@
 import json
 import os
 from collections.abc import Iterator
+from functools import reduce
 from itertools import chain
 from pathlib import Path
 
@@ -17,6 +18,7 @@ from rainspark.llm.batches import bounded_slices, bytes_of, cut_bytes, offsets_o
 _CALL_BYTES = 1 << 18
 _WORDS_PER_STRING = 128
 _OUTPUT_BYTES = 2 << 20
+_SPACES, _STOPS = " \n", ".,"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -27,7 +29,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class BatchEncoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`.
 
-    A byte-level tokenizer never lets a token cross the blank before a word. With such a file,
+    A byte-level tokenizer never lets a token cross the start of a word. With such a file,
     each distinct word of a batch is encoded once, which is several times quicker. The file is
     read where the encoder is made, so executors need no copy of it.
     """
@@ -82,7 +84,8 @@ def _token_bytes(definition: dict) -> np.ndarray | None:
         or splitter.get("type") != "ByteLevel"
         or splitter.get("add_prefix_space")
         or not splitter.get("use_regex", True)
-        or any(t["lstrip"] or t["rstrip"] or " " in t["content"] for t in added)
+        or any(token["lstrip"] or token["rstrip"] for token in added)
+        or any(set(token["content"]) & set(_SPACES + _STOPS) for token in added)
     ):
         return None
     sizes = {number: len(token) for token, number in definition["model"]["vocab"].items()}
@@ -90,21 +93,33 @@ def _token_bytes(definition: dict) -> np.ndarray | None:
     return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)], np.int32)
 
 
+def _among(data: np.ndarray, characters: str) -> np.ndarray:
+    return reduce(np.logical_or, (data == ord(character) for character in characters))
+
+
 def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Mark the blanks that, within one text, precede something that cannot be white space."""
-    # Outside ASCII, white space starts with one of these bytes in UTF-8.
-    visible = np.arange(256) > ord(" ")
-    visible[[0xC2, 0xE1, 0xE2, 0xE3]] = False
-    starts = data == ord(" ")
-    starts[:-1] &= visible[data[1:]]
+    """Mark the spaces that, within one text, precede something that cannot be white space."""
+    starts = _among(data, _SPACES)
+    # Outside ASCII, white space starts with one of these four bytes in UTF-8.
+    starts[:-1] &= (data[1:] > ord(" ")) & ~_among(data[1:], "\xc2\xe1\xe2\xe3")
     starts[offsets[offsets > 0] - 1] = False
     return starts
 
 
+def _cuts(texts: pa.Array) -> np.ndarray:
+    """Where a text starts, a word with its leading space, or the stop after a word."""
+    data, offsets = bytes_of(texts)
+    starts = _word_starts(data, offsets)
+    after_letter = (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
+    starts[1:] |= after_letter & _among(data[1:], _STOPS)
+    starts[offsets[offsets < len(data)]] = True
+    return np.flatnonzero(starts).astype(np.int32)
+
+
 def _cut_before_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The texts as words with their leading blanks, and the index of each text's first word."""
+    """The texts as words that can be encoded alone, and the index of each text's first word."""
     data, offsets = bytes_of(texts)
-    starts = np.append(_word_starts(data, offsets), True)
-    starts[offsets] = True
-    cuts = np.flatnonzero(starts).astype(np.int32)
+    stretches = bounded_slices(pc.binary_length(texts), _CALL_BYTES)
+    cuts = [_cuts(texts[rows]) + offsets[rows.start] for rows in stretches]
+    cuts = np.concatenate([*cuts, offsets[-1:]])
     return cut_bytes(data, cuts, pa.string()).dictionary_encode(), np.searchsorted(cuts, offsets)

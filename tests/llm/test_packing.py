@@ -17,7 +17,7 @@ from rainspark.sources.tables import load_table
 from tests.llm.corpora import ODD_ROWS, with_clashing_columns
 from tests.support import records
 
-FRAGMENTS = [*" \n\t  \x1c'sé雨1.", "  ", " a", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t  \x1c'sé雨1.,", "  ", " a", "'ll", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=[BYTE_BPE, "word_bpe_49k.json"])
