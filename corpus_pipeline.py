@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rainspark.llm import language, line_dedup, minhash, packing, secret_scan
 from rainspark.llm.queries import BYTE_BPE
-from rainspark.llm.steps import store, whole_text
+from rainspark.llm.steps import store, stores_result, whole_text
 from rainspark.llm.tokens import tokenizer_file
 from rainspark.sources.tables import load_table
 
@@ -50,11 +50,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`, storing each result as Parquet."""
-    docs = load_table(spark, sf_dir, "documents")
-    for name, apply in STAGES:
-        docs = store(apply(spark, docs, sf_dir), name)
-    return docs
+    """Apply the stages to the folder's `documents`. Only the last one's result stays stored."""
+    return _packed_corpus(load_table(spark, sf_dir, "documents"), sf_dir)
+
+
+@stores_result
+def _packed_corpus(docs: DataFrame, sf_dir: str) -> DataFrame:
+    *earlier, (_, last) = STAGES
+    for name, apply in earlier:
+        docs = store(apply(docs.sparkSession, docs, sf_dir), name)
+    return last(docs.sparkSession, docs, sf_dir)
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
