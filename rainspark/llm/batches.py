@@ -1,6 +1,6 @@
 """Arrow and NumPy helpers for the work inside tasks."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +46,7 @@ def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def cut_bytes(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType) -> pa.Array:
     """The stretches of `data` between consecutive byte offsets, as strings or binary values."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32, copy=False)), pa.py_buffer(data)]
     return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)
 
 
@@ -60,15 +60,23 @@ def bounded_slices(sizes: pa.Array, most: int) -> Iterator[slice]:
         start = stop
 
 
+def text_slices(batches: Iterable[pa.Array], most_bytes: int) -> Iterator[pa.Array]:
+    """The batches' texts in `bounded_slices`.
+
+    Afterwards Arrow's spare memory goes back to the system, or the idle worker would keep it.
+    """
+    for texts in batches:
+        yield from (texts[rows] for rows in bounded_slices(pc.binary_length(texts), most_bytes))
+    pa.default_memory_pool().release_unused()
+
+
 def text_function(
     function: ArrayFunction, result: pa.DataType, slice_bytes: int = 4 << 20
 ) -> Callable[[Column], Column]:
     """Make a column function of one on arrays of texts, which gets `slice_bytes` at a time."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for rows in bounded_slices(pc.binary_length(texts), slice_bytes):
-                yield function(texts[rows])
+        yield from map(function, text_slices(batches, slice_bytes))
 
     return F.arrow_udf(apply, from_arrow_type(result))
 

@@ -18,7 +18,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainspark.llm.batches import STRIDE, bounded_slices, bytes_of, split_words, text_function
+from rainspark.llm.batches import (
+    STRIDE,
+    bounded_slices,
+    bytes_of,
+    split_words,
+    text_function,
+    text_slices,
+)
 from rainspark.llm.steps import whole_text
 
 UNDETERMINED = "und"
@@ -182,9 +189,8 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     counts: defaultdict[str, np.ndarray] = defaultdict(lambda: np.zeros(2**_SLOT_BITS))
     for batch in batches:
         for lang in batch["lang"].unique().to_pylist():
-            texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-            for rows in bounded_slices(pc.binary_length(texts), _SLICE_BYTES):
-                words, indices, _ = split_words(texts[rows])
+            own = batch["text"].filter(pc.equal(batch["lang"], lang))
+            for words, indices, _ in map(split_words, text_slices([own], _SLICE_BYTES)):
                 letters, lettered = _letters(words)
                 uses = np.bincount(indices, minlength=len(words)) * lettered.astype(float)
                 for owners, slots in _ngrams(letters):

@@ -5,11 +5,10 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rainspark.llm.batches import bounded_slices, cut_bytes, offsets_of, places_in_runs
+from rainspark.llm.batches import cut_bytes, offsets_of, places_in_runs, text_slices
 from rainspark.llm.bin_plan import Pattern, plan_sequences
 from rainspark.llm.steps import store, whole_text
 from rainspark.llm.tokens import BatchEncoder
@@ -37,10 +36,9 @@ def cut_into_pieces(
 
     @F.arrow_udf("array<struct<start: long, ids: binary>>")
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for rows in bounded_slices(pc.binary_length(texts), _BATCH_BYTES):
-                for ids, counts in encoder.value.encode(texts[rows]):
-                    yield _cut(np.insert(ids, np.cumsum(counts), end_id), counts + 1, capacity)
+        for texts in text_slices(batches, _BATCH_BYTES):
+            for ids, counts in encoder.value.encode(texts):
+                yield _cut(np.insert(ids, np.cumsum(counts), end_id), counts + 1, capacity)
 
     # The outer form keeps Spark from tokenizing a second time to test for an empty array.
     cut = docs.select("doc_id", F.posexplode_outer(pieces(whole_text())).alias("piece", "cut"))
