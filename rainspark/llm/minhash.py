@@ -191,13 +191,9 @@ def _followers(signatures: DataFrame) -> DataFrame:
 
 def _leader_tiles(followers: DataFrame, signatures: DataFrame, method: DartMinHash) -> DataFrame:
     """Set each leader against those of its followers whose signatures come close to its own."""
-    pairs = (
-        followers.select("doc_id", "leader")
-        .distinct()
-        .join(signatures, "doc_id")
-        .join(signatures.toDF("leader", "leader_bands"), "leader")
-        .where(method.may_be_similar("bands", "leader_bands"))
-    )
+    led = followers.select("doc_id", "leader").distinct().join(signatures, "doc_id")
+    pairs = look_up(led, signatures.toDF("leader", "leader_bands"), ["leader"], "inner")
+    pairs = pairs.where(method.may_be_similar("bands", "leader_bands"))
     ends = pairs.selectExpr("leader as bucket", "explode(array(leader, doc_id)) as doc_id")
     members = store(ends.distinct(), "led-documents").selectExpr(
         "*", "int(null) as band", "doc_id as group", "doc_id = bucket as is_left", "false as stray"
