@@ -19,7 +19,7 @@ from rainspark.plans import features, ingest, migration, release, scoring, train
 from rainspark.queries.alignment import load_feeds
 from rainspark.queries.streams import table_streams
 from rainspark.schemas import REPAIRS
-from rainspark.session import build_session, scratch_scope
+from rainspark.session import WIDE_ROW_SETTINGS, build_session, scratch_scope
 from rainspark.sources.database import Database
 from rainspark.sources.delivery import Delivery
 from rainspark.sources.store import BatchTable
@@ -344,7 +344,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = parser.parse_args(argv)
     if arguments.run is _stream and arguments.job == "score" and not arguments.model:
         parser.error("the job 'score' needs --model")
-    spark = SparkSession.getActiveSession() or build_session("rainspark")
+    settings = {} if arguments.run in (_health, _validate, _correlates) else WIDE_ROW_SETTINGS
+    spark = SparkSession.getActiveSession() or build_session("rainspark", settings)
     try:
         with scratch_scope(spark):
             arguments.run(spark, arguments)

@@ -21,9 +21,11 @@ _DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.ui.enabled": "false",
-    # HotSpot only interprets methods above 8,000 bytes, which makes fused expressions over a
-    # hundred bins about eight times slower. These two give such operators short methods of their
-    # own. They change no result.
+}
+# For jobs that read bins. HotSpot only interprets methods above 8,000 bytes, which makes fused
+# expressions over a hundred bins about eight times slower. These settings give such operators short
+# methods of their own. They change no result, but take the health report's joins out of fused code.
+WIDE_ROW_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.maxFields": "29",
 }

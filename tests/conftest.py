@@ -8,13 +8,14 @@ from pyspark.sql import SparkSession
 
 from rainspark.plans.training import Trained
 from rainspark.queries.models import store_model
-from rainspark.session import build_session
+from rainspark.session import WIDE_ROW_SETTINGS, build_session
 from tests.rough import write_rough_copy
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
+        **WIDE_ROW_SETTINGS,
         "spark.master": "local[4]",
         "spark.driver.memory": "2g",
         "spark.buffer.pageSize": "2040k",
