@@ -7,241 +7,258 @@ and must pass the length, positional and bitmap filters (Sandes et al., 2017) be
 similarity is computed. No filter can reject a true match.
 """
 
+import math
+from collections.abc import Callable
 from fractions import Fraction
 from functools import reduce
+from itertools import batched, pairwise
 from operator import add
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainspark.llm.steps import narrowed_to, store, stores_result, whole_text
+from rainspark.llm.word_order import WordOrder, plain, words_of
+from rainspark.session import temporary_settings
 
-# A bitmap tells lines apart only while it has more bits than they may differ in. So pairs are
-# divided by the words in their longer line: (64-bit bitmap words, fewest words, most words).
-_LENGTH_CLASSES = ((1, 1, 88), (4, 89, 440), (16, 441, 2**31 - 1))
+
+class _LengthClass(NamedTuple):
+    """The pairs whose longer line has `fewest` to `most` words, and their bitmaps' `width`."""
+
+    width: int
+    fewest: int
+    most: int
+
+    def shortest_partner(self, least: Fraction) -> int:
+        return math.ceil(self.fewest * least)
+
+
+# A bitmap tells lines apart only while it has more bits than they may differ in, so longer lines
+# take more 64-bit words.
+_LENGTH_CLASSES = (_LengthClass(1, 1, 88), _LengthClass(4, 89, 380), _LengthClass(16, 381, 2**31))
+_LEADERS_PER_TOKEN = 16
 _ROW = ["doc_id", "version"]
+# HotSpot only interprets longer methods, as the fused code for the widest bitmap would be.
+_SHORT_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 
 def remove_repeated_lines(
     docs: DataFrame, threshold: float = 0.8, rarity_slots: int = 1 << 20
 ) -> DataFrame:
-    """The documents without the lines that `find_repeated_lines` names.
+    """The documents with only their wordless lines and those that `find_original_lines` names.
 
-    All rows and columns stay, and only `text` changes; a text that loses no line is returned as it
-    came, even if it is null.
+    All rows and columns stay, and only `text` changes. A text that loses no line is returned as it
+    came, even if it is null, and so is that of a row without an id.
     """
-    repeats = find_repeated_lines(docs, threshold, rarity_slots)
-    gone = repeats.groupBy(*_ROW).agg(F.collect_list("line_no").alias("gone"))
+    originals = find_original_lines(docs, threshold, rarity_slots)
     rows = docs.select("doc_id", _version(), F.struct("*").alias("row"))
-    lines = rows.join(gone, _ROW, "left").select(
-        "row", "gone", F.when(F.isnotnull("gone"), F.split("row.text", "\n")).alias("lines")
-    )
-    staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
-    rebuilt = F.array_join(F.transform(staying, lambda number: F.get("lines", number)), "\n")
-    text = F.when(F.isnull("gone"), F.col("row.text")).otherwise(rebuilt)
+    lines = rows.join(originals, _ROW, "left").withColumn("lines", F.split("row.text", "\n"))
+    wordless = F.transform("lines", lambda line, number: F.when(~line.rlike("[^ \t\r]"), number))
+    staying = F.concat(F.array_compact(wordless), F.coalesce("line_nos", F.array()))
+    lines = lines.withColumn("staying", F.sort_array(staying))
+    rebuilt = F.array_join(F.transform("staying", lambda number: F.get("lines", number)), "\n")
+    loses_lines = F.isnotnull("doc_id") & (F.size("staying") < F.size("lines"))
+    text = F.when(loses_lines, rebuilt).otherwise(F.col("row.text"))
     return lines.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
 @stores_result
-def find_repeated_lines(
+def find_original_lines(
     docs: DataFrame, threshold: float = 0.8, rarity_slots: int = 1 << 20
 ) -> DataFrame:
-    """Name each line whose Jaccard similarity to some earlier line is at least `threshold`.
+    """Name the lines whose Jaccard similarity to every earlier line is below `threshold`.
 
-    Returns `doc_id`, `version` and `line_no` (from 0), which also give the order of lines.
-    `version` is a hash of the text: it tells apart rows that share an id, while a repeated row
-    counts once. Lines without words, and rows without an id, match nothing.
+    Returns `doc_id`, `version` and the array `line_nos` (from 0), which also give the order of
+    lines. `version` is a hash of the text: it tells apart rows that share an id, while a repeated
+    row counts once. Lines without words, and rows without an id, take no part.
 
     Word frequencies are counted over all documents in `rarity_slots` hashed counters, which every
-    task receives at one byte each. Their number affects the speed but never the result.
+    task receives. Their number, a power of two, affects the speed but never the result.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must lie in (0, 1]")
     least = Fraction(threshold).limit_denominator(10**6)
     texts = docs.where(F.isnotnull("doc_id")).select("doc_id", _version(), "text")
-    lines = store(_describe_lines(texts, _rarity(texts, rarity_slots), least), "lines")
+    lines = _describe_lines(texts, WordOrder.of(texts, rarity_slots), least)
+    with temporary_settings(docs.sparkSession, _SHORT_METHODS):
+        distinct = store(_first_of_equal_lines(lines), "distinct-lines", dictionary=False)
+
+    by_class = (
+        store(_meeting_others(_entries(distinct, least, lengths), least, lengths), "meetings")
+        for lengths in _LENGTH_CLASSES
+    )
+    suspects = store(_suspects(reduce(DataFrame.union, by_class), distinct, texts), "suspects")
+    return _line_numbers(distinct.select("place").union(_verified_repeats(suspects, least)))
 
-    # Lines with the same words are settled by their digest, and only the first of them goes on.
-    firsts = lines.groupBy("digest").agg(F.min(F.struct("place", "profile")).alias("first"))
-    distinct = store(firsts.select("first.place", "first.profile.*"), "distinct-lines")
-    equal = lines.select("place").join(distinct, "place", "left_anti")
 
-    by_class = (store(_suspects(distinct, least, *sizes), "suspects") for sizes in _LENGTH_CLASSES)
-    suspects = reduce(DataFrame.union, by_class).join(distinct.select("line", "place"), "line")
-    similar = _verified_repeats(store(suspects, "placed-suspects"), texts, least)
-    return equal.union(similar).distinct().select("place.*")
+def _line_numbers(places: DataFrame) -> DataFrame:
+    """Per row, the `line_nos` that are named once. Those that are named twice cancel out."""
+    line_no = F.col("line_no")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), line_no % 64)
+    blocks = places.select("place.*").groupBy(*_ROW, (line_no - line_no % 64).alias("start"))
+    blocks = blocks.agg(F.bit_xor(bit).alias("bits"), F.max(line_no).alias("last"))
+    named = F.filter(F.sequence("start", "last"), lambda n: F.bit_get("bits", n % 64) == 1)
+    return blocks.groupBy(*_ROW).agg(F.flatten(F.collect_list(named)).alias("line_nos"))
 
 
 def _version() -> Column:
     return F.xxhash64(whole_text()).alias("version")
 
 
-def _plain(text: Column, separators: str) -> Column:
-    """The text in lower case, with a blank for each of the other separators."""
-    for separator in separators:
-        text = F.replace(text, F.lit(separator), F.lit(" "))
-    return F.lower(text)
+def _with_bitmap(lines: DataFrame, order: WordOrder, least: Fraction) -> DataFrame:
+    """Add `bitmap`: for each of `width` ranges of the order, 64 bits that its tokens flip."""
+    widest = _LENGTH_CLASSES[-1].width
+    all_cuts = order.even_cuts(widest)
 
+    def by_length(from_cuts: Callable[[list[int]], Column]) -> Column:
+        def case(lengths: _LengthClass) -> Column:
+            step = widest // lengths.width
+            needed = F.size("tokens") >= lengths.shortest_partner(least)
+            return F.when(needed, from_cuts(all_cuts[step - 1 :: step]))
 
-def _rarity(texts: DataFrame, slots: int) -> Column:
-    """One array with the frequency of the words in each slot, on a logarithmic scale."""
-    words = texts.select(F.explode(F.split(_plain(F.col("text"), "\t\r\n"), " ")).alias("word"))
-    seen = words.select(F.pmod(F.xxhash64("word"), F.lit(slots)).alias("slot"))
-    counts = seen.union(texts.sparkSession.range(slots)).groupBy("slot").count()
-    levels = F.sort_array(F.collect_list(F.col("slot") * 128 + F.floor(2 * F.log2("count"))))
-    return counts.agg(F.transform(levels, lambda level: (level % 128).cast("byte"))).scalar()
+        return F.coalesce(*map(case, reversed(_LENGTH_CLASSES)))
 
+    # Sorted in among the tokens, the cuts show where each range ends, so a token is read once.
+    def marked(cuts: list[int]) -> Column:
+        return F.sort_array(F.concat("tokens", F.lit(cuts))) if cuts else F.col("tokens")
 
-def _tokens(line: Column, rarity: Column) -> Column:
-    """The line's distinct words, rarest first, as numbers: a frequency level, then a hash."""
-    hashes = F.transform(F.array_remove(F.split(line, " "), ""), lambda word: F.xxhash64(word))
+    def ranges(cuts: list[int]) -> Column:
+        ends = [F.lit(0), *(F.array_position("marked", cut) for cut in cuts), F.size("marked") + 1]
+        return F.array(*(F.slice("marked", a + 1, b - a - 1) for a, b in pairwise(ends)))
 
-    def ranked(levels: Column) -> Column:
-        def token(word: Column) -> Column:
-            level = F.get(levels, F.pmod(word, F.size(levels)).cast("int")).cast("long")
-            high = F.shiftleft(F.coalesce(level, F.lit(0)), 56)
-            return high.bitwiseOR(F.shiftrightunsigned(word, 8))
+    def flip(bits: Column, token: Column) -> Column:
+        bit = F.array(*(F.shiftleft(F.lit(1).cast("long"), place) for place in range(64)))
+        return bits.bitwiseXOR(bit[token.bitwiseAND(63)])
 
-        return F.transform(hashes, token)
+    divided = lines.withColumn("marked", by_length(marked)).withColumn("ranges", by_length(ranges))
+    words = F.transform("ranges", lambda tokens: F.aggregate(tokens, F.lit(0).cast("long"), flip))
+    return divided.select(*lines.columns, F.size("ranges").alias("width"), words.alias("bitmap"))
 
-    # Used just once, the table is inlined as one shared value rather than copied into every row.
-    return F.sort_array(F.array_distinct(F.transform(F.array(rarity), ranked)[0]))
 
+def _describe_lines(texts: DataFrame, order: WordOrder, least: Fraction) -> DataFrame:
+    """Per line with words: its place, a 128-bit digest of its set, and what the filters need."""
+    split = F.posexplode(F.split(plain(F.col("text")), "\n")).alias("line_no", "text")
+    lines = texts.select(*_ROW, split).where(F.trim("text") != "")
+    tokens, size = F.col("tokens"), F.size("tokens").cast("long")
+    spare = F.floor(size * (least.denominator - least.numerator) / least.denominator)
+    return _with_bitmap(order.with_tokens(lines, words_of(F.col("text"))), order, least).select(
+        F.xxhash64(tokens).alias("digest"),
+        F.xxhash64(size, tokens).alias("check"),
+        F.struct(*_ROW, "line_no").alias("place"),
+        size.alias("size"),
+        F.slice(tokens, 1, (spare + 1).cast("int")).alias("prefix"),
+        "width",
+        "bitmap",
+    )
 
-def _bitmap(tokens: Column, least: Fraction) -> Column:
-    """Flip one bit per token, in as many 64-bit words as the line's widest length class needs."""
 
-    def word(index: int, width: int) -> Column:
-        def flip(bits: Column, token: Column) -> Column:
-            bit = F.call_function("shiftleft", F.lit(1).cast("long"), (token % 64).cast("int"))
-            if width == 1:
-                return bits.bitwiseXOR(bit)
-            here = token.bitwiseAND(64 * (width - 1)) == 64 * index
-            return F.when(here, bits.bitwiseXOR(bit)).otherwise(bits)
+def _first_of_equal_lines(lines: DataFrame) -> DataFrame:
+    """Of lines with the same words only the first goes on, and it gets a `line` number."""
+    first = F.min(F.struct("place", "size", "prefix", "width", "bitmap"))
+    firsts = lines.groupBy("digest", "check").agg(first.alias("first"))
+    return firsts.select(F.monotonically_increasing_id().alias("line"), "first.*")
 
-        return F.aggregate(tokens, F.lit(0).cast("long"), flip)
 
-    return F.coalesce(
-        *(
-            F.when(
-                F.size(tokens) >= int(fewest * least),
-                F.array(*(word(index, width) for index in range(width))),
-            )
-            for width, fewest, _ in reversed(_LENGTH_CLASSES)
-        )
-    )
+def _entries(lines: DataFrame, least: Fraction, lengths: _LengthClass) -> DataFrame:
+    """A row for each prefix token under which a line could meet a partner of one length class.
 
+    `rest` counts the line's tokens from that one on. Under the first token that two lines share,
+    it bounds their overlap.
+    """
 
-def _describe_lines(texts: DataFrame, rarity: Column, least: Fraction) -> DataFrame:
-    """Per line with words: its place, a 128-bit digest of its set, and what the filters need."""
-    split = F.posexplode(F.split(_plain(F.col("text"), "\t\r"), "\n")).alias("line_no", "line")
-    lines = texts.select(*_ROW, split).where(F.trim("line") != "").withColumn("rarity", rarity)
-    lines = lines.select(*_ROW, "line_no", _tokens(F.col("line"), F.col("rarity")).alias("tokens"))
-    tokens, size = F.col("tokens"), F.size("tokens").cast("long")
-    spare = F.floor(size * (least.denominator - least.numerator) / least.denominator)
-    # Half a hash will do as a join key: a collision only brings a candidate more.
-    prefix = F.transform(
-        F.slice(tokens, 1, (spare + 1).cast("int")), lambda token: (token % 2**31).cast("int")
-    )
-    profile = F.struct(
-        F.monotonically_increasing_id().alias("line"),
-        size.alias("size"),
-        prefix.alias("prefix"),
-        _bitmap(tokens, least).alias("bitmap"),
-    )
-    return lines.select(
-        F.struct(*_ROW, "line_no").alias("place"),
-        F.struct(F.xxhash64(tokens), F.xxhash64(size, tokens)).alias("digest"),
-        profile.alias("profile"),
+    def folded(index: int) -> Column:
+        def from_width(width: int) -> Column:
+            group = list(batched(range(width), width // lengths.width))[index]
+            bits = reduce(lambda a, b: a.bitwiseXOR(b), (F.get("bitmap", i) for i in group))
+            return F.when(F.col("width") == width, bits)
+
+        widths = (other.width for other in _LENGTH_CLASSES if other.width >= lengths.width)
+        return F.coalesce(*map(from_width, widths), F.lit(0))
+
+    size, rest = F.col("size"), F.col("size") - F.col("position")
+    part, whole = least.numerator, least.denominator
+    return (
+        lines.where(size.between(lengths.shortest_partner(least), lengths.most))
+        .withColumns({name: folded(index) for index, name in enumerate(_bit_columns(lengths))})
+        .select("*", F.posexplode("prefix").alias("position", "token"))
+        .withColumn("rest", rest)
+        .where(rest * (whole + part) >= (size + lengths.fewest) * part)
     )
 
 
-def _may_match(least: Fraction, flipped_bits: Column) -> Column:
-    """The positional, length and bitmap filters on two prefix entries, `a` and `b`.
+def _bit_columns(lengths: _LengthClass) -> list[str]:
+    return [f"bits_{index}" for index in range(lengths.width)]
 
-    `rest` counts a line's tokens from the shared one on. Under the first token that two lines
-    share, it bounds their overlap.
-    """
+
+def _may_match(least: Fraction, lengths: _LengthClass) -> Column:
+    """The prefix, bitmap, positional and length filters on two entries, `a` and `b`."""
     part, whole = least.numerator, least.denominator
     both = F.col("a.size") + F.col("b.size")
+    flips = (F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}")) for name in _bit_columns(lengths))
     return (
-        (F.least("a.rest", "b.rest") * (whole + part) >= both * part)
+        (F.col("a.token") == F.col("b.token"))
+        & (reduce(add, map(F.bit_count, flips)) * (whole + part) <= both * (whole - part))
+        & (F.least("a.rest", "b.rest") * (whole + part) >= both * part)
         & (F.least("a.size", "b.size") * whole >= F.greatest("a.size", "b.size") * part)
-        & (flipped_bits.cast("long") * (whole + part) <= both * (whole - part))
     )
 
 
-def _suspects(lines: DataFrame, least: Fraction, width: int, fewest: int, most: int) -> DataFrame:
-    """The prefix entries of one length class under which some other line passes the filters.
+def _meeting_others(entries: DataFrame, least: Fraction, lengths: _LengthClass) -> DataFrame:
+    """The lines that pass the filters with another, and the most `common` token where they do.
 
     A semi join stops at an entry's first partner, so it never lists the pairs of a family.
     """
-
-    def folded(index: int) -> Column:
-        words = F.filter("bitmap", lambda _, place: place % width == index)
-        return F.aggregate(words, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
-
-    bits = [f"bits_{index}" for index in range(width)]
-    members = lines.where(F.col("size").between(int(fewest * least), most)).select(
-        "line", "size", "prefix", *(folded(index).alias(name) for index, name in enumerate(bits))
-    )
-    entries = members.select("*", F.posexplode("prefix").alias("position", "token")).select(
-        "token", "line", "size", (F.col("size") - F.col("position")).alias("rest"), *bits
-    )
-    flipped = (F.bit_count(F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}"))) for name in bits)
-    meet = (
-        (F.col("a.token") == F.col("b.token"))
-        & _may_match(least, reduce(add, flipped))
-        & (F.col("a.line") != F.col("b.line"))
-    )
+    meet = _may_match(least, lengths) & (F.col("a.line") != F.col("b.line"))
     found = entries.alias("a").join(entries.alias("b").hint("merge"), meet, "left_semi")
-    return found.select(
-        F.lit(width).alias("width"), "token", "line", "size", "rest", F.array(*bits).alias("bitmap")
-    )
+    return found.groupBy("line").agg(F.max("token").alias("common"))
 
 
-def _verified_repeats(suspects: DataFrame, texts: DataFrame, least: Fraction) -> DataFrame:
-    """The places of the suspects that do match an earlier line.
+def _suspects(meetings: DataFrame, lines: DataFrame, texts: DataFrame) -> DataFrame:
+    """The lines that met another, each with its `common` token and its `text`."""
+    met = meetings.groupBy("line").agg(F.max("common").alias("common"))
+    met = store(narrowed_to(lines, meetings, "line").join(met, "line"), "met", dictionary=False)
+    split = F.posexplode(F.split("text", "\n")).alias("line_no", "text")
+    found = narrowed_to(texts, met.select("place.doc_id"), "doc_id").select(*_ROW, split)
+    found = found.select(F.struct(*_ROW, "line_no").alias("place"), "text")
+    found = narrowed_to(found, met, "place").select("place.*", plain(F.col("text")).alias("text"))
+    key = [*_ROW, "line_no"]
+    return met.select("*", "place.*").join(found.dropDuplicates(key), key).drop(*key)
 
-    One match is enough. Each line first tries the earliest lines under its tokens, which settles
-    a family of near copies in linear work. Only the lines still open then try all their partners.
-    """
-    words = store(_words_at(suspects.select("place.*"), texts), "suspect-words")
-    earliest = suspects.groupBy("width", "token", "size").agg(
-        F.min(F.struct("place", "rest", "bitmap")).alias("first")
-    )
-    leaders = earliest.select("width", "token", "size", "first.*")
-    settled = store(_matching(suspects, leaders, words, least), "settled")
-    still_open = suspects.join(settled, "place", "left_anti")
-    return settled.union(_matching(still_open, suspects, words, least))
 
+def _similar(one: str, other: str, least: Fraction) -> Column:
+    """Whether the Jaccard similarity of two lines reaches the threshold."""
+    shared = F.size(F.array_intersect(*(words_of(F.col(f"{x}.text")) for x in (one, other))))
+    both = F.col(f"{one}.size") + F.col(f"{other}.size")
+    return shared.cast("long") * (least.denominator + least.numerator) >= both * least.numerator
 
-def _words_at(places: DataFrame, texts: DataFrame) -> DataFrame:
-    wanted = places.groupBy(*_ROW).agg(F.collect_set("line_no").alias("wanted"))
-    split = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
-    lines = narrowed_to(texts, places, "doc_id").join(wanted, _ROW).select(*_ROW, "wanted", split)
-    words = F.array_distinct(F.array_remove(F.split(_plain(F.col("line"), "\t\r"), " "), ""))
-    return (
-        lines.where(F.array_contains("wanted", F.col("line_no")))
-        .select(F.struct(*_ROW, "line_no").alias("place"), "line")
-        .distinct()
-        .select("place", words.alias("words"))
-    )
 
+def _verified_repeats(suspects: DataFrame, least: Fraction) -> DataFrame:
+    """The places of the suspects that do match an earlier line.
 
-def _matching(later: DataFrame, earlier: DataFrame, words: DataFrame, least: Fraction) -> DataFrame:
-    """The places in `later` that reach the threshold with a line of `earlier` before them."""
-    flips = F.zip_with("a.bitmap", "b.bitmap", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
-    candidates = (
-        later.alias("a")
-        .join(earlier.alias("b"), ["width", "token"])
-        .where(F.col("b.place") < F.col("a.place"))
-        .where(_may_match(least, F.aggregate(flips, F.lit(0), lambda a, b: a + b)))
-        .select("a.place", F.col("b.place").alias("other"))
-        .distinct()
-    )
-    pairs = candidates.join(words, "place").join(words.toDF("other", "other_words"), "other")
-    shared = F.size(F.array_intersect("words", "other_words")).cast("long")
-    both = F.size("words").cast("long") + F.size("other_words")
-    similar = shared * (least.denominator + least.numerator) >= both * least.numerator
-    return pairs.where(similar).select("place").distinct()
+    One match is enough. Each line first tries a few early lines with its `common` token, which
+    settles a family of near copies in linear work. The lines still open try all their partners.
+    """
+    earlier = F.col("b.place") < F.col("a.place")
+    lane = F.pmod(F.xxhash64("place"), F.lit(_LEADERS_PER_TOKEN))
+    first = F.min(F.struct("place", "size", "text")).alias("first")
+    leaders = suspects.groupBy("common", lane).agg(first).select("common", "first.*")
+    led = (F.col("a.common") == F.col("b.common")) & earlier & _similar("a", "b", least)
+    settled = suspects.alias("a").join(leaders.alias("b"), led, "left_semi")
+    settled = store(settled.select("line", "place"), "settled")
+    still_open = suspects.join(settled, "line", "left_anti")
+
+    def partners(lengths: _LengthClass) -> DataFrame:
+        met_there = F.col("token") <= F.col("common")
+        asking = _entries(still_open, least, lengths).where(met_there).alias("a")
+        known = _entries(suspects, least, lengths).where(met_there).alias("b")
+        pairs = asking.join(known, _may_match(least, lengths) & earlier)
+        return pairs.select(F.col("a.line").alias("later"), F.col("b.line").alias("earlier"))
+
+    candidates = store(reduce(DataFrame.union, map(partners, _LENGTH_CLASSES)).distinct(), "pairs")
+    named = candidates.select(F.explode(F.array("later", "earlier")).alias("line"))
+    named = narrowed_to(suspects, named, "line")
+    pairs = candidates.join(named.alias("a"), F.col("later") == F.col("a.line"))
+    pairs = pairs.join(named.alias("b"), F.col("earlier") == F.col("b.line"))
+    matched = pairs.where(_similar("a", "b", least)).select("a.place").distinct()
+    return settled.select("place").union(matched)

@@ -19,16 +19,20 @@ def whole_text(column: str | Column = "text") -> Column:
     return F.coalesce(column, F.lit(""))
 
 
-def _write(frame: DataFrame, path: str) -> DataFrame:
+def _write(frame: DataFrame, path: str, dictionary: bool = True) -> DataFrame:
     spark = frame.sparkSession
+    writer = frame.write.option("parquet.enable.dictionary", dictionary)
     with temporary_settings(spark, {_RELEASE_SHUFFLES: "true"}):
-        frame.write.parquet(path, compression="zstd")
+        writer.parquet(path, compression="zstd")
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def store(frame: DataFrame, name: str) -> DataFrame:
-    """Compute a table into the shared folder, and free the shuffle files that led to it."""
-    return _write(frame, scratch_path(frame.sparkSession, name))
+def store(frame: DataFrame, name: str, dictionary: bool = True) -> DataFrame:
+    """Compute a table into the shared folder, and free the shuffle files that led to it.
+
+    A table of hashes is written faster without Parquet's `dictionary` encoding.
+    """
+    return _write(frame, scratch_path(frame.sparkSession, name), dictionary)
 
 
 def stores_result[**P](

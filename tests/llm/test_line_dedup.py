@@ -6,6 +6,7 @@ import pytest
 from rainspark.llm import line_dedup
 from rainspark.llm.line_dedup import remove_repeated_lines
 from rainspark.llm.queries import line_deduplication
+from rainspark.llm.word_order import WordOrder
 from rainspark.session import small_table
 from rainspark.sources.tables import load_table
 from tests.llm.corpora import ODD_ROWS, documents, edited, prose
@@ -66,6 +67,6 @@ def test_odd_rows(odd_docs, no_docs):
 
 def test_the_frequency_table_is_never_a_column_of_the_lines(spark, capsys):
     texts = spark.range(3).selectExpr("id as doc_id", "id as version", "string(id) as text")
-    line_dedup._describe_lines(texts, line_dedup._rarity(texts, 64), Fraction(4, 5)).explain()
+    line_dedup._describe_lines(texts, WordOrder.of(texts, 64), Fraction(4, 5)).explain()
     plan = capsys.readouterr().out
     assert "Subquery" in plan and "rarity#" not in plan
