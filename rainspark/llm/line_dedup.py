@@ -233,18 +233,31 @@ def _similar(one: str, other: str, least: Fraction) -> Column:
     return shared.cast("long") * (least.denominator + least.numerator) >= both * least.numerator
 
 
+def _leaders(suspects: DataFrame) -> DataFrame:
+    """A few early lines for each `common` token.
+
+    Where a token has more lines than leaders, any line with that token in its prefix may lead,
+    so that a family finds its original even if that has another `common` token.
+    """
+    crowded = suspects.groupBy("common").count().where(F.col("count") > _LEADERS_PER_TOKEN)
+    crowded = store(crowded, "crowded")
+    guests = suspects.select(F.explode("prefix").alias("common"), "place", "line")
+    guests = narrowed_to(guests, crowded, "common").join(crowded, "common", "left_semi")
+    lane = F.pmod(F.xxhash64("place"), F.lit(_LEADERS_PER_TOKEN))
+    lanes = suspects.select(guests.columns).union(guests).groupBy("common", lane)
+    chosen = lanes.agg(F.min_by("line", "place").alias("line"))
+    return chosen.join(suspects.select("line", "place", "size", "text"), "line")
+
+
 def _verified_repeats(suspects: DataFrame, least: Fraction) -> DataFrame:
-    """The places of the suspects that do match an earlier line.
+    """The places of the suspects that do match an earlier line, each named once.
 
-    One match is enough. Each line first tries a few early lines with its `common` token, which
-    settles a family of near copies in linear work. The lines still open try all their partners.
+    One match is enough. Each line first tries the leaders of its `common` token, which settles a
+    family of near copies in linear work. Only the lines still open then try all their partners.
     """
     earlier = F.col("b.place") < F.col("a.place")
-    lane = F.pmod(F.xxhash64("place"), F.lit(_LEADERS_PER_TOKEN))
-    first = F.min(F.struct("place", "size", "text")).alias("first")
-    leaders = suspects.groupBy("common", lane).agg(first).select("common", "first.*")
     led = (F.col("a.common") == F.col("b.common")) & earlier & _similar("a", "b", least)
-    settled = suspects.alias("a").join(leaders.alias("b"), led, "left_semi")
+    settled = suspects.alias("a").join(_leaders(suspects).alias("b"), led, "left_semi")
     settled = store(settled.select("line", "place"), "settled")
     still_open = suspects.join(settled, "line", "left_anti")
 
