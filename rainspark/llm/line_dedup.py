@@ -44,23 +44,32 @@ _SHORT_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 
 def remove_repeated_lines(
-    docs: DataFrame, threshold: float = 0.8, rarity_slots: int = 1 << 20
+    docs: DataFrame, threshold: float = 0.8, rarity_slots: int = 1 << 20, counts: bool = False
 ) -> DataFrame:
     """The documents with only their wordless lines and those that `find_original_lines` names.
 
     All rows and columns stay, and only `text` changes. A text that loses no line is returned as it
-    came, even if it is null, and so is that of a row without an id.
+    came, even if it is null, and so is that of a row without an id. `counts` adds or replaces
+    `n_lines`, of which a null or empty text had none, and `n_removed`.
     """
+
+    def if_wordless(line: Column, number: Column) -> Column:
+        return F.when(F.ltrim(line, F.lit(" \t\r")) == "", number)
+
     originals = find_original_lines(docs, threshold, rarity_slots)
     rows = docs.select("doc_id", _version(), F.struct("*").alias("row"))
     lines = rows.join(originals, _ROW, "left").withColumn("lines", F.split("row.text", "\n"))
-    wordless = F.transform("lines", lambda line, number: F.when(~line.rlike("[^ \t\r]"), number))
-    staying = F.concat(F.array_compact(wordless), F.coalesce("line_nos", F.array()))
-    lines = lines.withColumn("staying", F.sort_array(staying))
+    wordless = F.array_compact(F.transform("lines", if_wordless))
+    staying = F.sort_array(F.concat(wordless, F.coalesce("line_nos", F.array())))
+    has_text = F.col("row.text") != ""
+    n_lines = F.when(has_text, F.size("lines")).otherwise(0).cast("long")
+    n_removed = F.when(has_text & F.isnotnull("doc_id"), n_lines - F.size("staying")).otherwise(0)
     rebuilt = F.array_join(F.transform("staying", lambda number: F.get("lines", number)), "\n")
-    loses_lines = F.isnotnull("doc_id") & (F.size("staying") < F.size("lines"))
-    text = F.when(loses_lines, rebuilt).otherwise(F.col("row.text"))
-    return lines.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    text = F.when(n_removed > 0, rebuilt).otherwise(F.col("row.text"))
+    row = F.col("row").withField("text", text)
+    if counts:
+        row = row.withField("n_lines", n_lines).withField("n_removed", n_removed)
+    return lines.withColumn("staying", staying).select(row.alias("row")).select("row.*")
 
 
 @stores_result
@@ -139,7 +148,7 @@ def _with_bitmap(lines: DataFrame, order: WordOrder, least: Fraction) -> DataFra
 def _describe_lines(texts: DataFrame, order: WordOrder, least: Fraction) -> DataFrame:
     """Per line with words: its place, a 128-bit digest of its set, and what the filters need."""
     split = F.posexplode(F.split(plain(F.col("text")), "\n")).alias("line_no", "text")
-    lines = texts.select(*_ROW, split).where(F.trim("text") != "")
+    lines = texts.select(*_ROW, split).where(F.ltrim("text") != "")
     tokens, size = F.col("tokens"), F.size("tokens").cast("long")
     spare = F.floor(size * (least.denominator - least.numerator) / least.denominator)
     return _with_bitmap(order.with_tokens(lines, words_of(F.col("text"))), order, least).select(

@@ -34,14 +34,8 @@ def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
 
 def line_deduplication(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text without the lines that repeat an earlier line of the corpus."""
-    docs = _documents(spark, folder).select("doc_id", "text", _line_count().alias("n_lines"))
-    cleaned = line_dedup.remove_repeated_lines(docs)
-    return cleaned.withColumn("n_removed", F.col("n_lines") - _line_count())
-
-
-def _line_count() -> Column:
-    breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
-    return F.when(F.col("text") != "", breaks + 1).otherwise(0).cast("long")
+    docs = _documents(spark, folder).select("doc_id", "text")
+    return line_dedup.remove_repeated_lines(docs, counts=True)
 
 
 def embedding_near_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,13 +11,14 @@ from rainspark.llm.steps import store
 from rainspark.session import temporary_settings
 
 _HASH_BITS = 56
-_LEVELS = 128
 # A set holds a word once, so in a long line no word takes more than about this share.
 _GREATEST_SHARE = 1 / 256
-# With these a task keeps up to 2^20 counters in flat arrays, of 24 MB in all.
-_COUNTERS_IN_ARRAYS = {
+# While counting, a task keeps up to 2^20 counters in flat arrays and lowers case by the JVM's own
+# rules. Counts only choose among orders, and every order gives the same matches.
+_FAST_COUNTING = {
     "spark.sql.codegen.aggregate.map.vectorized.enable": "true",
     "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20",
+    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
 
@@ -35,11 +37,10 @@ def words_of(line: Column) -> Column:
 class WordOrder:
     """Turns words into tokens: numbers that hold a frequency level and then a 56-bit hash.
 
-    `counts` has the `count` and the logarithmic `level` of each of `slots` hashed counters.
+    `levels` has, for each hashed counter, twice the binary logarithm of its count.
     """
 
-    counts: DataFrame
-    slots: int
+    levels: np.ndarray
 
     @classmethod
     def of(cls, texts: DataFrame, slots: int) -> "WordOrder":
@@ -48,12 +49,13 @@ class WordOrder:
             raise ValueError("the number of slots must be a power of two")
         one_line = F.replace(plain(F.col("text")), F.lit("\n"), F.lit(" "))
         words = texts.select(F.explode(F.split(one_line, " ")).alias("word"))
-        counts = words.groupBy(_slot(F.col("word"), slots).cast("long").alias("slot")).count()
-        with temporary_settings(texts.sparkSession, _COUNTERS_IN_ARRAYS):
-            counts = store(counts, "word-counts", dictionary=False)
-        every_slot = texts.sparkSession.range(slots).withColumn("count", F.lit(1))
-        counts = counts.union(every_slot).groupBy("slot").agg(F.sum("count").alias("count"))
-        return cls(counts.withColumn("level", F.floor(2 * F.log2("count"))), slots)
+        level = F.floor(2 * F.log2(F.count("*") + 1)).cast("byte").alias("level")
+        counted = words.groupBy(_slot(F.col("word"), slots).alias("slot")).agg(level)
+        with temporary_settings(texts.sparkSession, _FAST_COUNTING):
+            seen = store(counted, "word-levels", dictionary=False).toArrow()
+        levels = np.zeros(slots, np.int64)
+        levels[seen["slot"].to_numpy()] = seen["level"].to_numpy()
+        return cls(levels)
 
     def with_tokens(self, rows: DataFrame, words: Column) -> DataFrame:
         """Add `tokens`, the set of `words` in ascending order."""
@@ -62,24 +64,22 @@ class WordOrder:
             def token(word: Column) -> Column:
                 identity = F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS)
                 # Only an array that cannot hold nulls is sorted without boxing.
-                level = F.coalesce(F.get(levels, _slot(word, self.slots)), F.lit(0))
+                level = F.coalesce(F.get(levels, _slot(word, len(self.levels))), F.lit(0))
                 return level.bitwiseOR(identity)
 
             return F.transform(words, token)
 
-        by_slot = F.sort_array(F.collect_list(F.col("slot") * _LEVELS + F.col("level")))
-        table = F.transform(by_slot, lambda entry: F.shiftleft(entry % _LEVELS, _HASH_BITS))
+        table = rows.sparkSession.createDataFrame(pa.table({"levels": [self.levels << _HASH_BITS]}))
         # Used just once, the table is inlined as one shared value, not copied into every row.
         tokens = F.sort_array(F.array_distinct(F.transform(F.array("rarity"), ranked)[0]))
-        with_table = rows.withColumn("rarity", self.counts.agg(table).scalar())
+        with_table = rows.withColumn("rarity", table.scalar())
         return with_table.select(*rows.columns, tokens.alias("tokens"))
 
     def even_cuts(self, parts: int) -> list[int]:
         """Rising numbers that divide the tokens of a long line into `parts` of about one size."""
-        by_level = self.counts.groupBy("level").agg(F.sum("count"), F.count("*"))
-        levels, words, slots = np.array(by_level.collect()).T
-        weights = np.minimum(words, slots * (words.sum() * _GREATEST_SHARE))
-        below = np.cumsum([0, *np.bincount(levels, weights)])
+        counts = np.exp2(self.levels / 2)
+        weights = np.minimum(counts, counts.sum() * _GREATEST_SHARE)
+        below = np.cumsum([0, *np.bincount(self.levels, weights)])
         cuts = np.interp(below[-1] * np.arange(1, parts) / parts, below, np.arange(len(below)))
         return [int(cut * 2**_HASH_BITS) for cut in cuts]
 

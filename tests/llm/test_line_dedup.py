@@ -57,6 +57,15 @@ def test_a_removed_line_still_removes_its_own_matches(spark):
     assert values(cleaned, "text", "doc_id", "text") == ["a b c d\n\n", "b c x", "p q", "r s"]
 
 
+def test_a_family_larger_than_its_leaders(spark):
+    bases = [prose(size, size, 10**6) for size in (10, 19, 95)]
+    texts = ["\n".join(edited(base, copy % 4, copy) for base in bases) for copy in range(1, 150)]
+    cleaned = remove_repeated_lines(documents(spark, texts), rarity_slots=4096, counts=True)
+    found, expected = records(cleaned, "doc_id"), by_brute_force(texts)
+    assert [row["text"] for row in found] == expected
+    assert [3 - row["n_removed"] for row in found] == [len(text.splitlines()) for text in expected]
+
+
 def test_odd_rows(odd_docs, no_docs):
     cleaned = remove_repeated_lines(odd_docs, rarity_slots=64)
     expected = [(doc_id, "" if doc_id == 6 else text) for doc_id, text, _ in ODD_ROWS]
