@@ -37,7 +37,7 @@ def words_of(line: Column) -> Column:
 class WordOrder:
     """Turns words into tokens: numbers that hold a frequency level and then a 56-bit hash.
 
-    `levels` has, for each hashed counter, twice the binary logarithm of its count.
+    `levels` has a byte for each hashed counter: twice the binary logarithm of its count.
     """
 
     levels: np.ndarray
@@ -53,7 +53,7 @@ class WordOrder:
         counted = words.groupBy(_slot(F.col("word"), slots).alias("slot")).agg(level)
         with temporary_settings(texts.sparkSession, _FAST_COUNTING):
             seen = store(counted, "word-levels", dictionary=False).toArrow()
-        levels = np.zeros(slots, np.int64)
+        levels = np.zeros(slots, np.int8)
         levels[seen["slot"].to_numpy()] = seen["level"].to_numpy()
         return cls(levels)
 
@@ -63,13 +63,13 @@ class WordOrder:
         def ranked(levels: Column) -> Column:
             def token(word: Column) -> Column:
                 identity = F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS)
+                level = F.get(levels, _slot(word, len(self.levels))).cast("long")
                 # Only an array that cannot hold nulls is sorted without boxing.
-                level = F.coalesce(F.get(levels, _slot(word, len(self.levels))), F.lit(0))
-                return level.bitwiseOR(identity)
+                return F.shiftleft(F.coalesce(level, F.lit(0)), _HASH_BITS).bitwiseOR(identity)
 
             return F.transform(words, token)
 
-        table = rows.sparkSession.createDataFrame(pa.table({"levels": [self.levels << _HASH_BITS]}))
+        table = rows.sparkSession.createDataFrame(pa.table({"levels": [self.levels]}))
         # Used just once, the table is inlined as one shared value, not copied into every row.
         tokens = F.sort_array(F.array_distinct(F.transform(F.array("rarity"), ranked)[0]))
         with_table = rows.withColumn("rarity", table.scalar())
