@@ -1,5 +1,7 @@
 """Arrow and NumPy helpers for the work inside tasks."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -63,11 +65,18 @@ def bounded_slices(sizes: pa.Array, most: int) -> Iterator[slice]:
 def text_slices(batches: Iterable[pa.Array], most_bytes: int) -> Iterator[pa.Array]:
     """The batches' texts in `bounded_slices`.
 
-    Afterwards Arrow's spare memory goes back to the system, or the idle worker would keep it.
+    Afterwards spare memory goes back to the system, or the idle worker would keep it.
     """
     for texts in batches:
         yield from (texts[rows] for rows in bounded_slices(pc.binary_length(texts), most_bytes))
+    _release_spare_memory()
+
+
+def _release_spare_memory() -> None:
+    """Empty Arrow's pool, and the heap in which the GNU C library keeps NumPy's freed arrays."""
     pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def text_function(
