@@ -173,7 +173,8 @@ def _entries(lines: DataFrame, least: Fraction, lengths: _LengthClass) -> DataFr
     """A row for each prefix token under which a line could meet a partner of one length class.
 
     `rest` counts the line's tokens from that one on. Under the first token that two lines share,
-    it bounds their overlap.
+    it bounds their overlap. A line of the class needs its whole prefix, as its partner may be
+    shorter than the class. A line below the class only has to meet those of `fewest` words or more.
     """
 
     def folded(index: int) -> Column:
@@ -187,12 +188,13 @@ def _entries(lines: DataFrame, least: Fraction, lengths: _LengthClass) -> DataFr
 
     size, rest = F.col("size"), F.col("size") - F.col("position")
     part, whole = least.numerator, least.denominator
+    reaches_class = rest * (whole + part) >= (size + lengths.fewest) * part
     return (
         lines.where(size.between(lengths.shortest_partner(least), lengths.most))
         .withColumns({name: folded(index) for index, name in enumerate(_bit_columns(lengths))})
         .select("*", F.posexplode("prefix").alias("position", "token"))
         .withColumn("rest", rest)
-        .where(rest * (whole + part) >= (size + lengths.fewest) * part)
+        .where((size >= lengths.fewest) | reaches_class)
     )
 
 

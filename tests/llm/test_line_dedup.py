@@ -41,6 +41,18 @@ def test_lines_around_the_threshold_in_every_length_class(spark, threshold):
     assert values(cleaned, "text", "doc_id") == by_brute_force(texts, threshold)
 
 
+def test_a_copy_whose_rare_extra_words_put_it_in_the_next_length_class(spark):
+    # The lines are made up for the test. No two pairs share a word.
+    texts = []
+    for shared, extra in [(79, 10), (338, 43), (72, 17), (88, 22), (380, 95), (88, 23), (380, 96)]:
+        for sizes in ([shared, shared + extra], [shared + extra, shared]):
+            words = [f"p{len(texts)}w{number}" for number in range(shared + extra)]
+            texts += [" ".join(words[:size]) for size in sizes]
+    expected = by_brute_force(texts)
+    assert [not text for text in expected[1::2]] == [True] * 10 + [False] * 4
+    assert values(remove_repeated_lines(documents(spark, texts)), "text", "doc_id") == expected
+
+
 def test_query_matches_brute_force(spark, tiny_fleet):
     texts = values(load_table(spark, tiny_fleet, "documents"), "text", "doc_id")
     found = records(line_deduplication(spark, tiny_fleet), "doc_id")
