@@ -170,6 +170,24 @@ def test_no_chunk_and_no_line_is_passed_over(spark, tmp_path):
         assert values(quarantine, "time", "path") == ["   ", None]
 
 
+def test_a_large_chunk_is_numbered_by_several_tasks(spark, configure, tmp_path):
+    # The lines are made up for the test. Some start just where a split does, one spans several
+    # splits, and empty ones only take up a number.
+    even = [f"{number:014d}" for number in range(600)]
+    body = [*even, "", "é" * 3000, " ", *("x" * (number % 7) for number in range(900))]
+    bodies = {"a_calibrated.csv": body, "_b_calibrated.csv": body[::-1], "c_calibrated.csv": []}
+    for name, lines in bodies.items():
+        (tmp_path / name).write_bytes("\r\n".join(["time,device,rh", *lines]).encode())
+    configure("spark.sql.files.maxPartitionBytes", "2k")
+    rows = Delivery(spark, str(tmp_path)).lines(numbered=True)["calibrated"]
+    found = records(rows.selectExpr("path", "line_no", "line", "spark_partition_id() as task"))
+    for name, lines in bodies.items():
+        own = [row for row in found if row["path"] == f"{tmp_path.name}/{name}"]
+        expected = [(number, line) for number, line in enumerate(lines, 2) if line]
+        assert sorted((row["line_no"], row["line"]) for row in own) == expected
+        assert not lines or len({row["task"] for row in own}) > 2
+
+
 def test_ingest_can_match_by_time_alone(spark, folder, tmp_path):
     history = ingest.ingest_delivery(spark, str(folder), str(tmp_path), by=()).history
     found = [(row["device"], row["rh_u21"]) for row in records(history, "tair")]
