@@ -7,29 +7,74 @@ the position and the merged piece decides whether it is skipped (Provilkov et al
 """
 
 import heapq
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from rainspark.llm.batches import STRIDE, bounded_slices, bytes_of, mix, offsets_of, places_in_runs
+from rainspark.llm.batches import STRIDE, bounded_slices, bytes_of, mix, offsets_of
 from rainspark.llm.steps import whole_text
 
 BLANK = "\N{LOWER ONE EIGHTH BLOCK}"
 
-_SLICE_BYTES = 1 << 17
+_SLICE_BYTES = 1 << 20
 _SLICE_IDS = 1 << 20
+# So many symbols are worked on at a time, which keeps their arrays in the processor's cache.
+_BLOCK = 1 << 15
 # Stretches up to this many characters advance together; a longer one gets a heap of its own.
 _SHORT_STRETCH = 48
 _NO_MERGE = np.iinfo(np.int64).max
-_POSITION_BITS = 32
+# The width of an id, a priority or a place in a block, three of which share a number.
+_BITS = 21
+_FIELD = 2**_BITS - 1
 _ABSORBED = -1
+_SLOT_MULTIPLIERS = (STRIDE, 0xD6E8FEB86659FD93)
+
+
+class _PairTable:
+    """Looks up whole arrays of id pairs. A pair has two possible slots, as in cuckoo hashing."""
+
+    def __init__(self, values: Mapping[tuple[int, int], int], absent: int):
+        self._absent = absent
+        keys = self._keys(*np.array(list(values), np.int64).reshape(-1, 2).T)
+        self._width = len(keys).bit_length() + 2
+        while (owners := self._place(keys)) is None:
+            self._width += 1
+        self._rows = np.full(1 << self._width, _NO_MERGE)
+        rows = keys | np.fromiter(values.values(), np.int64)
+        self._rows[list(owners)] = rows[list(owners.values())]
+
+    def get(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The value of each pair, or `absent`, which is above all values."""
+        keys = self._keys(left, right)
+        first, second = (self._rows.take(slots) ^ keys for slots in self._slots(keys))
+        return np.minimum(np.minimum(first, second, out=first), self._absent, out=first)
+
+    @staticmethod
+    def _keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return (left << _BITS | right) << _BITS
+
+    def _slots(self, keys: np.ndarray) -> list[np.ndarray]:
+        bits, spare = keys.view(np.uint64), 64 - self._width
+        return [(bits * multiplier >> spare).view(int) for multiplier in _SLOT_MULTIPLIERS]
+
+    def _place(self, keys: np.ndarray) -> dict[int, int] | None:
+        """Which key each slot holds. None if the keys keep pushing each other out."""
+        choices, owners = np.column_stack(self._slots(keys)).tolist(), {}
+        for moving, (slot, _) in enumerate(choices):
+            for _ in range(len(keys) + 1):
+                owners[slot], moving = moving, owners.get(slot)
+                if moving is None:
+                    break
+                slot = sum(choices[moving]) - slot
+            else:
+                return None
+        return owners
 
 
 class PieceModel:
@@ -53,19 +98,22 @@ class PieceModel:
         for piece in (piece for piece in ids if len(piece) == 1):
             self.character_ids[ord(piece.replace(BLANK, " "))] = ids[piece]
 
-        merges = {
-            self.pair(ids[piece[:cut]], ids[piece[cut:]]): number
+        self.merges = {
+            (ids[piece[:cut]], ids[piece[cut:]]): number
             for piece, number in ids.items()
             for cut in range(1, len(piece))
             if piece[:cut] in ids and piece[cut:] in ids
         }
-        self.merges = merges
-        self._merge_index = pd.Index(list(merges))
-        self._merge_results = np.array([*merges.values(), self.foreign])
+        # Neighbours give the piece that they merge into, or else `foreign`. Characters that no
+        # piece holds side by side give a number above that, as no later merge can join them either.
         inside = {(a, b) for piece in ids for a, b in pairwise(piece) if a in ids and b in ids}
-        self._neighbours = pd.Index([self.pair(ids[a], ids[b]) for a, b in inside])
+        joinable = {(ids[a], ids[b]): self.foreign for a, b in inside}
+        self.pairs = _PairTable(joinable | self.merges, absent=self.foreign + 1)
+        latin = self.character_ids[:256].astype(int)
+        self._latin_pairs = self.pairs.get(latin[:, None], latin).astype(np.int32)
         ranks = np.unique([-model.get_score(n) for n in numbers], return_inverse=True)[1]
-        self.priorities = np.append(ranks.astype(np.int64) << _POSITION_BITS, _NO_MERGE)
+        self.priorities = ranks.tolist()
+        self.entries = np.append(ranks << 2 * _BITS | numbers, [_NO_MERGE, _NO_MERGE])
 
         spellings = [b"" if model.is_control(n) else "�".encode() for n in numbers]
         for piece, number in ids.items():
@@ -74,40 +122,40 @@ class PieceModel:
             spellings[number] = bytes([byte])
         self._spellings = pa.array([*spellings, "�".encode()])
 
-    def pair[Ids: (int, np.ndarray)](self, left: Ids, right: Ids) -> Ids:
-        """One number for two neighbouring ids."""
-        return left * (self.foreign + 1) + right
-
-    def merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The pieces that neighbours merge into; `foreign` where there is none."""
-        return self._merge_results[self._merge_index.get_indexer(self.pair(left, right))]
-
-    def separated(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Whether no piece holds these characters side by side, so that no merge can join them."""
-        return self._neighbours.get_indexer(self.pair(left, right)) < 0
-
     def encode(self, texts: Sequence[str], keys: np.ndarray, dropout: float) -> pa.Array:
         """The ids of each text, with merges skipped according to its 64-bit key."""
         # A line break that yields no id keeps the texts apart; the blank is the dummy prefix.
         framed = [f"\n {text}" if text else "\n" for text in texts] + ["\n"]
-        lengths = np.array([len(text) for text in framed])
-        joined, breaks = "".join(framed), offsets_of(lengths)[:-1]
-        symbols = self.character_ids[np.frombuffer(joined.encode("utf-32-le"), "<u4")].astype(int)
+        breaks = offsets_of(np.array([len(text) for text in framed]))[:-1]
+        codes = np.frombuffer("".join(framed).encode("utf-32-le"), "<u4")
+        symbols = self.character_ids.take(codes)
         symbols[breaks] = self.foreign
-        lots = np.repeat(np.append(keys, 0).astype(np.uint64), lengths)
-        lots += places_in_runs(lengths).astype(np.uint64) * STRIDE
-        _Agenda(self, symbols, lots, dropout).work_off()
+        offers = self._first_offers(codes, symbols, breaks)
+        _Agenda(self, symbols, offers, dropout).work_off(breaks, keys)
         symbols[breaks] = _ABSORBED
 
-        data = np.frombuffer(joined.encode(), np.uint8)
-        leads = data & 0xC0 != 0x80
-        owners = np.cumsum(leads) - 1
-        by_byte = symbols[owners]
-        emitting = np.flatnonzero((by_byte == self.foreign) | leads & (by_byte != _ABSORBED))
-        ids = by_byte[emitting]
-        ids = np.where(ids == self.foreign, self.byte_ids[data[emitting]], ids)
-        bounds = np.searchsorted(owners[emitting], breaks)
-        return pa.ListArray.from_arrays(bounds.astype(np.int32), ids.astype(np.int32))
+        kept = np.flatnonzero(symbols != _ABSORBED)
+        ids, bounds = symbols.take(kept), np.searchsorted(kept, breaks)
+        spelt = np.flatnonzero(ids == self.foreign)
+        data = np.frombuffer(codes[kept[spelt]].tobytes().decode("utf-32-le").encode(), np.uint8)
+        follows = data & 0xC0 == 0x80
+        further = spelt[np.cumsum(~follows)[follows] - 1]
+        ids = np.insert(ids, further, self.foreign)
+        ids[ids == self.foreign] = self.byte_ids[data]
+        bounds += np.searchsorted(further, bounds)
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
+
+    def _first_offers(
+        self, codes: np.ndarray, symbols: np.ndarray, breaks: np.ndarray
+    ) -> np.ndarray:
+        """What `pairs` gives for all neighbours. Those within Latin-1 need no hashing."""
+        low, hashed = codes.astype(np.uint16) & 0xFF, codes > 0xFF
+        offers = self._latin_pairs.take(low[:-1] << 8 | low[1:])
+        hashed[breaks] = True
+        places = np.flatnonzero(hashed[:-1] | hashed[1:])
+        for left in np.array_split(places, len(places) // _BLOCK + 1):
+            offers[left] = self.pairs.get(symbols.take(left).astype(int), symbols.take(left + 1))
+        return offers
 
     def decode(self, lists: pa.Array) -> pa.Array:
         """The text of each list of ids."""
@@ -120,77 +168,92 @@ class PieceModel:
 
 
 class _Agenda:
-    """The merges on offer in a row of symbols, which it rewrites in place.
-
-    An entry is a merge's priority with the position of its left symbol in the low bits, so the
-    least entry is the one to take next.
-    """
+    """The merges on offer in a row of symbols, which it rewrites in place."""
 
-    def __init__(self, model: PieceModel, symbols: np.ndarray, lots: np.ndarray, dropout: float):
-        self._model, self._symbols, self._lots = model, symbols, lots
+    def __init__(self, model: PieceModel, symbols: np.ndarray, offers: np.ndarray, dropout: float):
+        self._model, self._symbols, self._offers = model, symbols, offers
         self._skip_below = int(dropout * 2**53)
-        positions = np.arange(len(symbols))
-        self._before, self._after = positions - 1, positions + 1
-        self._entries = np.full(len(symbols), _NO_MERGE)
-        self._results = np.empty_like(symbols)
-        self._offer(positions[:-1])
-
-    def work_off(self) -> None:
-        """Take merges until none is left. Stretches that no piece can join are independent."""
-        cuts = np.flatnonzero(self._model.separated(self._symbols[:-1], self._symbols[1:])) + 1
-        stretches = np.column_stack([cuts[:-1], cuts[1:]])
-        lengths = np.diff(cuts)
-        for start, stop in stretches[lengths > _SHORT_STRETCH].tolist():
-            self._work_off_long(start, stop)
-        stretches = stretches[(lengths > 1) & (lengths <= _SHORT_STRETCH)]
-        while len(stretches):
-            best = np.minimum.reduceat(self._entries, stretches.ravel())[::2]
-            busy = np.flatnonzero(best != _NO_MERGE)
-            stretches = stretches.take(busy, axis=0)
-            self._take(best[busy] & (2**_POSITION_BITS - 1))
+
+    def work_off(self, breaks: np.ndarray, keys: np.ndarray) -> None:
+        """Take all merges of the texts between `breaks`, each of which has one of the `keys`.
+
+        Stretches that no piece can join are independent. A symbol's lot is its text's key plus a
+        stride for each place before it.
+        """
+        cuts = np.flatnonzero(self._offers > self._model.foreign) + 1
+        starts, lengths = cuts[:-1], np.diff(cuts)
+        origins = keys.astype(np.uint64) - breaks[:-1].view(np.uint64) * STRIDE
+        lots = np.repeat(origins, np.diff(np.searchsorted(starts, breaks)))
+        lots += starts.view(np.uint64) * STRIDE
+
+        classes = lengths.clip(0, _SHORT_STRETCH + 1).astype(np.uint8)
+        ends = np.cumsum(np.bincount(classes, minlength=_SHORT_STRETCH + 2))
+        *short, long = np.split(np.argsort(classes, kind="stable"), ends[:-1])
+        for length, alike in enumerate(short[2:], start=2):
+            for first in range(0, len(alike), _BLOCK // length):
+                block = alike[first : first + _BLOCK // length]
+                self._work_off_short(starts[block], length, lots[block])
+        for number in long.tolist():
+            self._work_off_long(starts.item(number), lengths.item(number), lots.item(number))
 
     def _passes[Bits: (int, np.ndarray)](self, lot: Bits, piece: Bits) -> Bits:
         return mix(lot ^ piece) >> 11 >= self._skip_below
 
-    def _offer(self, left: np.ndarray) -> None:
-        results = self._model.merged(self._symbols[left], self._symbols[self._after[left]])
-        self._results[left] = results
-        self._entries[left] = self._model.priorities[results] | left
-
-    def _take(self, left: np.ndarray) -> None:
-        self._entries[left] = _NO_MERGE
-        left = left[self._passes(self._lots[left], self._results[left].view(np.uint64))]
-        right = self._after[left]
-        self._symbols[left], self._symbols[right] = self._results[left], _ABSORBED
-        self._entries[right] = _NO_MERGE
-        self._after[left] = following = self._after[right]
-        self._before[following] = left
-        self._offer(np.concatenate([left, self._before[left]]))
-
-    def _work_off_long(self, start: int, stop: int) -> None:
-        model, symbols, before, after = self._model, self._symbols, self._before, self._after
+    def _work_off_short(self, starts: np.ndarray, length: int, lots: np.ndarray) -> None:
+        """Advance equally long stretches in lockstep, as the columns of a grid.
+
+        An entry holds a merge's priority, the cell of its left symbol and its piece, so the least
+        entry of a column is the one to take next. A last row of `foreign` closes both ends.
+        """
+        model, width, rows = self._model, len(starts), np.arange(length)[:, None]
+        places, lots = starts + rows, lots + rows.view(np.uint64) * STRIDE
+        symbols = np.append(self._symbols.take(places), np.full(width, model.foreign))
+        cells = np.arange(len(symbols))
+        before, after = np.roll(cells, width), cells + width
+        entries = cells << _BITS
+        grid = entries.reshape(-1, width)[: length - 1]
+        grid |= model.entries.take(self._offers.take(places[:-1]))
+
+        while len(best := (least := grid.min(axis=0)).compress(least != _NO_MERGE)):
+            left, piece = best >> _BITS & _FIELD, best & _FIELD
+            entries[left] = _NO_MERGE
+            (taken,) = self._passes(lots.take(left), piece.view(np.uint64)).nonzero()
+            left, piece = left.take(taken), piece.take(taken)
+            previous, right = before.take(left), after.take(left)
+            symbols[left], symbols[right] = piece, _ABSORBED
+            entries[right] = _NO_MERGE
+            after[left] = following = after.take(right)
+            before[following] = left
+            changed = np.concatenate([previous, left])
+            partners = np.concatenate([piece, symbols.take(following)])
+            offers = model.pairs.get(symbols.take(changed), partners)
+            entries[changed] = model.entries.take(offers) | changed << _BITS
+        self._symbols[places.ravel()] = symbols[:-width].astype(np.int32)
+
+    def _work_off_long(self, start: int, length: int, lot: int) -> None:
+        merges, priorities = self._model.merges, self._model.priorities
+        symbols = [*self._symbols[start : start + length].tolist(), self._model.foreign]
+        before, after = list(range(-1, length)), list(range(1, length + 2))
         heap = [
-            (entry, int(self._results[left]))
-            for left, entry in enumerate(self._entries[start:stop].tolist(), start)
-            if entry != _NO_MERGE
+            (priorities[piece], left, piece)
+            for left, piece in enumerate(map(merges.get, pairwise(symbols)))
+            if piece is not None
         ]
         heapq.heapify(heap)
-
-        def on_offer(left: int) -> int | None:
-            return model.merges.get(model.pair(symbols.item(left), symbols.item(after.item(left))))
-
         while heap:
-            entry, piece = heapq.heappop(heap)
-            left = entry & (2**_POSITION_BITS - 1)
-            if on_offer(left) != piece or not self._passes(self._lots.item(left), piece):
+            _, left, piece = heapq.heappop(heap)
+            right = after[left]
+            if merges.get((symbols[left], symbols[right])) != piece:
+                continue
+            if not self._passes((lot + left * STRIDE) % 2**64, piece):
                 continue
-            right = after.item(left)
             symbols[left], symbols[right] = piece, _ABSORBED
-            after[left] = after[right]
-            before[after[left]] = left
-            for position in (left, before.item(left)):
-                if (result := on_offer(position)) is not None:
-                    heapq.heappush(heap, (model.priorities.item(result) | position, result))
+            after[left] = following = after[right]
+            before[following] = left
+            for first, second in ((before[left], left), (left, following)):
+                if (result := merges.get((symbols[first], symbols[second]))) is not None:
+                    heapq.heappush(heap, (priorities[result], first, result))
+        self._symbols[start : start + length] = symbols[:-1]
 
 
 def encode_texts(

@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -68,6 +70,26 @@ def test_the_heap_and_the_lockstep_agenda_skip_the_same_merges(model, corpus, mo
     assert model.encode(texts, keys(texts), 0.3) == together
 
 
+def test_the_pair_table_finds_every_merge_and_no_other(model):
+    drawn = np.random.default_rng(0).integers(0, model.foreign + 1, (50_000, 2))
+    pairs = np.concatenate([list(model.merges), drawn])
+    found = np.minimum(model.pairs.get(*pairs.T), model.foreign)
+    assert found.tolist() == [model.merges.get((a, b), model.foreign) for a, b in pairs.tolist()]
+
+
+def test_a_long_text_is_merged_in_small_blocks_with_the_same_ids(model, corpus, monkeypatch):
+    texts = [(" ".join(corpus) * 10)[:1_000_000]]
+    tracemalloc.start()
+    try:
+        ids = model.encode(texts, keys(texts), 0.1)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 50 * len(texts[0])
+    monkeypatch.setattr(sentence_pieces, "_BLOCK", 2_000)
+    assert model.encode(texts, keys(texts), 0.1) == ids
+
+
 def test_ids_follow_the_seed_and_not_the_partitions(spark, tiny_fleet, path):
     docs = load_table(spark, tiny_fleet, "documents")
     found = records(sentencepiece_dropout(spark, tiny_fleet), "doc_id")
