@@ -1,4 +1,4 @@
-"""The rainfall model: gradient-boosted regression trees, fitted and applied with MLlib."""
+"""The rainfall model: gradient-boosted regression trees, stored and applied with MLlib."""
 
 import logging
 import math
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rainspark.functions.values import all_finite
 from rainspark.models.plausibility import PlausibilityCurve
+from rainspark.models.sign_boosting import SignBooster
 from rainspark.schemas import require_columns
 from rainspark.session import materialize, small_table
 from rainspark.sources.storage import Journal, Location
@@ -122,8 +123,11 @@ class RainModel:
         rescale = SQLTransformer(
             statement=f"SELECT *, sinh(_scaled * {_LABEL_UNIT}D) AS _rain FROM __THIS__"
         )
-        stages = [assembler, settings.estimator().fit(scaled), rescale]
-        return cls(spark, PipelineModel(stages), curve)
+        if settings.loss == "absolute" and settings.trees > 1:
+            trees = SignBooster(settings.estimator(), scaled).grow_to(settings.trees)
+        else:
+            trees = settings.estimator().fit(scaled)
+        return cls(spark, PipelineModel([assembler, trees, rescale]), curve)
 
     @staticmethod
     def is_stored(spark: SparkSession, path: str) -> bool:
