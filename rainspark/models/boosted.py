@@ -4,7 +4,7 @@ import logging
 import math
 import uuid
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -105,6 +105,21 @@ class RainModel:
         Rows are placed by content, so the same rows give the same model in any input order and on
         any cluster. Without rows the model has no split and predicts 0.
         """
+        return next(cls.fit_in_steps(examples, features, (), settings, curve))
+
+    @classmethod
+    def fit_in_steps(
+        cls,
+        examples: DataFrame,
+        features: Sequence[str],
+        stops: Sequence[int],
+        settings: Boosting = PRODUCTION,
+        curve: PlausibilityCurve | None = None,
+    ) -> Iterator["RainModel"]:
+        """Like `fit`, but first give the shorter model at each of the `stops`, a number of trees.
+
+        Under absolute loss each model goes on from the one before, so no tree is fitted twice.
+        """
         spark = examples.sparkSession
         rows = examples.count()
         if not rows:
@@ -123,11 +138,13 @@ class RainModel:
         rescale = SQLTransformer(
             statement=f"SELECT *, sinh(_scaled * {_LABEL_UNIT}D) AS _rain FROM __THIS__"
         )
+        lengths = (*(trees for trees in stops if trees < settings.trees), settings.trees)
         if settings.loss == "absolute" and settings.trees > 1:
-            trees = SignBooster(settings.estimator(), scaled).grow_to(settings.trees)
+            fits = map(SignBooster(settings.estimator(), scaled).grow_to, lengths)
         else:
-            trees = settings.estimator().fit(scaled)
-        return cls(spark, PipelineModel([assembler, trees, rescale]), curve)
+            fits = (replace(settings, trees=trees).estimator().fit(scaled) for trees in lengths)
+        for fitted in fits:
+            yield cls(spark, PipelineModel([assembler, fitted, rescale]), curve)
 
     @staticmethod
     def is_stored(spark: SparkSession, path: str) -> bool:

@@ -25,8 +25,7 @@ _FOLDS = (
     "max_depth int, fold int, train_rows bigint, test_rows bigint, baseline_mae double, "
     "mae double, chosen boolean"
 )
-# MLlib cannot add trees to a fitted model, but a longer fit repeats a shorter one's trees. So the
-# curve tries these lengths before the full one.
+# The curve looks for a stall at these lengths before it lets the fit go on to the full one.
 _SHORTER_FITS = (60, 150)
 _PARALLEL_FITS = 6
 
@@ -57,8 +56,7 @@ def error_curve(
     counts = (train.count(), test.count())
     if not all(counts):
         return small_table(examples.sparkSession, [], _CURVE)
-    for trees in (*(n for n in _SHORTER_FITS if n < settings.trees), settings.trees):
-        model = RainModel.fit(train, features, replace(settings, trees=trees))
+    for model in RainModel.fit_in_steps(train, features, _SHORTER_FITS, settings):
         test_errors = model.errors_by_trees(test)
         if end := trees_until_stall(test_errors, patience, min_gain):
             test_errors = test_errors[:end]

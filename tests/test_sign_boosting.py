@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 
-from rainspark.models import sign_boosting
+from rainspark.models import evaluation, sign_boosting
 from rainspark.models.boosted import PRODUCTION, RainModel
 from rainspark.session import materialize
 
@@ -51,3 +51,17 @@ def test_mllib_fits_only_the_first_tree_and_no_block_stays_cached(spark, monkeyp
     assert lengths == [1]
     assert cached() <= before
     assert len(model.errors_by_trees(rows)) == 3
+
+
+def test_the_error_curve_fits_each_tree_once(spark, monkeypatch):
+    grow, grown = sign_boosting.SignBooster._grow, []
+
+    def recorded_grow(booster, drawn):
+        grown.append(grow(booster, drawn))
+        return grown[-1]
+
+    monkeypatch.setattr(sign_boosting.SignBooster, "_grow", recorded_grow)
+    monkeypatch.setattr(evaluation, "_SHORTER_FITS", (2,))
+    curve = evaluation.error_curve(examples(spark, 500), FEATURES, replace(PRODUCTION, trees=4))
+    assert [row.trees for row in curve.collect()] == [1, 2, 3, 4]
+    assert len(grown) == 3
