@@ -39,7 +39,9 @@ class BatchEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._token_bytes = _token_bytes(json.loads(definition))
+        parsed = json.loads(definition)
+        self._token_bytes = _token_bytes(parsed)
+        self._openers = "".join({chr(t["content"].encode()[0]) for t in parsed["added_tokens"]})
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For one stretch of the texts after another: all its ids, and how many each text has."""
@@ -47,7 +49,7 @@ class BatchEncoder:
         if self._token_bytes is None:
             yield from (self._encode_whole(texts[rows]) for rows in stretches)
             return
-        words, first_words = _cut_before_words(texts)
+        words, first_words = _cut_before_words(texts, self._openers)
         spellings = self._encode_words(words.dictionary)
         for rows in stretches:
             bounds = first_words[rows.start : rows.stop + 1]
@@ -68,7 +70,7 @@ class BatchEncoder:
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Encode words joined into longer strings, and part the ids again by their bytes."""
         data, offsets = bytes_of(words)
-        opens = np.append(~_word_starts(data, offsets)[offsets[:-1]], True)
+        opens = np.append(~_word_starts(data, offsets, self._openers)[offsets[:-1]], True)
         opens[::_WORDS_PER_STRING] = True
         ids, _ = self._encode_whole(cut_bytes(data, offsets[opens], pa.string()))
         bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
@@ -97,29 +99,32 @@ def _among(data: np.ndarray, characters: str) -> np.ndarray:
     return reduce(np.logical_or, (data == ord(character) for character in characters))
 
 
-def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Mark the spaces that, within one text, precede something that cannot be white space."""
+def _word_starts(data: np.ndarray, offsets: np.ndarray, openers: str) -> np.ndarray:
+    """Mark the spaces that, within one text, precede something that cannot be white space.
+
+    White space before an added token stays in one piece, so the `openers` of those do not count.
+    """
     starts = _among(data, _SPACES)
     # Outside ASCII, white space starts with one of these four bytes in UTF-8.
-    starts[:-1] &= (data[1:] > ord(" ")) & ~_among(data[1:], "\xc2\xe1\xe2\xe3")
+    starts[:-1] &= (data[1:] > ord(" ")) & ~_among(data[1:], "\xc2\xe1\xe2\xe3" + openers)
     starts[offsets[offsets > 0] - 1] = False
     return starts
 
 
-def _cuts(texts: pa.Array) -> np.ndarray:
+def _cuts(texts: pa.Array, openers: str) -> np.ndarray:
     """Where a text starts, a word with its leading space, or the stop after a word."""
     data, offsets = bytes_of(texts)
-    starts = _word_starts(data, offsets)
+    starts = _word_starts(data, offsets, openers)
     after_letter = (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
     starts[1:] |= after_letter & _among(data[1:], _STOPS)
     starts[offsets[offsets < len(data)]] = True
     return np.flatnonzero(starts).astype(np.int32)
 
 
-def _cut_before_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+def _cut_before_words(texts: pa.Array, openers: str) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The texts as words that can be encoded alone, and the index of each text's first word."""
     data, offsets = bytes_of(texts)
     stretches = bounded_slices(pc.binary_length(texts), _CALL_BYTES)
-    cuts = [_cuts(texts[rows]) + offsets[rows.start] for rows in stretches]
+    cuts = [_cuts(texts[rows], openers) + offsets[rows.start] for rows in stretches]
     cuts = np.concatenate([*cuts, offsets[-1:]])
     return cut_bytes(data, cuts, pa.string()).dictionary_encode(), np.searchsorted(cuts, offsets)

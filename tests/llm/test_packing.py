@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -43,6 +43,7 @@ def assert_gapless(pieces, capacity):
 
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1))
+@example(texts=["  \n", "  \n\n<|endoftext|>"])
 def test_batches_get_the_tokenizers_own_ids(encoders, texts):
     encoder, tokenizer = encoders
     ((ids, counts),) = encoder.encode(pa.array(["cut off", *texts])[1:])
